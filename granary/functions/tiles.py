@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tile as it appears in a scene name or URL: ".T" + zone digits + three letters + ".".
@@ -70,67 +70,77 @@ def _krueger_series():
     return rectifying_radius, beta, delta
 
 
-def utm_to_lat_lon(zone: Column, easting: Column, northing: Column) -> tuple[Column, Column]:
-    """Invert the transverse Mercator projection of one UTM zone.
-
-    ``northing`` is the distance from the equator in metres (negative in the
-    south). Longitude is the zone's central meridian plus an offset, added last
-    so that a point on the meridian gets the meridian exactly.
-    """
-    radius, beta, delta = _krueger_series()
-    xi = northing / F.lit(UTM_SCALE * radius)
-    eta = (easting - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_SCALE * radius)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(beta, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2 * j) * xi) * F.cosh(F.lit(2 * j) * eta)
-        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2 * j) * xi) * F.sinh(F.lit(2 * j) * eta)
-    chi = F.asin(F.sin(xi_p) / F.cosh(eta_p))
-    phi = chi
-    for j, d in enumerate(delta, start=1):
-        phi = phi + F.lit(d) * F.sin(F.lit(2 * j) * chi)
-    lat = F.degrees(phi)
-    central_meridian = zone * 6 - 183
-    lon = F.degrees(F.atan2(F.sinh(eta_p), F.cos(xi_p))) + central_meridian
-    return lat, lon
+def _stage(df: DataFrame, **cols: Column) -> DataFrame:
+    """Add columns in one projection. Keeping each step in its own projection
+    lets later steps refer to earlier results instead of repeating them."""
+    return df.select("*", *[c.alias(n) for n, c in cols.items()])
 
 
-def tile_corner(tile: Column) -> tuple[Column, Column]:
-    """WGS84 latitude and longitude of a tile's south-west corner.
+def with_tile_corner(df: DataFrame, tile_col: str, lat_col: str = "_lat", lon_col: str = "_lon") -> DataFrame:
+    """Add the WGS84 latitude and longitude of the tile's south-west corner.
 
-    Both are null when the tile does not decode: zone outside 1..60, or a band,
-    column or row letter outside its set.
+    Both are null when the tile does not decode: zone outside 1..60, or a
+    band, column or row letter outside its set. The northing comes from the
+    band's smallest northing and the 2,000 km row-letter cycle; the inverse
+    transverse Mercator projection uses the third-order Krueger series on the
+    WGS84 ellipsoid. Longitude is the zone's central meridian plus an offset,
+    added last so that a point on the meridian gets the meridian exactly.
     """
-    zone = F.substring(tile, 1, 2).try_cast("int")
-    band = F.substring(tile, 3, 1)
-    column = F.substring(tile, 4, 1)
-    row = F.substring(tile, 5, 1)
-    band_idx = _letter_index(BAND_LETTERS, band)
+    tile = F.col(tile_col)
+    df = _stage(
+        df,
+        _zone=F.substring(tile, 1, 2).try_cast("int"),
+        _band=F.substring(tile, 3, 1),
+        _col=F.substring(tile, 4, 1),
+        _row=F.substring(tile, 5, 1),
+        _len=F.length(tile),
+    )
+    zone = F.col("_zone")
     set_idx = F.pmod(zone - 1, F.lit(3))
     col_pos = (
-        F.when(set_idx == 0, F.instr(F.lit(COLUMN_SETS[0]), column))
-        .when(set_idx == 1, F.instr(F.lit(COLUMN_SETS[1]), column))
-        .otherwise(F.instr(F.lit(COLUMN_SETS[2]), column))
+        F.when(set_idx == 0, F.instr(F.lit(COLUMN_SETS[0]), F.col("_col")))
+        .when(set_idx == 1, F.instr(F.lit(COLUMN_SETS[1]), F.col("_col")))
+        .otherwise(F.instr(F.lit(COLUMN_SETS[2]), F.col("_col")))
+    )
+    df = _stage(
+        df,
+        _band_idx=_letter_index(BAND_LETTERS, F.col("_band")),
+        _col_pos=col_pos,
+        _row_idx=_letter_index(ROW_LETTERS, F.col("_row")),
     )
-    row_idx = _letter_index(ROW_LETTERS, row)
     valid = (
-        zone.between(1, 60)
-        & (F.length(tile) == 5)
-        & (band_idx >= 0)
-        & (col_pos >= 1)
-        & (row_idx >= 0)
+        zone.between(1, 60) & (F.col("_len") == 5) & (F.col("_band_idx") >= 0)
+        & (F.col("_col_pos") >= 1) & (F.col("_row_idx") >= 0)
     )
-    band_min = F.element_at(
-        F.array(*[F.lit(v) for v in BAND_MIN_NORTHING]), band_idx + 1
+    band_min = F.get(F.array(*[F.lit(v) for v in BAND_MIN_NORTHING]), F.col("_band_idx"))
+    df = _stage(df, _valid=valid, _band_min=band_min)
+    row_cycle = F.when(zone % 2 == 0, F.col("_row_idx") - 5).otherwise(F.col("_row_idx"))
+    northing = (F.col("_band_min") + F.pmod(row_cycle - F.col("_band_min"), F.lit(20))).cast("double") * 100000.0
+    northing = F.when(F.col("_band") < F.lit("N"), northing - UTM_FALSE_NORTHING_SOUTH).otherwise(northing)
+    radius, beta, delta = _krueger_series()
+    df = _stage(
+        df,
+        _xi=F.when(F.col("_valid"), northing / F.lit(UTM_SCALE * radius)),
+        _eta=F.when(
+            F.col("_valid"),
+            (F.col("_col_pos").cast("double") * 100000.0 - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_SCALE * radius),
+        ),
     )
-    row_cycle = F.when(zone % 2 == 0, row_idx - 5).otherwise(row_idx)
-    northing_100km = band_min + F.pmod(row_cycle - band_min, F.lit(20))
-    northing = northing_100km.cast("double") * 100000.0
-    northing = F.when(band < F.lit("N"), northing - UTM_FALSE_NORTHING_SOUTH).otherwise(northing)
-    easting = col_pos.cast("double") * 100000.0
-    safe_zone = F.when(valid, zone)
-    lat, lon = utm_to_lat_lon(safe_zone, F.when(valid, easting), F.when(valid, northing))
-    return lat, lon
+    xi, eta = F.col("_xi"), F.col("_eta")
+    xi_p, eta_p = xi, eta
+    for j, b in enumerate(beta, start=1):
+        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2 * j) * xi) * F.cosh(F.lit(2 * j) * eta)
+        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2 * j) * xi) * F.sinh(F.lit(2 * j) * eta)
+    df = _stage(df, _xi_p=xi_p, _eta_p=eta_p)
+    df = _stage(df, _chi=F.asin(F.sin(F.col("_xi_p")) / F.cosh(F.col("_eta_p"))))
+    phi = F.col("_chi")
+    for j, d in enumerate(delta, start=1):
+        phi = phi + F.lit(d) * F.sin(F.lit(2 * j) * F.col("_chi"))
+    lon = F.degrees(F.atan2(F.sinh(F.col("_eta_p")), F.cos(F.col("_xi_p")))) + (zone * 6 - 183)
+    df = _stage(df, **{lat_col: F.degrees(phi), lon_col: lon})
+    temps = ["_zone", "_band", "_col", "_row", "_len", "_band_idx", "_col_pos", "_row_idx",
+             "_valid", "_band_min", "_xi", "_eta", "_xi_p", "_eta_p", "_chi"]
+    return df.drop(*temps)
 
 
 def grid_cell(lat: Column, lon: Column) -> tuple[Column, Column]:
@@ -148,7 +158,8 @@ def hilbert_distance(x: Column, y: Column) -> Column:
 
     (0,0) is 0, (1,0) 1, (1,1) 2, (0,1) 3 and (2**14-1, 0) the last cell. One
     fold over the bits, most significant first: add the quadrant's offset, then
-    rotate the coordinates into that quadrant's frame.
+    rotate the coordinates into that quadrant's frame. ``x`` and ``y`` should
+    be plain column references.
     """
     top = HILBERT_SIDE - 1
     start = F.struct(
@@ -172,12 +183,14 @@ def hilbert_distance(x: Column, y: Column) -> Column:
     return F.when(x.isNotNull() & y.isNotNull(), folded)
 
 
-def hilbert_key(tile: Column) -> Column:
-    """Hilbert key of a tile's south-west corner; ``NO_TILE_KEY`` when the
-    tile is null or does not decode."""
-    lat, lon = tile_corner(tile)
-    x, y = grid_cell(lat, lon)
-    return F.coalesce(hilbert_distance(x, y), F.lit(NO_TILE_KEY).cast("long"))
+def with_hilbert_key(df: DataFrame, tile_col: str = "tile", out_col: str = "hilbert") -> DataFrame:
+    """Add the Hilbert key of each tile's south-west corner; ``NO_TILE_KEY``
+    when the tile is null or does not decode."""
+    df = with_tile_corner(df, tile_col, "_lat", "_lon")
+    x, y = grid_cell(F.col("_lat"), F.col("_lon"))
+    df = _stage(df, _x=x, _y=y)
+    key = F.coalesce(hilbert_distance(F.col("_x"), F.col("_y")), F.lit(NO_TILE_KEY).cast("long"))
+    return _stage(df, **{out_col: key}).drop("_lat", "_lon", "_x", "_y")
 
 
 def python_corner_reference(tile: str) -> tuple[float, float] | None:

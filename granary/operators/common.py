@@ -94,3 +94,30 @@ def nearest_rank_percentiles(
         F.col("_rank") == F.col("_w.rank")
     )
     return hits.groupBy(*g).pivot("_w.name", list(percentiles)).agg(F.first("_v"))
+
+
+def number_within(df: DataFrame, group: Sequence[str], order: Sequence[str], name: str = "seq") -> DataFrame:
+    """Add ``name``: 1, 2, ... within each group in ``order``, without a
+    whole-group sort in one task.
+
+    Rows are range-partitioned on (group, order) so that a hot group spreads
+    over several slices; each slice is numbered locally and shifted by the
+    sizes of the group's earlier slices, which form a small table.
+    """
+    g, o = list(group), list(order)
+    sliced = df.repartitionByRange(*g, *o).withColumn("_slice", F.spark_partition_id())
+    shared_dir(sliced.sparkSession)
+    sliced = sliced.checkpoint(eager=True)
+    sizes = sliced.groupBy(*g, "_slice").agg(F.count(F.lit(1)).alias("_m"))
+    before = sizes.select(
+        *g, "_slice",
+        F.coalesce(
+            F.sum("_m").over(Window.partitionBy(*g).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_before"),
+    )
+    local = sliced.withColumn("_r", F.row_number().over(Window.partitionBy(*g, "_slice").orderBy(*o)))
+    numbered = local.join(before, [*g, "_slice"])
+    return numbered.withColumn(name, (F.col("_r") + F.col("_before")).cast("bigint")).drop(
+        "_slice", "_r", "_before"
+    )
