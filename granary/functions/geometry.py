@@ -287,3 +287,39 @@ def _part_boxes_udf(blob: pd.Series) -> pd.Series:
 def wkb_part_boxes(blob: Column) -> Column:
     """Envelope of each polygon of a WKB geometry; null when unreadable."""
     return _part_boxes_udf(blob)
+
+
+def wkb_of_geojson(text) -> bytes | None:
+    """Little-endian WKB of a GeoJSON Polygon or MultiPolygon; None otherwise."""
+    if text is None:
+        return None
+    try:
+        geom = json.loads(text)
+        kind = geom.get("type")
+        if kind == "Polygon":
+            polys = [geom["coordinates"]]
+        elif kind == "MultiPolygon":
+            polys = geom["coordinates"]
+        else:
+            return None
+        chunks = []
+        for rings in polys:
+            chunks.append(struct.pack("<BII", 1, WKB_POLYGON, len(rings)))
+            for ring in rings:
+                pts = np.asarray(ring, dtype="<f8").reshape(-1, 2)
+                chunks.append(struct.pack("<I", len(pts)) + pts.tobytes())
+        if kind == "Polygon":
+            return b"".join(chunks)
+        return struct.pack("<BII", 1, WKB_MULTIPOLYGON, len(polys)) + b"".join(chunks)
+    except (ValueError, TypeError, KeyError, AttributeError):
+        return None
+
+
+@F.pandas_udf(T.BinaryType())
+def _geojson_wkb_udf(text: pd.Series) -> pd.Series:
+    return pd.Series([wkb_of_geojson(t) for t in text], dtype=object)
+
+
+def geojson_to_wkb(text: Column) -> Column:
+    """WKB of GeoJSON text (Polygon or MultiPolygon); null otherwise."""
+    return _geojson_wkb_udf(text)
