@@ -11,6 +11,6 @@ l AS (
          (epoch_us(updated) - epoch_us(time_end)) / 3600000000.0 AS lag
   FROM f JOIN collections c ON c.concept_id = f.concept)
 SELECT collection_id, CAST(year AS INTEGER) AS year, CAST(month AS INTEGER) AS month, count(*) AS n,
-       list_sort(list(lag))[CAST(greatest(1, ceil(0.5 * count(*))) AS INTEGER)] AS p50_hours,
-       list_sort(list(lag))[CAST(greatest(1, ceil(0.9 * count(*))) AS INTEGER)] AS p90_hours, max(lag) AS max_hours
+       list_sort(list(lag) FILTER (WHERE lag IS NOT NULL))[CAST(greatest(1, ceil(0.5 * count(lag))) AS INTEGER)] AS p50_hours,
+       list_sort(list(lag) FILTER (WHERE lag IS NOT NULL))[CAST(greatest(1, ceil(0.9 * count(lag))) AS INTEGER)] AS p90_hours, max(lag) AS max_hours
 FROM l GROUP BY ALL

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "granary"
@@ -27,8 +29,10 @@ def duckdb_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, (np.datetime64, datetime.datetime)):
+        v = pd.Timestamp(v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
