@@ -156,3 +156,5 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
             .partitionBy("year", "month")
             .parquet(collection_root(store_root, cid, version))
         )
+        # Overwritten months get new part-file names; drop cached listings.
+        spark.catalog.refreshByPath(collection_root(store_root, cid, version))

@@ -48,12 +48,15 @@ def manifest_rows(
     null bounds.
     """
     files = data_files(listing, collections).where(F.col("collection_id") == collection_id)
-    probe = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(
-            F.col("path") == data_path(F.lit(collection_id), F.lit(year), F.lit(month))
-        ).alias("requested") if year is not None else F.lit(1).alias("requested"),
-    ).first()
+    if year is not None:
+        # The month's file under its published name, or the part files this
+        # library's monthly write leaves in the month folder.
+        exact = F.col("path") == data_path(F.lit(collection_id), F.lit(year), F.lit(month))
+        parts = (F.col("year") == year) & (F.col("month") == month) & F.col("path").rlike(r"/part-[^/]*\.parquet$")
+        requested = F.count_if(exact | parts)
+    else:
+        requested = F.lit(1)
+    probe = files.agg(F.count(F.lit(1)).alias("n"), requested.alias("requested")).first()
     if probe["n"] == 0:
         raise PublishError(f"no data files for {collection_id}")
     if probe["requested"] == 0:

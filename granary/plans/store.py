@@ -33,6 +33,7 @@ def written_rows(spark: SparkSession, store_root: str, collection_id: str, versi
     local = base.removeprefix("file:")
     if "://" not in base and not os.path.isdir(local):
         return None
+    spark.catalog.refreshByPath(base)
     try:
         rows = spark.read.option("basePath", base).parquet(f"{base}/year=*/month=*")
     except Exception as err:  # an empty collection folder has nothing to infer
