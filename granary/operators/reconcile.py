@@ -42,7 +42,7 @@ def catalog_monthly_counts(granules: DataFrame, collections: DataFrame) -> DataF
 def monthly_counts_pivot(archive_rows: DataFrame, collection_ids: list[str]) -> DataFrame:
     """Archive rows per (year, month): one column per collection plus total."""
     wide = archive_rows.groupBy("year", "month").pivot("collection", collection_ids).count().na.fill(0)
-    total = sum((F.col(c) for c in collection_ids), F.lit(0))
+    total = sum((F.col(f"`{c}`") for c in collection_ids), F.lit(0))
     return wide.withColumn(TOTAL, total).orderBy("year", "month")
 
 
@@ -117,3 +117,10 @@ def reconcile_counts_job(spark, root):
 def reconcile_long_job(spark, root):
     t = Tables(spark, root)
     return reconcile_long(t.granules, t.archive_items, t.collections)
+
+
+def monthly_counts_pivot_job(spark, root):
+    t = Tables(spark, root)
+    # The collections dimension is a handful of rows; its ids name the columns.
+    ids = [r["collection_id"] for r in t.collections.select("collection_id").orderBy("collection_id").collect()]
+    return monthly_counts_pivot(t.archive_items, ids)

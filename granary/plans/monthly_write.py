@@ -158,3 +158,57 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
         )
         # Overwritten months get new part-file names; drop cached listings.
         spark.catalog.refreshByPath(collection_root(store_root, cid, version))
+
+
+def write_monthly_archive(
+    spark,
+    link_entries: DataFrame,
+    item_docs: DataFrame,
+    listing: DataFrame,
+    collections: DataFrame,
+    store_root: str,
+    collection_id: str,
+    year: int,
+    month: int,
+    require_complete: bool = False,
+    skip_existing: bool = False,
+) -> DataFrame:
+    """Write one collection month from its cached entries and return the
+    rows written (empty when skipped or when no entry fetched).
+
+    ``skip_existing`` skips a month whose data file is listed;
+    ``require_complete`` raises :class:`IncompleteMonthError` unless the
+    month's day files are exactly the expected days.
+    """
+    from granary.plans.store import written_rows
+    from granary.sources.store import data_path, link_files
+
+    cols = ["collection", "year", "month", "id", "datetime"]
+    target = F.col("collection_id") == collection_id
+    if skip_existing:
+        path = data_path(F.lit(collection_id), F.lit(year), F.lit(month))
+        if listing.where(F.col("path") == path).limit(1).count():
+            return spark.createDataFrame([], "collection string, year int, month int, id string, datetime timestamp")
+    files = link_files(listing).where(target & (F.year("day") == year) & (F.month("day") == month))
+    if require_complete:
+        months = spark.createDataFrame([(collection_id, year, month)], "collection_id string, year int, month int")
+        if not check_complete(link_files(listing), collections, months).first()["complete"]:
+            raise IncompleteMonthError(f"{collection_id} {year}-{month}: daily link files are incomplete")
+    entries = link_entries.join(files.select("path"), "path", "left_semi").select("collection_id", "day", "pos", "url")
+    rows, _ = build_month_rows(entries, item_docs)
+    write_months(rows, store_root, [collection_id])
+    written = written_rows(spark, store_root, collection_id)
+    if written is None:
+        return spark.createDataFrame([], "collection string, year int, month int, id string, datetime timestamp")
+    return written.where((F.col("year") == year) & (F.col("month") == month)).select(*cols)
+
+
+def write_monthly_archive_job(spark, root, collection_id="LND30_2.0", year=2024, month=1):
+    from granary.settings import new_work_dir
+    from granary.sources.tables import Tables
+
+    t = Tables(spark, root)
+    return write_monthly_archive(
+        spark, t.link_entries, t.item_docs, t.store_files, t.collections, new_work_dir(spark, "month"),
+        collection_id, year, month, require_complete=True,
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.sources.store import ARCHIVE_VERSION, list_store
+from granary.sources.store import ARCHIVE_VERSION, archive_scan, list_store
 
 LISTING_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
@@ -33,15 +33,12 @@ def written_rows(spark: SparkSession, store_root: str, collection_id: str, versi
     local = base.removeprefix("file:")
     if "://" not in base and not os.path.isdir(local):
         return None
-    spark.catalog.refreshByPath(base)
     try:
-        rows = spark.read.option("basePath", base).parquet(f"{base}/year=*/month=*")
+        return archive_scan(spark, store_root, collection_id, version)
     except Exception as err:  # an empty collection folder has nothing to infer
         if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
             return None
         raise
-    rel = F.regexp_extract(F.col("_metadata.file_path"), f"({version}/{collection_id}/year=.*)$", 1)
-    return rows.withColumn("source_file", rel)
 
 
 def written_months(listing: DataFrame, version: str = ARCHIVE_VERSION) -> DataFrame:

@@ -101,3 +101,15 @@ def _regex_escape(text: str) -> str:
     import re
 
     return re.escape(text)
+
+
+def archive_scan(spark: SparkSession, store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> DataFrame:
+    """Rows of a collection's monthly folders with ``year`` and ``month``
+    from the path and ``source_file`` relative to the store root. Globbing
+    the month folders keeps metadata folders beside ``year=`` out of the scan,
+    and filters on year and month prune whole folders."""
+    base = f"{store_root.rstrip('/')}/{version}/{collection_id}"
+    spark.catalog.refreshByPath(base)
+    rows = spark.read.option("basePath", base).parquet(f"{base}/year=*/month=*")
+    rel = F.regexp_extract(F.col("_metadata.file_path"), f"({version}/{collection_id}/year=.*)$", 1)
+    return rows.withColumn("source_file", rel)
