@@ -136,9 +136,7 @@ def _item_cells(archive_rows: DataFrame, size: float) -> DataFrame:
         "collection", "id", "datetime", "geometry", "bbox", "_cx",
         F.explode(_cell_range(F.col("_b.ymin"), F.col("_b.ymax"), size)).alias("_cy"),
     )
-    return cells.withColumn("_m", F.trunc(F.to_date("datetime"), "month")).dropDuplicates(
-        ["collection", "id", "datetime", "_cx", "_cy", "_m", "geometry", "bbox"]
-    )
+    return cells.withColumn("_m", F.trunc(F.to_date("datetime"), "month"))
 
 
 def search_requests(searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES) -> DataFrame:
@@ -164,10 +162,10 @@ def search_requests(searches: DataFrame, archive_rows: DataFrame, cell_degrees:
         & (req_keys["_cx"] == items["_cx"])
         & (req_keys["_cy"] == items["_cy"]),
     ).where(F.col("datetime").between(F.col("start"), F.col("end")))
-    # The same pair can meet in several cells; test each distinct pair once.
-    pairs = pairs.select("search_id", "id", "datetime", "geometry", "bbox", *BOX_COLUMNS).dropDuplicates(
-        ["search_id", "id", "datetime", "geometry", "bbox"]
-    )
+    # A pair can meet in a few cells (a handful at most for boxes of a few
+    # degrees); the grouping below collapses those repeats, so no shuffle of
+    # geometry is needed before the exact test.
+    pairs = pairs.select("search_id", "id", "datetime", "geometry", "bbox", *BOX_COLUMNS)
     hits = pairs.where(footprint_matches(pairs, *[F.col(c) for c in BOX_COLUMNS]))
     return hits.groupBy("search_id", "id").agg(F.min("datetime").alias("datetime"))
 
