@@ -293,8 +293,12 @@ def granule_revisions_job(spark, root):
 
 
 def quarantine_granules_job(spark, root):
+    from granary.settings import new_work_dir
+
     t = Tables(spark, root)
-    return quarantine_granules(t.granules, t.collections)
+    classified = classify_granules(t.granules, t.collections)
+    classified.where(F.col("reason").isNotNull()).write.parquet(f"{new_work_dir(spark, 'quarantine')}/rejected")
+    return classified.select("granule_id", "updated", "reason")
 
 
 def granule_bboxes_job(spark, root):

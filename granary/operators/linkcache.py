@@ -272,9 +272,30 @@ def missing_month_files_job(spark, root):
     return missing_month_files(t.store_files, t.collections, t.granules)
 
 
+def write_daily_links(
+    granules: DataFrame, collections: DataFrame, store_root: str, protocol: str = "https", skip_existing: bool = False
+) -> DataFrame:
+    """Build the cache and write one JSON list per collection and day under
+    ``store_root`` (an empty list for a day without links), replacing lists
+    unless ``skip_existing``. Returns the cache rows."""
+    from granary.settings import shared_dir
+    from granary.sources.link_cache import day_lists, write_day_lists
+
+    rows = cache_daily_links(granules, collections, protocol)
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    lists = rows.groupBy("collection_id", "day").agg(
+        F.array_sort(F.collect_list("url")).alias("urls")
+    )
+    write_day_lists(lists, store_root, skip_existing).write.format("noop").mode("overwrite").save()
+    return rows
+
+
 def cache_daily_links_job(spark, root):
+    from granary.settings import new_work_dir
+
     t = Tables(spark, root)
-    return cache_daily_links(t.granules, t.collections, "https")
+    return write_daily_links(t.granules, t.collections, new_work_dir(spark, "cache"), "https")
 
 
 def cache_drift_job(spark, root):

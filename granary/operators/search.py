@@ -40,9 +40,13 @@ def box_error(west: Column, south: Column, east: Column, north: Column) -> Colum
     )
 
 
-def validate_boxes(searches: DataFrame) -> DataFrame:
-    """(search_id, error) per search request."""
-    return searches.select("search_id", box_error(*[F.col(c) for c in BOX_COLUMNS]).alias("error"))
+def validate_boxes(searches: DataFrame, strict: bool = False) -> DataFrame:
+    """(search_id, error) per search request. With ``strict`` the first bad
+    box fails the query instead."""
+    error = box_error(*[F.col(c) for c in BOX_COLUMNS])
+    if strict:
+        error = F.when(error.isNotNull(), F.raise_error(F.concat(F.lit("invalid box: "), error)))
+    return searches.select("search_id", error.alias("error"))
 
 
 def time_range(text: Column) -> tuple[Column, Column]:

@@ -90,13 +90,24 @@ ARCHIVE_COLUMNS = [
 ]
 
 
-def build_month_rows(entries: DataFrame, item_docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+def build_month_rows(
+    entries: DataFrame, item_docs: DataFrame, distinct_urls: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """(rows, outcomes) for cached entries (collection_id, day, pos, url).
 
+    A scene spanning midnight is cached on both days and so becomes two rows;
+    ``distinct_urls`` keeps only its first entry per collection month (by day,
+    then position).
+
     ``rows``: one archive row per entry whose document fetched, with year,
     month (of the cached day), day, pos and hilbert for ordering.
     ``outcomes``: every entry with ``ok`` and ``error``.
     """
+    if distinct_urls:
+        from granary.operators.common import pick_one
+
+        keyed = entries.withColumn("_y", F.year("day")).withColumn("_m", F.month("day"))
+        entries = pick_one(keyed, ["collection_id", "_y", "_m", "url"], [F.col("day"), F.col("pos")], ["day", "pos"]).drop("_y", "_m")
     resolved = document_outcomes(item_docs, with_body=True)
     joined = entries.join(resolved, "url", "left").withColumn(
         "error", F.when(F.col("attempts").isNull(), F.lit("missing")).otherwise(F.col("error"))

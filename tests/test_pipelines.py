@@ -133,3 +133,30 @@ def test_results_do_not_depend_on_partition_count(spark, sf001):
     b = sorted(map(tuple, sort_month_links(t.link_entries, t.store_files).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_cache_job_writes_day_files(spark, sf001):
+    import glob
+
+    from granary.operators.linkcache import write_daily_links
+
+    root = __import__("tempfile").mkdtemp(prefix="run-")
+    t = Tables(spark, sf001)
+    rows = write_daily_links(t.granules, t.collections, root)
+    days = rows.select("collection_id", "day").distinct().count()
+    files = glob.glob(f"{root}/links/*/*/*/*.json")
+    assert len(files) == days
+    back = read_day_files(spark, root)
+    want = sorted((r["collection_id"], r["day"], r["url"]) for r in rows.collect())
+    got = sorted((r["collection_id"], r["day"], r["url"]) for r in back.collect())
+    assert got == want
+
+
+def test_midnight_repeats_can_be_dropped(spark):
+    rows = [("X_2.0", dt.date(2024, 1, 5), 0, "https://h/a_stac.json"), ("X_2.0", dt.date(2024, 1, 6), 0, "https://h/a_stac.json")]
+    entries = spark.createDataFrame(rows, "collection_id string, day date, pos long, url string")
+    docs = spark.createDataFrame([("https://h/a_stac.json", dt.datetime(2024, 1, 7), 200, bytearray(b'{"id":"a"}'))],
+                                 "url string, fetched_at timestamp, status int, body binary")
+    kept, _ = build_month_rows(entries, docs)
+    once, _ = build_month_rows(entries, docs, distinct_urls=True)
+    assert kept.count() == 2 and once.count() == 1
