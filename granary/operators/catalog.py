@@ -60,36 +60,47 @@ def current_versions(granules: DataFrame, tie_break: list, keep: list[str]) -> D
 
 def latest_granules(granules: DataFrame) -> DataFrame:
     """One row per granule: its current title, updated and cloud cover text,
-    with how many rows and distinct versions the catalog delivered."""
-    cur = granules.groupBy("granule_id").agg(
-        F.min(
-            F.struct(
-                desc_time(F.col("updated")).alias("k0"),
-                nulls_last(F.col("cloud_cover")).alias("k1"),
-                F.col("cloud_cover").alias("k2"),
-                nulls_last(F.col("links")).alias("k3"),
-                F.col("links").alias("k4"),
-                F.col("title").alias("title"),
-                F.col("updated").alias("updated"),
-                F.col("cloud_cover").alias("cloud_cover"),
-            )
-        ).alias("b"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("updated").alias("n_versions"),
+    with how many rows and distinct versions the catalog delivered.
+
+    Two aggregation levels, (granule, version) then granule, count versions
+    without a distinct aggregate, so repeats collapse before each shuffle.
+    """
+    best = F.struct(
+        nulls_last(F.col("cloud_cover")).alias("k1"),
+        F.col("cloud_cover").alias("k2"),
+        nulls_last(F.col("links")).alias("k3"),
+        F.col("links").alias("k4"),
+        F.col("title").alias("title"),
+        F.col("cloud_cover").alias("cloud_cover"),
+    )
+    versions = granules.groupBy("granule_id", "updated").agg(
+        F.count(F.lit(1)).alias("_n"), F.min(best).alias("_b")
+    )
+    cur = versions.groupBy("granule_id").agg(
+        F.min(F.struct(desc_time(F.col("updated")).alias("k0"), F.col("updated").alias("updated"),
+                       F.col("_b").alias("b"))).alias("v"),
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
     )
-    return cur.select("granule_id", "b.title", "b.updated", "b.cloud_cover", "n_rows", "n_versions")
+    return cur.select("granule_id", "v.b.title", "v.updated", "v.b.cloud_cover", "n_rows", "n_versions")
 
 
 def granule_revisions(granules: DataFrame) -> DataFrame:
-    """Granules delivered more than once: exact repeats versus revisions."""
-    everything = F.struct(*[F.col(c) for c in granules.columns])
+    """Granules delivered more than once: exact repeats versus revisions.
+
+    Identical rows (nulls equal) are grouped first, so the per-granule step
+    sees one row per distinct record with its multiplicity.
+    """
     trimmed = strip_space(F.col("cloud_cover"))
-    agg = granules.groupBy("granule_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(everything).alias("n_distinct"),
+    distinct_rows = granules.groupBy(*granules.columns).agg(F.count(F.lit(1)).alias("_n")).select(
+        "granule_id", "updated", "_n", trimmed.alias("_cc")
+    )
+    agg = distinct_rows.groupBy("granule_id").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
         F.min("updated").alias("first_updated"),
         F.max("updated").alias("last_updated"),
-        (F.count_distinct(trimmed) > 1).alias("cloud_changed"),
+        F.coalesce(F.min("_cc") != F.max("_cc"), F.lit(False)).alias("cloud_changed"),
     )
     return agg.where(F.col("n_rows") > 1)
 
