@@ -66,9 +66,9 @@ def stale_months(listing: DataFrame, granules: DataFrame, collections: DataFrame
 
 def missing_from_archive(granules: DataFrame, archive_rows: DataFrame, collections: DataFrame) -> DataFrame:
     """Current catalog scenes absent from archive months that are held."""
-    known = with_collection(granules, collections).withColumn("link", item_link(F.col("links"), "https"))
-    cur = current_versions(known, [F.col("title")], ["title", "collection_id", "time_start", "time_end", "link"])
-    scenes = cur.where(F.col("link").isNotNull()).select(
+    rows = with_collection(granules, collections, how="left").withColumn("link", item_link(F.col("links"), "https"))
+    cur = current_versions(rows, [F.col("title")], ["title", "collection_id", "time_start", "time_end", "link"])
+    scenes = cur.where(F.col("link").isNotNull() & F.col("collection_id").isNotNull()).select(
         "collection_id", "granule_id", "title",
         F.explode(F.array_distinct(F.transform(
             window_days(F.col("time_start"), F.col("time_end")), lambda d: F.trunc(d, "month")

@@ -155,13 +155,22 @@ def missing_month_files(listing: DataFrame, collections: DataFrame, granules: Da
 
 # ------------------------------------------------------------------ rebuilding the cache
 
-def current_links(granules: DataFrame, collections: DataFrame, protocol: str = "https") -> DataFrame:
-    """Current row per granule of a known collection, with its item link."""
-    known = with_collection(granules, collections).withColumn("link", item_link(F.col("links"), protocol))
-    return current_versions(
-        known, [F.col("link").isNull(), F.col("link")],
+def current_links(
+    granules: DataFrame, collections: DataFrame, protocol: str = "https", known_first: bool = True
+) -> DataFrame:
+    """Current row per granule with its item link and collection.
+
+    With ``known_first`` rows of unknown collections are dropped before the
+    newest row is chosen; otherwise the newest row is chosen among all rows
+    and dropped when its collection is unknown.
+    """
+    how = "inner" if known_first else "left"
+    rows = with_collection(granules, collections, how=how).withColumn("link", item_link(F.col("links"), protocol))
+    cur = current_versions(
+        rows, [F.col("link").isNull(), F.col("link")],
         ["collection_id", "origin_date", "time_start", "time_end", "link"],
     )
+    return cur if known_first else cur.where(F.col("collection_id").isNotNull())
 
 
 def catalog_day_links(granules: DataFrame, collections: DataFrame, protocol: str = "https") -> DataFrame:
@@ -223,8 +232,9 @@ def cache_drift(
 
 def daily_reconcile(granules: DataFrame, link_entries: DataFrame, collections: DataFrame) -> DataFrame:
     """Per collection and day: catalog granules with an https link against
-    distinct cached urls."""
-    cur = current_links(granules, collections, "https")
+    distinct cached urls. A granule counts under the collection of its newest
+    record."""
+    cur = current_links(granules, collections, "https", known_first=False)
     last = cur.groupBy("collection_id").agg(F.last_day(F.to_date(F.max("time_start"))).alias("last_day"))
     spine = collection_day_spine(collections, last)
     catalog = (

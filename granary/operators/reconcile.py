@@ -17,8 +17,10 @@ def catalog_monthly_counts(granules: DataFrame, collections: DataFrame) -> DataF
     """Current granules per month and collection, zero months included, plus
     a 'total' per month; from the first origin month to the month of the
     newest catalog update. A granule spanning two months counts in both."""
-    known = with_collection(granules, collections)
-    cur = current_versions(known, [F.col("time_start")], ["collection_id", "time_start", "time_end"])
+    rows = with_collection(granules, collections, how="left")
+    cur = current_versions(rows, [F.col("time_start")], ["collection_id", "time_start", "time_end"]).where(
+        F.col("collection_id").isNotNull()
+    )
     per = (
         cur.select("collection_id", F.explode(months_touched(F.col("time_start"), F.col("time_end"))).alias("m"))
         .groupBy("collection_id", "m")

@@ -1,7 +1,9 @@
 -- Current granules per month and collection with a monthly total.
 WITH cur AS (
-  SELECT g.granule_id, c.collection_id, g.time_start, g.time_end FROM granules g JOIN collections c ON g.collection_concept_id = c.concept_id
-  QUALIFY row_number() OVER (PARTITION BY g.granule_id ORDER BY g.updated DESC, g.time_start) = 1),
+  SELECT * FROM (
+    SELECT g.granule_id, c.collection_id, g.time_start, g.time_end FROM granules g LEFT JOIN collections c ON g.collection_concept_id = c.concept_id
+    QUALIFY row_number() OVER (PARTITION BY g.granule_id ORDER BY g.updated DESC, g.time_start) = 1)
+  WHERE collection_id IS NOT NULL),
 months AS (
   SELECT unnest(generate_series((SELECT date_trunc('month', min(origin_date)) FROM collections),
                                 (SELECT date_trunc('month', max(timezone('UTC', updated))) FROM granules), INTERVAL 1 MONTH)) AS m),
