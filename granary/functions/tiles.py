@@ -193,7 +193,7 @@ def with_hilbert_key(df: DataFrame, tile_col: str = "tile", out_col: str = "hilb
     return _stage(df, **{out_col: key}).drop("_lat", "_lon", "_x", "_y")
 
 
-def python_corner_reference(tile: str) -> tuple[float, float] | None:
+def corner_in_python(tile: str) -> tuple[float, float] | None:
     """Plain-Python twin of :func:`tile_corner`, used to test the expression."""
     if len(tile) != 5 or not tile[:2].isdigit():
         return None

@@ -52,7 +52,7 @@ def test_wrapped_bbox_overlap(spark):
 
 
 def test_day_windows(spark):
-    ts = lambda s: dt.datetime.fromisoformat(s)
+    ts = dt.datetime.fromisoformat
     rows = [
         (ts("2024-01-05 10:00:00"), ts("2024-01-05 10:00:30")),
         (ts("2024-01-05 23:59:59.500"), ts("2024-01-05 23:59:59.900")),
@@ -62,7 +62,7 @@ def test_day_windows(spark):
     ]
     df = spark.createDataFrame(rows, "s timestamp, e timestamp")
     out = df.select(window_days(F.col("s"), F.col("e")).alias("d"), months_touched(F.col("s"), F.col("e")).alias("m")).collect()
-    d = lambda s: dt.date.fromisoformat(s)
+    d = dt.date.fromisoformat
     assert out[0]["d"] == [d("2024-01-05")]
     assert out[1]["d"] == []
     assert out[2]["d"] == [d("2024-01-05"), d("2024-01-06")]

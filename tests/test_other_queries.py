@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from granary.functions.geometry import decode_parts, geometry_meets_box, polygon_meets_box
-from granary.functions.tiles import NO_TILE_KEY, python_corner_reference
+from granary.functions.tiles import NO_TILE_KEY, corner_in_python
 from granary.operators import archive, catalog, search, spatial
 from granary.sources.tables import Tables
 
@@ -66,7 +66,7 @@ def test_filter_granules_brute_force(spark, data_dir):
 
 
 def _python_key(tile):
-    corner = python_corner_reference(tile) if tile else None
+    corner = corner_in_python(tile) if tile else None
     if corner is None:
         return NO_TILE_KEY
     lat, lon = corner

@@ -153,6 +153,7 @@ def test_cache_job_writes_day_files(spark, sf001):
 
 
 def test_midnight_repeats_can_be_dropped(spark):
+    # Made-up entries for the test: one scene cached on two days.
     rows = [("X_2.0", dt.date(2024, 1, 5), 0, "https://h/a_stac.json"), ("X_2.0", dt.date(2024, 1, 6), 0, "https://h/a_stac.json")]
     entries = spark.createDataFrame(rows, "collection_id string, day date, pos long, url string")
     docs = spark.createDataFrame([("https://h/a_stac.json", dt.datetime(2024, 1, 7), 200, bytearray(b'{"id":"a"}'))],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from granary.functions.tiles import (
     NO_TILE_KEY,
     hilbert_distance,
-    python_corner_reference,
+    corner_in_python,
     tile_of,
     with_hilbert_key,
     with_tile_corner,
@@ -44,7 +44,7 @@ def test_python_twin_agrees(spark):
     tiles = ["15TWN", "32TNS", "60WWV", "21JXN", "01CAA", "33XWJ", "54KYG"]
     df = spark.createDataFrame([(t,) for t in tiles], "tile string")
     for r in with_tile_corner(df, "tile", "lat", "lon").collect():
-        lat, lon = python_corner_reference(r["tile"])
+        lat, lon = corner_in_python(r["tile"])
         assert r["lat"] == pytest.approx(lat, abs=1e-9)
         assert r["lon"] == pytest.approx(lon, abs=1e-9)
 
