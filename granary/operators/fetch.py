@@ -43,8 +43,14 @@ def _body_checks(docs: DataFrame) -> DataFrame:
     )
 
 
-def document_outcomes(item_docs: DataFrame, with_body: bool = False) -> DataFrame:
-    """Per fetched URL: error (null on success), id, attempts[, body]."""
+def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataFrame | None = None) -> DataFrame:
+    """Per fetched URL: error (null on success), id, attempts[, body].
+
+    ``urls`` (a ``url`` column) limits the work to the documents a job needs,
+    before any body is parsed or moved.
+    """
+    if urls is not None:
+        item_docs = item_docs.join(urls.select("url").distinct(), "url", "left_semi")
     checked = _body_checks(item_docs)
     # Sort key putting the newest attempt first; among equally new attempts
     # the min and the max of (status, digest) differ exactly on a conflict.
@@ -163,7 +169,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 def fetched_entries(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     """Cached entries whose document was fetched successfully, with the
     parsed document as a variant column ``doc``."""
-    good = document_outcomes(item_docs, with_body=True).where(F.col("error").isNull())
+    good = document_outcomes(item_docs, with_body=True, urls=link_entries).where(F.col("error").isNull())
     parsed = good.select("url", F.try_parse_json(F.col("body").cast("string")).alias("doc"))
     return link_entries.join(parsed, "url")
 
@@ -172,7 +178,7 @@ def flatten_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     """One typed row per distinct (url, collection_id) that fetched, with
     ``collection`` overwritten by the cache's collection id."""
     pairs = link_entries.select("url", "collection_id").distinct()
-    good = document_outcomes(item_docs, with_body=True).where(F.col("error").isNull())
+    good = document_outcomes(item_docs, with_body=True, urls=pairs).where(F.col("error").isNull())
     parsed = good.select("url", F.try_parse_json(F.col("body").cast("string")).alias("doc"))
     flat = flatten_documents(pairs.join(parsed, "url"))
     return flat.select(

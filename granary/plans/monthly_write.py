@@ -108,7 +108,7 @@ def build_month_rows(
 
         keyed = entries.withColumn("_y", F.year("day")).withColumn("_m", F.month("day"))
         entries = pick_one(keyed, ["collection_id", "_y", "_m", "url"], [F.col("day"), F.col("pos")], ["day", "pos"]).drop("_y", "_m")
-    resolved = document_outcomes(item_docs, with_body=True)
+    resolved = document_outcomes(item_docs, with_body=True, urls=entries)
     joined = entries.join(resolved, "url", "left").withColumn(
         "error", F.when(F.col("attempts").isNull(), F.lit("missing")).otherwise(F.col("error"))
     )
@@ -152,11 +152,12 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
     order = ["year", "month", "hilbert", "day", "pos"]
     spark = rows.sparkSession
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    if len(collection_ids) > 1:
-        # Each collection is written separately; cut the lineage once so the
-        # documents are resolved once, not once per collection.
-        shared_dir(spark)
-        rows = rows.checkpoint(eager=True)
+    # Range partitioning samples its input before shuffling it, and each
+    # collection is written separately: materialise the rows once so
+    # documents are resolved and parsed once (and a live fetch is never
+    # repeated).
+    shared_dir(spark)
+    rows = rows.checkpoint(eager=True)
     for cid in collection_ids:
         part = rows.where(F.col("collection") == cid)
         (
