@@ -151,7 +151,6 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
     """
     order = ["year", "month", "hilbert", "day", "pos"]
     spark = rows.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # Range partitioning samples its input before shuffling it, and each
     # collection is written separately: materialise the rows once so
     # documents are resolved and parsed once (and a live fetch is never
@@ -165,6 +164,7 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
             .sortWithinPartitions(*order)
             .drop("day", "pos", "hilbert")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("year", "month")
             .parquet(collection_root(store_root, cid, version))
         )

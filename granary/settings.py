@@ -14,8 +14,6 @@ UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96 timestamps carry no min/max statistics; micros keep file skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Replace only the partitions a write touches.
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
