@@ -161,3 +161,13 @@ def test_midnight_repeats_can_be_dropped(spark):
     kept, _ = build_month_rows(entries, docs)
     once, _ = build_month_rows(entries, docs, distinct_urls=True)
     assert kept.count() == 2 and once.count() == 1
+
+
+def test_writing_a_month_leaves_other_months(spark, sf001, work_dir):
+    t = Tables(spark, sf001)
+    base = t.link_entries.where(F.col("collection_id") == "LND30_2.0").select("collection_id", "day", "pos", "url")
+    for month in (1, 2):
+        rows, _ = build_month_rows(base.where(F.month("day") == month), t.item_docs)
+        write_months(rows, work_dir, ["LND30_2.0"])
+    months = {(r["year"], r["month"]) for r in written_rows(spark, work_dir, "LND30_2.0").select("year", "month").distinct().collect()}
+    assert months == {(2024, 1), (2024, 2)}
