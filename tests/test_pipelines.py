@@ -171,3 +171,35 @@ def test_writing_a_month_leaves_other_months(spark, sf001, work_dir):
         write_months(rows, work_dir, ["LND30_2.0"])
     months = {(r["year"], r["month"]) for r in written_rows(spark, work_dir, "LND30_2.0").select("year", "month").distinct().collect()}
     assert months == {(2024, 1), (2024, 2)}
+
+
+def _one_collection(spark):
+    return spark.createDataFrame([("X", "X_2.0", "C-X", dt.date(2025, 1, 1), "X")],
+                                 "name string, collection_id string, concept_id string, origin_date date, sensor string")
+
+
+def test_republish_after_overwrite_lists_only_new_file(spark, work_dir):
+    import hashlib
+
+    collections = _one_collection(spark)
+    folder = f"{work_dir}/v2/X_2.0"
+    # Made-up rows for the test.
+    old = spark.createDataFrame([("old", dt.datetime(2025, 1, 3), 2025, 1)], "id string, datetime timestamp, year int, month int")
+    old.coalesce(1).write.partitionBy("year", "month").parquet(folder)
+
+    def publish_now():
+        listing = store_listing(spark, work_dir)
+        rows = written_rows(spark, work_dir, "X_2.0")
+        return publish.publish(publish.manifest_rows(listing, rows, collections, "X_2.0", 2025, 1), work_dir, "X_2.0")
+
+    files = sorted(__import__("glob").glob(f"{folder}/year=2025/month=1/*.parquet"))
+    digest = [hashlib.sha256(open(f, "rb").read()).hexdigest() for f in files]
+    publish_now()
+    # Publishing never rewrites data files.
+    assert [hashlib.sha256(open(f, "rb").read()).hexdigest() for f in files] == digest
+    new = spark.createDataFrame([("new", dt.datetime(2025, 1, 9), 2025, 1)], "id string, datetime timestamp, year int, month int")
+    new.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
+    spark.catalog.refreshByPath(folder)
+    manifest = publish_now().collect()
+    assert len(manifest) == 1 and manifest[0]["n_rows"] == 1
+    assert [r["id"] for r in publish.published_scan(spark, work_dir, "X_2.0").collect()] == ["new"]
