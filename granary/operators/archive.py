@@ -437,3 +437,17 @@ def footprint_grid_counts_job(spark, root):
 
 def export_items_job(spark, root):
     return export_items(Tables(spark, root).archive_items)
+
+
+def archive_growth(archive_rows: DataFrame) -> DataFrame:
+    """Rows per collection month and the running total in month order.
+
+    The window runs over one row per month after aggregation, so its input
+    is bounded by the calendar."""
+    per = archive_rows.groupBy(*PARTITION).agg(F.count(F.lit(1)).alias("n_rows"))
+    w = Window.partitionBy("collection").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    return per.withColumn("total_rows", F.sum("n_rows").over(w))
+
+
+def archive_growth_job(spark, root):
+    return archive_growth(Tables(spark, root).archive_items)

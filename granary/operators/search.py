@@ -235,3 +235,31 @@ def search_counts_job(spark, root):
 
 def count_in_range_job(spark, root):
     return count_in_range(Tables(spark, root).archive_items, "2024-01-01T00:00:00Z", "2024-01-31T23:59:59Z")
+
+
+def search_file_pruning(searches: DataFrame, archive_rows: DataFrame) -> DataFrame:
+    """Per valid search: the collection's data files, how many of them a scan
+    pruned by datetime bounds must open (bounds overlapping the range, or
+    unknown), and the rows in those files."""
+    files = archive_rows.groupBy(F.col("collection").alias("collection_id"), "source_file").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("datetime").alias("_lo"), F.max("datetime").alias("_hi")
+    )
+    reqs = valid_requests(searches).select("search_id", "collection_id", "start", "end")
+    pairs = reqs.join(files, "collection_id")
+    opens = F.col("_lo").isNull() | ((F.col("_hi") >= F.col("start")) & (F.col("_lo") <= F.col("end")))
+    agg = pairs.groupBy("search_id").agg(
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(opens).alias("n_opened"),
+        F.coalesce(F.sum(F.when(opens, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rows_opened"),
+    )
+    return reqs.select("search_id").join(agg, "search_id", "left").select(
+        "search_id",
+        F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+        F.coalesce("n_opened", F.lit(0)).cast("bigint").alias("n_opened"),
+        F.coalesce("rows_opened", F.lit(0)).cast("bigint").alias("rows_opened"),
+    )
+
+
+def search_file_pruning_job(spark, root):
+    t = Tables(spark, root)
+    return search_file_pruning(t.searches, t.archive_items)
