@@ -289,7 +289,7 @@ def write_daily_links(
     ``store_root`` (an empty list for a day without links), replacing lists
     unless ``skip_existing``. Returns the cache rows."""
     from granary.settings import shared_dir
-    from granary.sources.link_cache import day_lists, write_day_lists
+    from granary.sources.link_cache import write_day_lists
 
     rows = cache_daily_links(granules, collections, protocol)
     shared_dir(rows.sparkSession)

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from granary.operators.fetch import document_outcomes
-from granary.sources.catalog import CURSOR_HEADER, CatalogError, catalog_scan, search_url
+from granary.sources.catalog import CURSOR_HEADER, catalog_scan, search_url
 from granary.sources.documents import fetch_documents
 from granary.sources.http import RecordedTransport
 
