@@ -25,8 +25,13 @@ FETCH_LOG = T.StructType([
 TRANSPORT_FAILED = 0
 
 
-def fetch_documents(urls: DataFrame, transport, max_concurrent: int = 50) -> DataFrame:
-    """One fetch-log row per URL of ``urls`` (column ``url``)."""
+def fetch_documents(urls: DataFrame, transport, max_concurrent: int = 50, materialize: bool = False) -> DataFrame:
+    """One fetch-log row per URL of ``urls`` (column ``url``).
+
+    With ``materialize`` the log is checkpointed to the session's checkpoint
+    folder right away, so later steps (and retried tasks) read the recorded
+    responses instead of fetching again.
+    """
 
     def fetch_one(url):
         now = dt.datetime.now(dt.timezone.utc)
@@ -42,4 +47,10 @@ def fetch_documents(urls: DataFrame, transport, max_concurrent: int = 50) -> Dat
                 results = list(pool.map(fetch_one, pdf["url"].tolist()))
                 yield pd.DataFrame(results, columns=["url", "fetched_at", "status", "body"]).astype({"status": "int32"})
 
-    return urls.select("url").mapInPandas(run, FETCH_LOG)
+    log = urls.select("url").mapInPandas(run, FETCH_LOG)
+    if materialize:
+        from granary.settings import shared_dir
+
+        shared_dir(log.sparkSession)
+        log = log.checkpoint(eager=True)
+    return log
