@@ -159,7 +159,9 @@ def published_scan(
     paths = [r["path"] for r in manifest.select("path").collect()]
     base = f"{store_root.rstrip('/')}/"
     paths = [p if p.startswith(("/", "file:")) or "://" in p else base + p for p in paths]
-    reader = spark.read
+    # The collection folder as base path restores year and month from the
+    # folder names of the listed files.
+    reader = spark.read.option("basePath", f"{base}{version}/{collection_id}")
     if pointer.get("schema"):
         reader = reader.schema(T.StructType.fromJson(pointer["schema"]))
     if not paths:
