@@ -19,7 +19,7 @@ from granary.sources.tables import Tables
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def _body_checks(docs: DataFrame) -> DataFrame:
+def body_checks(docs: DataFrame) -> DataFrame:
     """Per fetch row: the body's verdict and top-level id, computed in place."""
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
@@ -51,7 +51,7 @@ def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataF
     """
     if urls is not None:
         item_docs = item_docs.join(urls.select("url").distinct(), "url", "left_semi")
-    checked = _body_checks(item_docs)
+    checked = body_checks(item_docs)
     # Sort key putting the newest attempt first; among equally new attempts
     # the min and the max of (status, digest) differ exactly on a conflict.
     newest = -F.unix_micros("fetched_at")

@@ -144,9 +144,8 @@ def pending_months(listing: DataFrame, collections: DataFrame, first: str, last:
 def missing_month_files(listing: DataFrame, collections: DataFrame, granules: DataFrame) -> DataFrame:
     """Months from each origin month through the last complete month (the
     month before that of the newest catalog update) without a data file."""
-    newest = granules.agg(F.max("updated").alias("_t"))
-    dims = collections.crossJoin(newest)
-    spine = month_spine(dims, F.col("origin_date"), F.add_months(F.trunc(F.to_date("_t"), "month"), -1))
+    newest = granules.agg(F.max("updated").alias("_t")).first()["_t"]
+    spine = month_spine(collections, F.col("origin_date"), F.add_months(F.trunc(F.to_date(F.lit(newest)), "month"), -1))
     months = spine.select(
         "collection_id", F.year("month_start").alias("year"), F.month("month_start").alias("month")
     ).withColumn("path", data_path(F.col("collection_id"), F.col("year"), F.col("month")))

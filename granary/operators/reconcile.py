@@ -26,11 +26,13 @@ def catalog_monthly_counts(granules: DataFrame, collections: DataFrame) -> DataF
         .groupBy("collection_id", "m")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    bounds = collections.agg(F.trunc(F.min("origin_date"), "month").alias("_lo")).crossJoin(
-        granules.agg(F.trunc(F.to_date(F.max("updated")), "month").alias("_hi"))
+    # Two scalars bound the calendar; each collection expands it in place.
+    lo = collections.agg(F.min("origin_date").alias("d")).first()["d"]
+    hi = granules.agg(F.max("updated").alias("t")).first()["t"]
+    months = F.sequence(
+        F.trunc(F.lit(lo), "month"), F.trunc(F.to_date(F.lit(hi)), "month"), F.expr("INTERVAL 1 MONTH")
     )
-    spine = bounds.select(F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 MONTH"))).alias("m"))
-    grid = spine.crossJoin(collections.select("collection_id"))
+    grid = collections.select("collection_id", F.explode(months).alias("m"))
     counts = grid.join(per, ["collection_id", "m"], "left").select(
         "m", "collection_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n")
     )
@@ -71,10 +73,9 @@ def reconcile_counts(granules: DataFrame, archive_rows: DataFrame, collections:
     cat_months = cat.select("year", "month").distinct().withColumn("_in_cat", F.lit(True))
     arc_months = archive_rows.select("year", "month").distinct().withColumn("_in_arc", F.lit(True))
     months = cat_months.join(arc_months, ["year", "month"], "full")
-    ids = collections.select("collection_id").unionByName(
-        collections.limit(1).select(F.lit(TOTAL).alias("collection_id"))
-    )
-    grid = months.crossJoin(ids)
+    # The collection ids name a handful of columns of the comparison.
+    ids = [r["collection_id"] for r in collections.select("collection_id").distinct().collect()] + [TOTAL]
+    grid = months.select("*", F.explode(F.array(*[F.lit(i) for i in ids])).alias("collection_id"))
     out = grid.join(cat, ["year", "month", "collection_id"], "left").join(
         arc, ["year", "month", "collection_id"], "left"
     )

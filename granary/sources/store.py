@@ -67,7 +67,10 @@ def data_files(listing: DataFrame, collections: DataFrame, version: str = ARCHIV
     ids = collections.select("collection_id")
     p = F.col("path")
     files = listing.where(p.startswith(f"{version}/") & p.endswith(".parquet"))
-    matched = files.join(ids, p.startswith(data_prefix(F.col("collection_id"), version)), "inner")
+    # "{version}/{collection_id}/year=..." names its collection in the second
+    # segment, so matching is an equi-join on that segment.
+    owner = F.regexp_extract(p, f"^{version}/([^/]+)/year=", 1)
+    matched = files.withColumn("collection_id", owner).join(ids, "collection_id")
     return matched.select(
         "collection_id", "path", "length", "modified",
         _segment_int(p, "year").alias("year"), _segment_int(p, "month").alias("month"),
