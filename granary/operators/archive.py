@@ -254,9 +254,10 @@ def coincident_scenes(archive_rows: DataFrame, collections: DataFrame) -> DataFr
         .select(F.col("collection").alias("collection_id"), "tile", F.to_date("datetime").alias("day"), "id")
         .join(ranked, "collection_id")
     )
-    per = rows.groupBy("tile", "day").agg(
-        F.count_distinct(F.when(F.col("_rank") == 1, F.col("id"))).alias("n_a"),
-        F.count_distinct(F.when(F.col("_rank") == 2, F.col("id"))).alias("n_b"),
+    per_side = rows.groupBy("tile", "day", "_rank").agg(F.count_distinct("id").alias("_n"))
+    per = per_side.groupBy("tile", "day").agg(
+        F.sum(F.when(F.col("_rank") == 1, F.col("_n")).otherwise(0)).alias("n_a"),
+        F.sum(F.when(F.col("_rank") == 2, F.col("_n")).otherwise(0)).alias("n_b"),
     )
     return per.where((F.col("n_a") > 0) & (F.col("n_b") > 0))
 
