@@ -125,14 +125,24 @@ def test_export_then_flatten_round_trips(spark, sf001):
     assert sorted(map(tuple, flat.collect()), key=repr) == want
 
 
-def test_results_do_not_depend_on_partition_count(spark, sf001):
+@pytest.mark.parametrize("name", ["sort_month_links", "catalog_latency", "latest_granules", "cache_daily_links", "search_requests"])
+def test_results_do_not_depend_on_partition_count(spark, sf001, name):
+    from granary.operators import catalog, linkcache, search
+
     t = Tables(spark, sf001)
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    a = sorted(map(tuple, sort_month_links(t.link_entries, t.store_files).collect()))
-    spark.conf.set("spark.sql.shuffle.partitions", "11")
-    b = sorted(map(tuple, sort_month_links(t.link_entries, t.store_files).collect()))
+    build = {
+        "sort_month_links": lambda: sort_month_links(t.link_entries, t.store_files),
+        "catalog_latency": lambda: catalog.catalog_latency(t.granules, t.collections),
+        "latest_granules": lambda: catalog.latest_granules(t.granules),
+        "cache_daily_links": lambda: linkcache.cache_daily_links(t.granules, t.collections),
+        "search_requests": lambda: search.search_requests(t.searches, t.archive_items, cell_degrees=1.0),
+    }[name]
+    results = []
+    for parts in ("3", "11"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        results.append(sorted(map(tuple, build().collect()), key=repr))
     spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert a == b
+    assert results[0] == results[1]
 
 
 def test_cache_job_writes_day_files(spark, sf001):

@@ -99,3 +99,14 @@ def test_validate_box_cases(spark):
     df = spark.createDataFrame(rows, "search_id long, west double, south double, east double, north double")
     got = {r["search_id"]: r["error"] for r in search.validate_boxes(df).collect()}
     assert got == {1: "min_lon", 2: "lon_order", 3: "lon_order", 4: "lat_order", 5: "incomplete", 6: "min_lon", 7: None}
+
+
+def test_join_cell_size_does_not_change_matches(spark, archive):
+    root, _ = archive
+    t_searches = spark.read.parquet(f"{root}/searches.parquet")
+    t_archive = spark.read.parquet(f"{root}/archive_items.parquet")
+    results = [
+        sorted(map(tuple, search.search_requests(t_searches, t_archive, cell_degrees=c).collect()), key=repr)
+        for c in (0.5, 5.0, 45.0)
+    ]
+    assert results[0] == results[1] == results[2]
