@@ -11,7 +11,7 @@ ROOT = Path(__file__).resolve().parent.parent / "granary"
 MODULES = [
     "granary.operators.catalog", "granary.operators.linkcache", "granary.operators.fetch",
     "granary.operators.archive", "granary.operators.search", "granary.operators.reconcile",
-    "granary.plans.calendars", "granary.plans.publish", "granary.plans.refresh", "granary.plans.backfill",
+    "granary.plans.calendars", "granary.plans.publish", "granary.plans.refresh", "granary.plans.backfill", "granary.plans.monthly_write",
     "granary.streaming.item_ingest", "granary.streaming.link_cache", "granary.streaming.month_counts",
 ]
 
