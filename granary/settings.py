@@ -17,14 +17,53 @@ UTC_SETTINGS = {
 }
 
 
+_SHIPPED: set[str] = set()
+
+
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the settings every job needs; safe to call repeatedly."""
+    """Apply the settings every job needs and make the package importable on
+    the executors; safe to call repeatedly."""
     for key, value in UTC_SETTINGS.items():
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors' Python workers once per Spark
+    context, as ``--py-files`` would: Arrow UDFs and per-partition writers
+    refer to its functions by module. The archive goes to the shared folder
+    so that every executor can fetch it."""
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import io
+    import zipfile
+    from pathlib import Path
+
+    package = Path(__file__).resolve().parent
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and path.suffix in (".py", ".sql"):
+                archive.write(path, f"{package.name}/{path.relative_to(package)}")
+    target = f"{shared_dir(spark).rstrip('/')}/{package.name}-{uuid.uuid4().hex[:12]}.zip"
+    if "://" in target and not target.startswith("file:"):
+        from pyarrow import fs
+
+        filesystem, plain = fs.FileSystem.from_uri(target)
+        with filesystem.open_output_stream(plain) as out:
+            out.write(buffer.getvalue())
+    else:
+        local = target.removeprefix("file:")
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        with open(local, "wb") as out:
+            out.write(buffer.getvalue())
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables.
 
