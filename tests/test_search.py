@@ -110,3 +110,32 @@ def test_join_cell_size_does_not_change_matches(spark, archive):
         for c in (0.5, 5.0, 45.0)
     ]
     assert results[0] == results[1] == results[2]
+
+
+def test_search_counts_brute_force(spark, archive):
+    root, rows = archive
+    searches = spark.read.parquet(f"{root}/searches.parquet").collect()
+    got = {r["search_id"]: (r["error"], r["n_items"]) for r in search.search_counts_job(spark, root).collect()}
+    for q in searches:
+        box = (q["west"], q["south"], q["east"], q["north"])
+        if any(v is None for v in box):
+            want_error = "incomplete"
+        elif not _valid_box(*box):
+            want_error = got[q["search_id"]][0]
+            assert want_error in {"min_lon", "max_lon", "min_lat", "max_lat", "lon_order", "lat_order"}
+        else:
+            rng = _parse(q["datetime"]) if q["datetime"] else None
+            want_error = "bad_datetime" if rng is None or rng[0] > rng[1] else None
+        assert got[q["search_id"]][0] == want_error
+        if want_error is not None:
+            assert got[q["search_id"]][1] is None
+            continue
+        ids = set()
+        for r in rows:
+            t = r["datetime"]
+            if q["collection_id"] is None or r["collection"] != q["collection_id"] or t is None:
+                continue
+            t = pd.Timestamp(t).tz_localize("UTC")
+            if rng[0] <= t <= rng[1] and _matches(r, *box):
+                ids.add(r["id"])
+        assert got[q["search_id"]][1] == len(ids)
