@@ -213,3 +213,17 @@ def test_republish_after_overwrite_lists_only_new_file(spark, work_dir):
     manifest = publish_now().collect()
     assert len(manifest) == 1 and manifest[0]["n_rows"] == 1
     assert [r["id"] for r in publish.published_scan(spark, work_dir, "X_2.0").collect()] == ["new"]
+
+
+def test_quarantine_splits_every_row(spark, sf001, work_dir):
+    from granary.operators.catalog import quarantine_granules, write_quarantine
+
+    t = Tables(spark, sf001)
+    usable = write_quarantine(t.granules, t.collections, f"{work_dir}/quarantine")
+    stored = spark.read.parquet(f"{work_dir}/quarantine")
+    reasons = quarantine_granules(t.granules, t.collections)
+    assert stored.count() == reasons.where("reason is not null").count() > 0
+    assert usable.count() == reasons.where("reason is null").count()
+    assert usable.columns == t.granules.columns
+    assert sorted(map(tuple, usable.select("granule_id", "updated").collect())) == sorted(
+        map(tuple, reasons.where("reason is null").select("granule_id", "updated").collect()))
