@@ -92,6 +92,7 @@ def _sketches(shingle_words: int, bands: int, rows: int):
                 words, offsets = text_arrays.word_hashes(block.column("text"))
                 values, offsets = text_arrays.distinct(*text_arrays.shingles(words, offsets, shingle_words), n)
                 keys = text_arrays.mix(superminhash(values, offsets, bands * rows)).reshape(n, bands, rows)
+                outline = keys.astype(np.uint8).reshape(n, -1)
                 band = np.tile(np.arange(1, bands + 1, dtype=np.uint64), (n, 1))
                 for k in range(rows):
                     band = text_arrays.mix(band * np.uint64(0x9E3779B97F4A7C55) + keys[:, :, k])
@@ -103,8 +104,9 @@ def _sketches(shingle_words: int, bands: int, rows: int):
                         pa.array(np.diff(offsets)),
                         *(pa.array((s[offsets[1:]] - s[offsets[:-1]]).view(np.int64)) for s in sums),
                         pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * bands), flat),
+                        pa.array([x.tobytes() for x in outline], pa.binary()),
                     ],
-                    ["id", "n_shingles", "set_a", "set_b", "bands"],
+                    ["id", "n_shingles", "set_a", "set_b", "bands", "outline"],
                 )
 
     return run
@@ -134,14 +136,32 @@ def _compare(shingle_words: int, percent: int):
     return run
 
 
+def _likely(percent: int):
+    """Leaves out pairs whose signatures agree in so few slots that the similarity lies
+    more than six standard deviations below ``percent``."""
+    share = percent / 100
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("hub_outline", "outline"))
+                enough = (a == b).mean(axis=1) >= share - 6 * (share * (1 - share) / a.shape[1]) ** 0.5
+                yield batch.select(["hub", "member"]).filter(pa.array(enough))
+
+    return run
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (hub, member) whose full shingle sets are similar enough."""
+    outlines = texts.select(F.col("id").alias("member"), "outline")
+    pairs = pairs.join(outlines, "member").join(outlines.toDF("hub", "hub_outline"), "hub")
+    pairs = pairs.mapInArrow(_likely(percent), pairs.select("hub", "member").schema).checkpoint()
     groups = pairs.groupBy("hub").agg((F.floor(F.count("*") / GROUP_MEMBERS) + 1).alias("groups"))
     members = pairs.join(groups, "hub").select(
         "hub", F.pmod(F.xxhash64("member"), "groups").alias("part"), F.lit(True).alias("is_member"), "member"
     )
     hubs = groups.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"), F.lit(False).alias("is_member"), F.col("hub").alias("member"))
-    rows = members.union(hubs).join(texts.withColumnRenamed("id", "member"), "member")
+    rows = members.union(hubs).join(texts.select(F.col("id").alias("member"), "text"), "member")
     return (
         rows.repartition("hub", "part")
         .sortWithinPartitions("hub", "part", "is_member")
@@ -183,15 +203,17 @@ def near_duplicates(
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     sketches = source.mapInArrow(
-        _sketches(shingle_words, bands, rows), f"id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>"
+        _sketches(shingle_words, bands, rows), f"id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, outline binary"
     ).checkpoint()
     with_text = sketches.where("n_shingles > 0")
-    classes = with_text.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("member"), F.any_value("bands").alias("bands"))
+    classes = with_text.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("member"), F.any_value("bands").alias("bands"), F.any_value("outline").alias("outline"))
     neighbour = F.concat(F.slice("bands", 2, bands - 1), F.slice("bands", 1, 1))
     entries = classes.select("member", F.explode(F.arrays_zip(F.col("bands").alias("bucket"), neighbour.alias("next"))).alias("x")).select("member", "x.*")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = entries.join(sizes, "bucket").withColumn("next", F.xxhash64("bucket", "next")).checkpoint()
-    texts = source.join(entries.select(F.col("member").alias("id")).distinct(), "id", "left_semi").persist(StorageLevel.DISK_ONLY)
+    # Dealt by id once, so that later rounds move only the texts they compare.
+    candidates = classes.select(F.col("member").alias("id"), "outline").join(entries.select(F.col("member").alias("id")).distinct(), "id", "left_semi")
+    texts = source.join(candidates, "id").repartition("id").persist(StorageLevel.DISK_ONLY)
 
     met = entries.groupBy("member").agg(F.sum("size").alias("rank"))
     hubs = _with_hubs(entries.join(met, "member"), "bucket")
