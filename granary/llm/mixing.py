@@ -67,14 +67,14 @@ def source_targets(sizes: DataFrame, schedules: DataFrame, max_repeats: int = MA
         .withColumn("cap", F.col("source_size").cast("double") * max_repeats)
     )
     # Sources fill up in the order of cap / weight; one is full if its cap is under its share of what those before it leave.
-    filling = W.orderBy((F.col("cap") / F.col("weight")).asc_nulls_last(), "source")
+    filling = W.orderBy(F.try_divide("cap", "weight").asc_nulls_last(), "source")
     everything = W.partitionBy()
     left = F.sum("source_size").over(everything) - (F.sum("cap").over(filling.rowsBetween(W.unboundedPreceding, 0)) - F.col("cap"))
     weights_left = F.sum("weight").over(filling.rowsBetween(0, W.unboundedFollowing))
     rows = rows.withColumn("full", (F.col("weight") > 0) & (F.col("cap") * weights_left <= F.col("weight") * left))
     rest = F.sum("source_size").over(everything) - F.sum(F.when(F.col("full"), F.col("cap")).otherwise(0.0)).over(everything)
     open_weight = F.sum(F.when(F.col("full"), 0.0).otherwise(F.col("weight"))).over(everything)
-    share = F.when(F.col("weight") > 0, F.least("cap", F.col("weight") * rest / open_weight)).otherwise(0.0)
+    share = F.when(F.col("weight") > 0, F.least("cap", F.try_divide(F.col("weight") * rest, open_weight))).otherwise(0.0)
     before = F.transform(
         "pieces", lambda x, i: x.withField("before", total(F.slice("pieces", F.lit(1), i)))
     )
@@ -129,13 +129,13 @@ def mix_sources(
     within = W.partitionBy("source", "slice").orderBy("shuffle", "id", "size").rowsBetween(W.unboundedPreceding, 0)
     rows = rows.withColumn("start", F.col("before") + F.sum("size").over(within) - F.col("size"))
     asked = F.round("target").cast("long")
-    passes = F.when(F.col("source_size") > 0, F.floor(asked / F.col("source_size"))).otherwise(0)
+    passes = F.when(F.col("source_size") > 0, F.floor(F.try_divide(asked, F.col("source_size")))).otherwise(0)
     last = F.least(F.greatest(asked - passes * F.col("source_size") - F.col("start"), F.lit(0)), F.col("size"))
     rows = rows.withColumn("passes", passes).withColumn("last", last)
     repeats = F.when(F.col("size") > 0, F.col("passes") + (F.col("last") > 0).cast("long")).otherwise(0)
     times = F.transform(
         F.when(repeats > 0, F.sequence(F.lit(0).cast("long"), repeats - 1)).otherwise(F.array().cast("array<bigint>")),
-        lambda k: _due((k * F.col("source_size") + F.col("start")) / F.col("target") * F.col("weight")),
+        lambda k: _due(F.try_divide(k * F.col("source_size") + F.col("start"), F.col("target")) * F.col("weight")),
     )
     return (
         rows.select(
