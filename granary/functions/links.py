@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from granary.functions.text import strict_json
+
 # A link to an item document ends with this suffix (case-sensitive).
 ITEM_LINK_SUFFIX = "stac.json"
 
@@ -17,7 +19,7 @@ def item_link(links_json: Column, protocol: str = "https") -> Column:
     are not objects, lack ``href`` or hold a non-string ``href`` are skipped.
     Prefix and suffix tests are exact and case-sensitive; the first match wins.
     """
-    doc = F.try_parse_json(links_json)
+    doc = strict_json(links_json)
     elements = F.try_variant_get(doc, "$", "array<variant>")
 
     def usable(element: Column) -> Column:

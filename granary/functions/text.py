@@ -24,11 +24,23 @@ def strip_space(text: Column) -> Column:
 def decimal_or_null(text: Column) -> Column:
     """Trimmed text read as a finite double; null when it is not a decimal."""
     trimmed = strip_space(text)
-    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)  # 1e999 reads as infinity
 
 
 def is_decimal(text: Column) -> Column:
-    return F.coalesce(strip_space(text).rlike(DECIMAL_PATTERN), F.lit(False))
+    return decimal_or_null(text).isNotNull()
+
+
+def strict_json(text: Column) -> Column:
+    """The text as a variant if all of it is one JSON value, else null.
+
+    Spark's parser ignores whatever follows a complete value. Put into an array and
+    into an object, a text with such a rest fails to parse or adds an element.
+    """
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
+    return F.when((F.size(listed) == 1) & named.isNotNull(), F.try_parse_json(text))
 
 
 def iso_instant(text: Column) -> Column:
@@ -39,8 +51,3 @@ def iso_instant(text: Column) -> Column:
     as month 13 give null.
     """
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
-
-
-def month_start(ts_or_date: Column) -> Column:
-    """First day of the month of a timestamp or date, as a date."""
-    return F.trunc(F.to_date(ts_or_date), "month")

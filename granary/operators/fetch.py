@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions.text import strict_json
 from granary.functions.text import iso_instant
 from granary.sources.store import data_path, link_files
 from granary.sources.tables import Tables
@@ -23,7 +24,7 @@ def body_checks(docs: DataFrame) -> DataFrame:
     """Per fetch row: the body's verdict and top-level id, computed in place."""
     text = F.col("body").cast("string")
     utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, F.try_parse_json(text))
+    parsed = F.when(utf8, strict_json(text))
     top = F.schema_of_variant(parsed)
     verdict = (
         F.when(F.col("body").isNull() | ~utf8, "not_utf8")
@@ -170,7 +171,7 @@ def fetched_entries(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     """Cached entries whose document was fetched successfully, with the
     parsed document as a variant column ``doc``."""
     good = document_outcomes(item_docs, with_body=True, urls=link_entries).where(F.col("error").isNull())
-    parsed = good.select("url", F.try_parse_json(F.col("body").cast("string")).alias("doc"))
+    parsed = good.select("url", strict_json(F.col("body").cast("string")).alias("doc"))
     return link_entries.join(parsed, "url")
 
 
@@ -179,7 +180,7 @@ def flatten_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     ``collection`` overwritten by the cache's collection id."""
     pairs = link_entries.select("url", "collection_id").distinct()
     good = document_outcomes(item_docs, with_body=True, urls=pairs).where(F.col("error").isNull())
-    parsed = good.select("url", F.try_parse_json(F.col("body").cast("string")).alias("doc"))
+    parsed = good.select("url", strict_json(F.col("body").cast("string")).alias("doc"))
     flat = flatten_documents(pairs.join(parsed, "url"))
     return flat.select(
         "url", F.col("collection_id").alias("collection"), "id", "stac_version", "datetime",

@@ -130,12 +130,11 @@ def backfill_archive(
     collection: str,
     start=None,
     end=None,
-    max_months: int | None = None,
 ) -> DataFrame:
     """Run a backfill for one collection and return one report row per month:
     'skipped', 'incomplete', 'empty' or 'written', with rows written and
-    entries failed. ``max_months`` bounds how many months this run builds;
-    a later run continues where it stopped."""
+    entries failed. Months and days already stored are skipped, so a run continues
+    where an interrupted one stopped."""
     collection_id, origin = _collection(collections, collection)
     if start is None:
         start = origin
@@ -150,12 +149,6 @@ def backfill_archive(
         raise BackfillRangeError(f"start {start} is after end {end}")
     months = backfill_months(spark, start, end)
     todo, present, missing_days = plan_backfill(spark, listing, collections, store_root, collection_id, origin, months)
-    if max_months is not None:
-        chosen = todo.orderBy("year", "month").limit(max_months)
-        todo = chosen
-        missing_days = missing_days.withColumn("year", F.year("day")).withColumn("month", F.month("day")).join(
-            chosen, ["collection_id", "year", "month"], "left_semi"
-        ).drop("year", "month")
     cache_missing_days(granules, collections, missing_days, store_root)
 
     own = store_listing(spark, store_root)

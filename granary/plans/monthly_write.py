@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from granary.functions.text import strict_json
 from granary.functions.geometry import geojson_to_wkb
 from granary.functions.text import iso_instant
 from granary.functions.tiles import tile_of, with_hilbert_key
@@ -116,7 +117,7 @@ def build_month_rows(
         "collection_id", "day", "pos", "url", F.col("error").isNull().alias("ok"), "error"
     )
     good = joined.where(F.col("error").isNull()).select(
-        "collection_id", "day", "pos", "url", F.try_parse_json(F.col("body").cast("string")).alias("doc")
+        "collection_id", "day", "pos", "url", strict_json(F.col("body").cast("string")).alias("doc")
     )
     rows = document_rows(good).withColumn("collection", F.col("collection_id"))
     rows = with_hilbert_key(rows.withColumn("tile", tile_of(F.col("url"))), "tile", "hilbert")

@@ -14,6 +14,8 @@ UTC_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # INT96 timestamps carry no min/max statistics; micros keep file skipping.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Item documents may repeat a name; the last value counts, as in other JSON readers.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

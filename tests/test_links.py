@@ -30,3 +30,13 @@ def test_item_link_cases(spark):
 def test_protocol_parameter(spark):
     df = spark.createDataFrame([(json.dumps([{"href": STAC}, {"href": "s3://b/x_stac.json"}]),)], "links string")
     assert df.select(item_link(F.col("links"), "s3")).first()[0] == "s3://b/x_stac.json"
+
+
+def test_text_after_a_json_value_is_refused(spark):
+    from granary.functions.text import decimal_or_null, strict_json
+
+    texts = ['{"a":1} junk', "[1] [2]", "1,2", '{"a":1', None, ' {"a":1} ', '{"a":1,"a":2}']
+    got = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").orderBy("i").select(strict_json(F.col("t")).isNotNull()).collect()
+    assert [r[0] for r in got] == [False, False, False, False, False, True, True]
+    numbers = spark.createDataFrame([("1e999",), ("-1e999",), (" 12",)], "t string").select(decimal_or_null(F.col("t"))).collect()
+    assert [r[0] for r in numbers] == [None, None, 12.0]
