@@ -34,10 +34,6 @@ def window_days(time_start: Column, time_end: Column) -> Column:
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<date>"))
 
 
-def month_of_day_window(day: Column) -> Column:
-    return F.trunc(day, "month")
-
-
 def months_touched(time_start: Column, time_end: Column) -> Column:
     """First-of-month dates of every month whose window, from its first instant
     to 23:59:59 of its last day, the span touches; empty when none."""

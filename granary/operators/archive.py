@@ -314,8 +314,8 @@ def export_items(archive_rows: DataFrame) -> DataFrame:
     """Archive rows as item documents: (collection, id, year, month, item).
 
     ``item`` is JSON text with properties re-nested under their prefixed
-    names, geometry as GeoJSON, bbox as a four-number array and the
-    collection kept.
+    names, geometry as GeoJSON (null if the scene has none), bbox as a
+    four-number array and the collection kept.
     """
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
     props = []
@@ -336,17 +336,28 @@ def export_items(archive_rows: DataFrame) -> DataFrame:
                 ),
             ).alias("processing:software")
         )
+    properties = F.struct(*props)
+    if "other_properties" in archive_rows.columns:
+        others = F.transform_values(F.map_from_entries("other_properties"), lambda k, v: F.parse_json(v))
+        named = F.from_json(F.to_json(properties), "map<string,variant>")
+        properties = F.coalesce(F.map_concat(named, others), named)
+    assets = []
+    if "assets" in archive_rows.columns:
+        for key in archive_rows.schema["assets"].dataType.names:
+            a = F.col("assets").getField(key)
+            fields = [a[c].alias(c.replace("file_", "file:")) for c in archive_rows.select(a.alias("a")).schema["a"].dataType.names]
+            assets.append(F.when(a.isNotNull(), F.struct(*fields)).alias(key))
     b = F.col("bbox")
     doc = F.struct(
         F.lit("Feature").alias("type"),
         F.col("stac_version").alias("stac_version"),
         F.col("stac_extensions").alias("stac_extensions"),
         F.col("id").alias("id"),
-        F.try_parse_json(wkb_to_geojson(F.col("geometry"))).alias("geometry"),
+        F.coalesce(F.try_parse_json(wkb_to_geojson(F.col("geometry"))), F.parse_json(F.lit("null"))).alias("geometry"),
         F.when(b.isNotNull(), F.array(b["xmin"], b["ymin"], b["xmax"], b["ymax"])).alias("bbox"),
-        F.struct(*props).alias("properties"),
+        properties.alias("properties"),
         F.col("links").alias("links"),
-        F.col("assets").alias("assets"),
+        *([F.struct(*assets).alias("assets")] if assets else []),
         F.col("collection").alias("collection"),
     )
     return archive_rows.select("collection", "id", "year", "month", F.to_json(doc).alias("item"))
@@ -383,8 +394,8 @@ def duplicate_items_job(spark, root):
 
 
 def dedupe_archive_job(spark, root):
-    out = dedupe_archive(Tables(spark, root).archive_items)
-    return out.select("collection", "year", "month", "id", "datetime", "updated", "source_file")
+    columns = ["collection", "year", "month", "id", "datetime", "updated", "source_file"]
+    return dedupe_archive(Tables(spark, root).archive_items.select(*columns))
 
 
 def partition_mismatch_job(spark, root):
@@ -452,3 +463,24 @@ def archive_growth(archive_rows: DataFrame) -> DataFrame:
 
 def archive_growth_job(spark, root):
     return archive_growth(Tables(spark, root).archive_items)
+
+
+def clearest_scenes(archive_rows: DataFrame) -> DataFrame:
+    """Each tile's least cloudy scene per month of acquisition, whichever its
+    collection, and how many scenes there were to choose from.
+
+    Ties go to the earliest scene, then the smallest id and collection. Rows
+    without a tile, a datetime or a cloud cover do not take part."""
+    tile = F.regexp_extract("id", r"\.T([0-9]{2}[A-Z]{3})\.", 1)
+    cloud = F.col("eo_cloud_cover")
+    usable = archive_rows.where((tile != "") & F.col("datetime").isNotNull() & cloud.isNotNull() & ~F.isnan(cloud))
+    keys = [tile.alias("tile"), F.year("datetime").alias("year"), F.month("datetime").alias("month")]
+    # One row per scene first, so that a busy tile is counted in parallel.
+    best = F.min(F.struct("eo_cloud_cover", "datetime", "id", "collection"))
+    scenes = usable.groupBy(*keys, "collection", "id").agg(best.alias("best"))
+    months = scenes.groupBy("tile", "year", "month").agg(F.min("best").alias("best"), F.count(F.lit(1)).alias("n_scenes"))
+    return months.select("tile", "year", "month", "best.collection", "best.id", "best.datetime", "best.eo_cloud_cover", "n_scenes")
+
+
+def clearest_scenes_job(spark, root):
+    return clearest_scenes(Tables(spark, root).archive_items)

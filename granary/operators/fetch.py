@@ -1,10 +1,9 @@
 """Resolving cached links to stored item documents, and flattening them.
 
 The document store is a fetch log: one row per attempt at a URL, with the HTTP
-status and the raw bytes. For each URL the latest attempt decides. Bodies are
-checked and parsed map-side, so only small verdict columns (plus the winning
-body where it is needed) cross the shuffle, and one aggregation per URL with
-partial aggregation picks the winner even for a URL fetched very many times.
+status and the raw bytes. For each URL the latest attempt decides. It is found from URLs and times
+alone; only the bodies of latest attempts are moved, and only those that
+succeeded are parsed.
 """
 
 from __future__ import annotations
@@ -12,75 +11,61 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.text import strict_json
-from granary.functions.text import iso_instant
+from granary.functions.text import iso_instant, strict_json
 from granary.sources.store import data_path, link_files
 from granary.sources.tables import Tables
 
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
-def body_checks(docs: DataFrame) -> DataFrame:
-    """Per fetch row: the body's verdict and top-level id, computed in place."""
-    text = F.col("body").cast("string")
-    utf8 = F.is_valid_utf8(text)
-    parsed = F.when(utf8, strict_json(text))
-    top = F.schema_of_variant(parsed)
+def text_field(doc: Column, name: str) -> Column:
+    """A top-level field of a variant, null unless it is a string."""
+    value = F.try_variant_get(doc, f"$.{name}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(doc, f"$.{name}", "string"))
+
+
+def body_verdict(body: Column) -> tuple[Column, Column]:
+    """Why a response body is not an item document (null if it is one), and the
+    document's id."""
+    text = body.cast("string")
+    doc = F.when(F.is_valid_utf8(text), strict_json(text))
     verdict = (
-        F.when(F.col("body").isNull() | ~utf8, "not_utf8")
-        .when(parsed.isNull(), "bad_json")
-        .when(~top.startswith("OBJECT"), "not_object")
-    )
-    id_v = F.try_variant_get(parsed, "$.id", "variant")
-    doc_id = F.when(F.schema_of_variant(id_v) == "STRING", F.try_variant_get(parsed, "$.id", "string"))
-    return docs.select(
-        "url",
-        "fetched_at",
-        "status",
-        "body",
-        F.sha2(F.col("body"), 256).alias("_digest"),
-        verdict.alias("_verdict"),
-        doc_id.alias("_id"),
+        F.when(body.isNull() | ~F.is_valid_utf8(text), "not_utf8")
+        .when(doc.isNull(), "bad_json")
+        .when(~F.schema_of_variant(doc).startswith("OBJECT"), "not_object")
     )
+    return verdict, text_field(doc, "id")
 
 
 def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataFrame | None = None) -> DataFrame:
     """Per fetched URL: error (null on success), id, attempts[, body].
 
     ``urls`` (a ``url`` column) limits the work to the documents a job needs,
-    before any body is parsed or moved.
+    before any body is read.
     """
     if urls is not None:
         item_docs = item_docs.join(urls.select("url").distinct(), "url", "left_semi")
-    checked = body_checks(item_docs)
-    # Sort key putting the newest attempt first; among equally new attempts
-    # the min and the max of (status, digest) differ exactly on a conflict.
-    newest = -F.unix_micros("fetched_at")
-    keep = [F.col("status").alias("status"), F.col("_digest").alias("digest"),
-            F.col("_verdict").alias("verdict"), F.col("_id").alias("id")]
-    if with_body:
-        keep.append(F.col("body").alias("body"))
-    per_url = checked.groupBy("url").agg(
-        F.min(F.struct(newest.alias("k"), *keep)).alias("lo"),
-        F.max(F.struct(F.unix_micros("fetched_at").alias("k"), F.col("status"), F.col("_digest").alias("digest"))).alias("hi"),
-        F.count(F.lit(1)).alias("attempts"),
+    newest = item_docs.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("attempts"))
+    # Equally new attempts conflict unless status and body are the same.
+    attempt = F.struct("status", F.sha2("body", 256).alias("digest"))
+    latest = (
+        item_docs.select("url", "fetched_at", "status", "body")
+        .join(newest, ["url", "fetched_at"])
+        .groupBy("url", "fetched_at", "attempts")
+        .agg(F.min(attempt).alias("lo"), F.max(attempt).alias("hi"), F.any_value("body").alias("body"))
     )
-    lo, hi = F.col("lo"), F.col("hi")
-    conflict = (lo["status"] != hi["status"]) | ~F.equal_null(lo["digest"], hi["digest"])
+    conflict = ~F.equal_null("lo", "hi")
+    status = F.col("lo.status")
+    verdict, found = body_verdict(F.col("body"))
     error = (
         F.when(conflict, "conflict")
-        .when(lo["status"] != 200, F.concat(F.lit("http_"), lo["status"].cast("string")))
-        .otherwise(lo["verdict"])
+        .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
+        .otherwise(verdict)
     )
-    cols = [
-        "url",
-        error.alias("error"),
-        F.when(error.isNull(), lo["id"]).alias("id"),
-        "attempts",
-    ]
+    columns = ["url", error.alias("error"), F.when(error.isNull(), found).alias("id"), "attempts"]
     if with_body:
-        cols.append(F.when(error.isNull(), lo["body"]).alias("body"))
-    return per_url.select(*cols)
+        columns.append(F.when(error.isNull(), F.col("body")).alias("body"))
+    return latest.select(*columns)
 
 
 def fetch_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
@@ -89,7 +74,7 @@ def fetch_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     A URL with no fetch row is 'missing'; failures never stop the run.
     """
     urls = link_entries.select("url").distinct()
-    outcome = document_outcomes(item_docs)
+    outcome = document_outcomes(item_docs, urls=urls)
     joined = urls.join(outcome, "url", "left")
     error = F.when(F.col("attempts").isNull(), "missing").otherwise(F.col("error"))
     return joined.select(
@@ -151,8 +136,8 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
     assets = F.try_variant_get(doc, "$.assets", "map<string,variant>")
     return docs.select(
         "*",
-        F.try_variant_get(doc, "$.id", "string").alias("id"),
-        F.try_variant_get(doc, "$.stac_version", "string").alias("stac_version"),
+        text_field(doc, "id").alias("id"),
+        text_field(doc, "stac_version").alias("stac_version"),
         iso_instant(_prop(doc, "datetime", "string")).alias("datetime"),
         iso_instant(_prop(doc, "start_datetime", "string")).alias("start_datetime"),
         iso_instant(_prop(doc, "end_datetime", "string")).alias("end_datetime"),

@@ -143,9 +143,11 @@ def _item_cells(archive_rows: DataFrame, size: float) -> DataFrame:
     return cells.withColumn("_m", F.trunc(F.to_date("datetime"), "month"))
 
 
-def search_requests(searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES) -> DataFrame:
-    """(search_id, id, datetime) per valid request and matching item, with
-    the least datetime among the item's matching rows."""
+def matching_rows(
+    searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """(search_id, id, datetime) and the ``keep`` columns of every archive row that a
+    valid request matches. A row can appear several times for one request."""
     reqs = valid_requests(searches).where(F.col("collection_id").isNotNull())
     months = F.sequence(
         F.trunc(F.to_date("start"), "month"), F.trunc(F.to_date("end"), "month"), F.expr("INTERVAL 1 MONTH")
@@ -169,9 +171,15 @@ def search_requests(searches: DataFrame, archive_rows: DataFrame, cell_degrees:
     # A pair can meet in a few cells (a handful at most for boxes of a few
     # degrees); the grouping below collapses those repeats, so no shuffle of
     # geometry is needed before the exact test.
-    pairs = pairs.select("search_id", "id", "datetime", "geometry", "bbox", *BOX_COLUMNS)
+    pairs = pairs.select("search_id", "id", "datetime", "geometry", "bbox", *BOX_COLUMNS, *keep)
     hits = pairs.where(footprint_matches(pairs, *[F.col(c) for c in BOX_COLUMNS]))
-    return hits.groupBy("search_id", "id").agg(F.min("datetime").alias("datetime"))
+    return hits.select("search_id", "id", "datetime", *keep)
+
+
+def search_requests(searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES) -> DataFrame:
+    """(search_id, id, datetime) per valid request and matching item, with
+    the least datetime among the item's matching rows."""
+    return matching_rows(searches, archive_rows, cell_degrees).groupBy("search_id", "id").agg(F.min("datetime").alias("datetime"))
 
 
 def search_counts(searches: DataFrame, archive_rows: DataFrame) -> DataFrame:
@@ -263,3 +271,24 @@ def search_file_pruning(searches: DataFrame, archive_rows: DataFrame) -> DataFra
 def search_file_pruning_job(spark, root):
     t = Tables(spark, root)
     return search_file_pruning(t.searches, t.archive_items)
+
+
+def download_list(searches: DataFrame, archive_rows: DataFrame) -> DataFrame:
+    """The files that each valid request needs, with size and checksum: one row per
+    asset with an address among the matching archive rows, repeats dropped."""
+    assets = F.col("assets")
+    files = F.array(*[
+        F.struct(F.lit(k).alias("asset"), *[assets[k][c].alias(c) for c in ("href", "file_size", "file_checksum")])
+        for k in archive_rows.schema["assets"].dataType.names
+    ])
+    # The match carries a row's key; its files are joined afterwards, so wide rows are not copied per grid cell.
+    keys = ["collection", "id", "datetime"]
+    hits = matching_rows(searches, archive_rows, keep=("collection",)).distinct()
+    listed = archive_rows.select(*keys, F.filter(files, lambda f: f["href"].isNotNull()).alias("files")).distinct()
+    found = hits.join(listed, keys).select("search_id", "id", F.explode("files").alias("f"))
+    return found.select("search_id", "id", "f.asset", "f.href", "f.file_size", "f.file_checksum").distinct()
+
+
+def download_list_job(spark, root):
+    t = Tables(spark, root)
+    return download_list(t.searches, t.archive_items)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from granary.operators.linkcache import month_completeness
 from granary.plans.monthly_write import build_month_rows, write_months
-from granary.plans.publish import manifest_rows, publish
+from granary.plans.publish import publish_collection
 from granary.plans.refresh import latest_update
 from granary.plans.store import store_listing, written_months, written_rows
 from granary.settings import new_work_dir
@@ -130,11 +130,13 @@ def backfill_archive(
     collection: str,
     start=None,
     end=None,
+    archive_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Run a backfill for one collection and return one report row per month:
     'skipped', 'incomplete', 'empty' or 'written', with rows written and
     entries failed. Months and days already stored are skipped, so a run continues
-    where an interrupted one stopped."""
+    where an interrupted one stopped. ``archive_rows`` are the rows of the data
+    files in ``listing``, which stay published."""
     collection_id, origin = _collection(collections, collection)
     if start is None:
         start = origin
@@ -180,10 +182,7 @@ def backfill_archive(
     )
     result = report.unionByName(skipped).checkpoint(eager=True)
 
-    written = written_rows(spark, store_root, collection_id)
-    if written is not None:
-        final_listing = store_listing(spark, store_root)
-        publish(manifest_rows(final_listing, written, collections, collection_id), store_root, collection_id, written.schema)
+    publish_collection(spark, store_root, collections, collection_id, listing, archive_rows)
     return result.select(*REPORT_COLUMNS)
 
 
@@ -213,5 +212,5 @@ def backfill_archive_job(spark, root, collection="SEN30"):
     shared_dir(spark)
     return backfill_archive(
         spark, t.granules, t.item_docs, t.link_entries, t.store_files, t.collections,
-        new_work_dir(spark, "backfill"), collection,
+        new_work_dir(spark, "backfill"), collection, archive_rows=t.archive_items,
     )

@@ -4,7 +4,8 @@ For each cached entry of the month the stored document is resolved; every
 entry whose document fetched becomes one archive row (repeats kept), with
 ``collection`` set to the cache's collection id. Rows are written in Hilbert
 order of their tiles, one partition folder per month, replacing only the
-months being written.
+months being written. The month's data file gets its published name last, which
+marks the month as complete.
 """
 
 from __future__ import annotations
@@ -12,14 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.functions.text import strict_json
 from granary.functions.geometry import geojson_to_wkb
-from granary.functions.text import iso_instant
+from granary.functions.text import iso_instant, strict_json
 from granary.functions.tiles import tile_of, with_hilbert_key
-from granary.operators.fetch import document_outcomes
+from granary.operators.archive import PROPERTY_COLUMNS
+from granary.operators.fetch import document_outcomes, text_field
 from granary.operators.linkcache import month_completeness
 from granary.settings import shared_dir
-from granary.sources.store import ARCHIVE_VERSION
+from granary.sources.store import ARCHIVE_VERSION, file_system
 
 ASSET_TYPE = (
     "map<string,struct<href:string,type:string,title:string,roles:array<string>,"
@@ -32,7 +33,12 @@ class IncompleteMonthError(RuntimeError):
 
 
 def document_rows(docs: DataFrame) -> DataFrame:
-    """Archive columns of parsed documents (variant column ``doc``)."""
+    """Archive columns of parsed documents (variant column ``doc``).
+
+    Properties without a column of their own are kept in ``other_properties``,
+    as pairs of name (``key``) and JSON text (``value``). ``assets`` is a map here; :func:`write_months` turns
+    it into a struct.
+    """
     d = F.col("doc")
 
     def prop(key, kind):
@@ -41,7 +47,7 @@ def document_rows(docs: DataFrame) -> DataFrame:
     bbox = F.try_variant_get(d, "$.bbox", "array<double>")
     assets = F.try_variant_get(d, "$.assets", ASSET_TYPE)
     assets = F.transform_values(
-        F.transform_keys(assets, lambda k, v: F.lower(k)),
+        assets,
         lambda k, v: F.struct(
             v["href"].alias("href"), v["type"].alias("type"), v["title"].alias("title"),
             v["roles"].alias("roles"), v["file:checksum"].alias("file_checksum"),
@@ -52,11 +58,13 @@ def document_rows(docs: DataFrame) -> DataFrame:
         prop("processing:software", "map<string,string>")["Atmospheric Correction"].alias("atmospheric_correction"),
         prop("processing:software", "map<string,string>")["Cloud Masking"].alias("cloud_masking"),
     )
+    named = [*PROPERTY_COLUMNS.values(), "processing:software"]
+    others = F.map_filter(F.try_variant_get(d, "$.properties", "map<string,variant>"), lambda k, v: ~k.isin(named))
     has_software = prop("processing:software", "variant").isNotNull()
     return docs.select(
         "*",
-        F.try_variant_get(d, "$.id", "string").alias("id"),
-        F.try_variant_get(d, "$.stac_version", "string").alias("stac_version"),
+        text_field(d, "id").alias("id"),
+        text_field(d, "stac_version").alias("stac_version"),
         F.try_variant_get(d, "$.stac_extensions", "array<string>").alias("stac_extensions"),
         iso_instant(prop("datetime", "string")).alias("datetime"),
         iso_instant(prop("start_datetime", "string")).alias("start_datetime"),
@@ -71,6 +79,7 @@ def document_rows(docs: DataFrame) -> DataFrame:
         prop("proj:transform", "array<double>").alias("proj_transform"),
         F.when(has_software, software).alias("processing_software"),
         prop("view:sun_elevation", "double").alias("view_sun_elevation"),
+        F.map_entries(F.transform_values(others, lambda k, v: F.to_json(v))).alias("other_properties"),
         geojson_to_wkb(F.to_json(F.try_variant_get(d, "$.geometry", "variant"))).alias("geometry"),
         F.when(
             F.size(bbox) == 4,
@@ -87,7 +96,7 @@ def document_rows(docs: DataFrame) -> DataFrame:
 ARCHIVE_COLUMNS = [
     "id", "stac_version", "stac_extensions", "collection", "datetime", "start_datetime", "end_datetime",
     "created", "updated", "platform", "instruments", "eo_cloud_cover", "proj_epsg", "proj_shape",
-    "proj_transform", "processing_software", "view_sun_elevation", "geometry", "bbox", "links", "assets",
+    "proj_transform", "processing_software", "view_sun_elevation", "other_properties", "geometry", "bbox", "links", "assets",
 ]
 
 
@@ -141,8 +150,35 @@ def collection_root(store_root: str, collection_id: str, version: str = ARCHIVE_
     return f"{store_root.rstrip('/')}/{version}/{collection_id}"
 
 
+def with_asset_struct(rows: DataFrame) -> DataFrame:
+    """``assets`` as a struct with one field per asset key in lower case. The keys
+    are the products' band names, few for any number of rows. Rows without any
+    asset at all lose the column."""
+    found = rows.select(F.explode(F.map_keys("assets")).alias("key")).distinct().collect()
+    spellings: dict[str, list[str]] = {}
+    for key in sorted(r["key"] for r in found):
+        spellings.setdefault(key.lower(), []).append(key)
+    if not spellings:
+        return rows.drop("assets")
+    fields = [F.coalesce(*[F.try_element_at("assets", F.lit(k)) for k in keys]).alias(name) for name, keys in spellings.items()]
+    return rows.withColumn("assets", F.when(F.col("assets").isNotNull(), F.struct(*fields)))
+
+
+def name_data_files(folder: str, collection_id: str, months: list[tuple[int, int]]) -> None:
+    """Give the first file of each written month the month's published name.
+    Files of a large month stay in curve order by name."""
+    from pyarrow.fs import FileSelector
+
+    filesystem, base = file_system(folder)
+    for year, month in months:
+        inside = f"{base}/year={year}/month={month}"
+        parts = sorted(f.path for f in filesystem.get_file_info(FileSelector(inside)) if f.base_name.startswith("part-"))
+        filesystem.move(parts[0], f"{inside}/{collection_id}-{year}-{month}.parquet")
+
+
 def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], version: str = ARCHIVE_VERSION) -> None:
-    """Write rows under ``{version}/{collection_id}/year=Y/month=M/``.
+    """Write rows under ``{version}/{collection_id}/year=Y/month=M/``, the first
+    file of a month named ``{collection_id}-Y-M.parquet``.
 
     Range partitioning on (year, month, hilbert, day, pos) gives each task a
     contiguous stretch of the curve, so a very large month spreads over
@@ -158,7 +194,12 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
     # repeated).
     shared_dir(spark)
     rows = rows.checkpoint(eager=True)
+    months = rows.select("collection", "year", "month").distinct().collect()
+    rows = with_asset_struct(rows)
     for cid in collection_ids:
+        written = [(m["year"], m["month"]) for m in months if m["collection"] == cid]
+        if not written:
+            continue
         part = rows.where(F.col("collection") == cid)
         (
             part.repartitionByRange(*order)
@@ -169,6 +210,7 @@ def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], ve
             .partitionBy("year", "month")
             .parquet(collection_root(store_root, cid, version))
         )
+        name_data_files(collection_root(store_root, cid, version), cid, written)
         # Overwritten months get new part-file names; drop cached listings.
         spark.catalog.refreshByPath(collection_root(store_root, cid, version))
 
@@ -189,18 +231,19 @@ def write_monthly_archive(
     """Write one collection month from its cached entries and return the
     rows written (empty when skipped or when no entry fetched).
 
-    ``skip_existing`` skips a month whose data file is listed;
+    ``skip_existing`` skips a month whose data file is listed or lies under the root;
     ``require_complete`` raises :class:`IncompleteMonthError` unless the
     month's day files are exactly the expected days.
     """
-    from granary.plans.store import written_rows
+    from granary.plans.store import store_listing, written_rows
     from granary.sources.store import data_path, link_files
 
     cols = ["collection", "year", "month", "id", "datetime"]
     target = F.col("collection_id") == collection_id
     if skip_existing:
         path = data_path(F.lit(collection_id), F.lit(year), F.lit(month))
-        if listing.where(F.col("path") == path).limit(1).count():
+        known = listing.select("path").union(store_listing(spark, store_root).select("path"))
+        if known.where(F.col("path") == path).limit(1).count():
             return spark.createDataFrame([], "collection string, year int, month int, id string, datetime timestamp")
     files = link_files(listing).where(target & (F.year("day") == year) & (F.month("day") == month))
     if require_complete:

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.operators.archive import file_statistics
-from granary.sources.store import ARCHIVE_VERSION, data_files, data_path
+from granary.plans.store import store_listing, written_rows
+from granary.sources.store import ARCHIVE_VERSION, data_files, data_path, file_system
 from granary.sources.tables import Tables
 
 MANIFEST_COLUMNS = ["path", "year", "month", "n_rows", "min_datetime", "max_datetime"]
@@ -27,9 +28,16 @@ class PublishError(RuntimeError):
     """Publishing stopped; the previous pointer is left in place."""
 
 
-def missing_files(requested: DataFrame, listing: DataFrame) -> DataFrame:
-    """Requested paths that the listing does not hold."""
-    return requested.select("path").join(listing.select("path"), "path", "left_anti")
+def missing_files(files: DataFrame, stored: DataFrame) -> DataFrame:
+    """Paths of ``files`` that storage does not hold."""
+    return files.select("path").join(stored.select("path"), "path", "left_anti")
+
+
+def _with_statistics(files: DataFrame, archive_rows: DataFrame) -> DataFrame:
+    """Row count and datetime bounds of each file, by the rows' ``source_file``;
+    a file without rows gets 0 and null bounds."""
+    stats = file_statistics(archive_rows).withColumnRenamed("source_file", "path")
+    return files.join(stats, "path", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint")).select(*MANIFEST_COLUMNS)
 
 
 def manifest_rows(
@@ -39,21 +47,17 @@ def manifest_rows(
     collection_id: str,
     year: int | None = None,
     month: int | None = None,
+    stored: DataFrame | None = None,
 ) -> DataFrame:
-    """Manifest of one collection: every data file with its statistics.
+    """Manifest of one collection: every listed data file with its statistics.
 
-    With ``year`` and ``month`` the requested month's file must be among the
-    data files, otherwise :class:`PublishError` is raised. Statistics come
-    from the archive rows' ``source_file``; a file without rows gets 0 and
-    null bounds.
+    Raises :class:`PublishError` when there is no data file, when ``year`` and
+    ``month`` are given and that month's data file is not listed, or when a
+    listed file is not in ``stored``, a listing of what storage holds now.
     """
     files = data_files(listing, collections).where(F.col("collection_id") == collection_id)
     if year is not None:
-        # The month's file under its published name, or the part files this
-        # library's monthly write leaves in the month folder.
-        exact = F.col("path") == data_path(F.lit(collection_id), F.lit(year), F.lit(month))
-        parts = (F.col("year") == year) & (F.col("month") == month) & F.col("path").rlike(r"/part-[^/]*\.parquet$")
-        requested = F.count_if(exact | parts)
+        requested = F.count_if(F.col("path") == data_path(F.lit(collection_id), F.lit(year), F.lit(month)))
     else:
         requested = F.lit(1)
     probe = files.agg(F.count(F.lit(1)).alias("n"), requested.alias("requested")).first()
@@ -61,30 +65,41 @@ def manifest_rows(
         raise PublishError(f"no data files for {collection_id}")
     if probe["requested"] == 0:
         raise PublishError(f"data file for {collection_id} {year}-{month} does not exist")
-    if missing_files(files, listing).limit(1).count():
-        raise PublishError("a listed data file is missing")
-    stats = file_statistics(archive_rows).withColumnRenamed("source_file", "path")
-    joined = files.join(stats, "path", "left")
-    return joined.select(
-        "path", "year", "month",
-        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        "min_datetime", "max_datetime",
-    )
+    if stored is not None:
+        lost = missing_files(files, stored).first()
+        if lost:
+            raise PublishError(f"listed data file {lost['path']} is missing")
+    return _with_statistics(files, archive_rows)
 
 
-def unified_schema(spark: SparkSession, paths: list[str]) -> T.StructType:
-    """By-name union of the files' schemas; conflicting types raise."""
-    return spark.read.option("mergeSchema", "true").parquet(*paths).schema
-
-
-def _fs(root: str):
-    from pyarrow import fs
+def publish_collection(
+    spark: SparkSession,
+    store_root: str,
+    collections: DataFrame,
+    collection_id: str,
+    listing: DataFrame | None = None,
+    archive_rows: DataFrame | None = None,
+    year: int | None = None,
+    month: int | None = None,
+) -> DataFrame | None:
+    """Publish all data files under a store root, with the by-name union of their
+    schemas. Returns the manifest, or None if the root holds no data file.
 
-    if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
-    else:
-        filesystem, base = fs.LocalFileSystem(), root
-    return filesystem, base.rstrip("/")
+    ``listing`` and ``archive_rows`` describe an archive that the root adds to:
+    its files stay in the manifest, but for those of months that the root holds.
+    """
+    written = written_rows(spark, store_root, collection_id)
+    if written is None:
+        return None
+    own = store_listing(spark, store_root)
+    manifest = manifest_rows(own, written, collections, collection_id, year, month, stored=own)
+    schema = written.drop("source_file")
+    if listing is not None and archive_rows is not None:
+        older = data_files(listing, collections).where(F.col("collection_id") == collection_id)
+        older = older.join(manifest.select("year", "month").distinct(), ["year", "month"], "left_anti")
+        manifest = manifest.unionByName(_with_statistics(older, archive_rows))
+        schema = schema.unionByName(archive_rows.drop("source_file"), allowMissingColumns=True)
+    return publish(manifest, store_root, collection_id, schema.schema)
 
 
 def pointer_path(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> str:
@@ -111,10 +126,7 @@ def publish(
         "manifest": folder,
         "schema": json.loads(schema.json()) if schema is not None else None,
     }
-    filesystem, _ = _fs(store_root)
-    target = pointer_path(store_root, collection_id, version)
-    if "://" in target:
-        target = _fs(target)[1]
+    filesystem, target = file_system(pointer_path(store_root, collection_id, version))
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temp = f"{parent}/.latest.{uuid.uuid4().hex}.tmp"
@@ -125,10 +137,7 @@ def publish(
 
 
 def read_pointer(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> dict:
-    filesystem, _ = _fs(store_root)
-    target = pointer_path(store_root, collection_id, version)
-    if "://" in target:
-        target = _fs(target)[1]
+    filesystem, target = file_system(pointer_path(store_root, collection_id, version))
     with filesystem.open_input_stream(target) as src:
         return json.loads(src.read().decode("utf-8"))
 
@@ -187,7 +196,7 @@ def publish_archive_job(spark, root, collection_id="LND30_2.0", year=2024, month
     t = Tables(spark, root)
     archive = t.archive_items
     manifest = manifest_rows(t.store_files, archive, t.collections, collection_id, year, month)
-    out = publish(manifest, new_work_dir(spark, "publish"), collection_id, archive.schema)
+    out = publish(manifest, new_work_dir(spark, "publish"), collection_id, archive.drop("source_file").schema)
     return out.select(*MANIFEST_COLUMNS)
 
 

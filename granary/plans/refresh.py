@@ -16,7 +16,7 @@ from granary.functions.windows import window_days
 from granary.operators.common import number_within
 from granary.operators.linkcache import current_links
 from granary.plans.monthly_write import IncompleteMonthError, build_month_rows, check_complete, write_months
-from granary.plans.publish import manifest_rows, publish
+from granary.plans.publish import publish_collection
 from granary.plans.store import store_listing, written_rows
 from granary.settings import new_work_dir, shared_dir
 from granary.sources.link_cache import day_lists, write_day_lists
@@ -75,16 +75,20 @@ def monthly_refresh(
     collections: DataFrame,
     store_root: str,
     t=None,
+    archive_listing: DataFrame | None = None,
 ) -> DataFrame:
     """Run the refresh against ``store_root`` and return the archive after it
     as (collection, year, month, id, datetime): other months' rows unchanged,
-    target months with at least one fetched entry replaced."""
+    target months with at least one fetched entry replaced.
+
+    ``archive_listing`` lists the data files behind ``archive_rows`` if they lie
+    elsewhere; those of untouched months stay published."""
     t = latest_update(granules) if t is None else t
     days = target_days(collections, t)
     entries = fresh_cache(granules, collections, days, t)
     shared_dir(spark)
     shared_entries = entries.checkpoint(eager=True)
-    write_day_lists(day_lists(shared_entries), store_root, skip_existing=False).collect()
+    write_day_lists(day_lists(shared_entries), store_root).write.format("noop").mode("overwrite").save()
 
     listing = store_listing(spark, store_root)
     months = days.select("collection_id", F.year("day").alias("year"), F.month("day").alias("month")).distinct()
@@ -96,14 +100,12 @@ def monthly_refresh(
     ids = [r["collection_id"] for r in collections.select("collection_id").collect()]
     write_months(rows, store_root, ids)
 
-    listing = store_listing(spark, store_root)
     rebuilt = []
     for cid in ids:
         written = written_rows(spark, store_root, cid)
         if written is None:
             continue
-        manifest = manifest_rows(listing, written, collections, cid)
-        publish(manifest, store_root, cid, written.schema)
+        publish_collection(spark, store_root, collections, cid, archive_listing, archive_rows)
         rebuilt.append(written.join(months.where(F.col("collection_id") == cid).withColumnRenamed("collection_id", "collection"),
                                     ["collection", "year", "month"], "left_semi"))
     cols = ["collection", "year", "month", "id", "datetime"]
@@ -142,7 +144,8 @@ def refresh_changes(
 def monthly_refresh_job(spark, root):
     t = Tables(spark, root)
     return monthly_refresh(
-        spark, t.granules, t.item_docs, t.archive_items, t.collections, new_work_dir(spark, "refresh")
+        spark, t.granules, t.item_docs, t.archive_items, t.collections, new_work_dir(spark, "refresh"),
+        archive_listing=t.store_files,
     )
 
 

@@ -3,8 +3,7 @@ and the rows already written there."""
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,32 +18,30 @@ LISTING_SCHEMA = T.StructType([
 
 
 def store_listing(spark: SparkSession, store_root: str) -> DataFrame:
-    """Listing of a store root; empty when the root holds nothing yet."""
-    local = store_root.removeprefix("file:")
-    if "://" not in store_root and (not os.path.isdir(local) or not any(os.scandir(local))):
+    """Listing of a store root; empty when the root does not exist yet."""
+    try:
+        return list_store(spark, store_root)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], LISTING_SCHEMA)
-    return list_store(spark, store_root)
 
 
 def written_rows(spark: SparkSession, store_root: str, collection_id: str, version: str = ARCHIVE_VERSION):
     """Archive rows written under the root for one collection, with
     ``source_file`` relative to the root; None when nothing was written."""
-    base = f"{store_root.rstrip('/')}/{version}/{collection_id}"
-    local = base.removeprefix("file:")
-    if "://" not in base and not os.path.isdir(local):
-        return None
     try:
         return archive_scan(spark, store_root, collection_id, version)
-    except Exception as err:  # an empty collection folder has nothing to infer
-        if "UNABLE_TO_INFER_SCHEMA" in str(err) or "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
+    except AnalysisException as err:  # no folder yet, or one without files
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def written_months(listing: DataFrame, version: str = ARCHIVE_VERSION) -> DataFrame:
-    """(collection_id, year, month) with at least one data file under the
-    root's own month folders."""
-    pattern = rf"^{version}/([^/]+)/year=([0-9]+)/month=([0-9]+)/[^./][^/]*\.parquet$"
+    """(collection_id, year, month) whose data file lies under the root. It gets
+    its name last, so a month that was only partly written does not count."""
+    pattern = rf"^{version}/([^/]+)/year=([0-9]+)/month=([0-9]+)/\1-\2-\3\.parquet$"
     p = F.col("path")
     return listing.where(p.rlike(pattern)).select(
         F.regexp_extract(p, pattern, 1).alias("collection_id"),

@@ -69,12 +69,15 @@ def ship_package(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """Folder for checkpoints and intermediate tables.
 
-    Uses the cluster's ``spark.checkpoint.dir`` when it is set. Only when it is
-    unset (a local session) is a private temporary folder created and recorded
-    in the session, so later calls share it.
+    Uses the cluster's ``spark.checkpoint.dir`` when it is set. A local session
+    without one gets a private temporary folder, recorded in the session so that
+    later calls share it. On a cluster, other machines could not read such a
+    folder, so the setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="granary-")
         spark.conf.set("spark.checkpoint.dir", configured)
         spark.sparkContext.setCheckpointDir(configured)

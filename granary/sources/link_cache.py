@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from granary.sources.store import LINK_FILE_PATTERN, link_path
+from granary.sources.store import LINK_FILE_PATTERN, file_system, link_path
 
 WRITE_REPORT = T.StructType([
     T.StructField("collection_id", T.StringType()),
@@ -28,16 +28,6 @@ WRITE_REPORT = T.StructType([
 ])
 
 
-def _filesystem(root: str):
-    from pyarrow import fs
-
-    if "://" in root:
-        filesystem, base = fs.FileSystem.from_uri(root)
-    else:
-        filesystem, base = fs.LocalFileSystem(), root
-    return filesystem, base.rstrip("/")
-
-
 def day_lists(entries: DataFrame) -> DataFrame:
     """Collapse (collection_id, day, pos, url) rows into one ordered list per
     day; rows with a null url mark a day whose list is empty."""
@@ -59,7 +49,7 @@ def write_day_lists(lists: DataFrame, store_root: str, skip_existing: bool = Fal
     )
 
     def write(batches):
-        filesystem, base = _filesystem(store_root)
+        filesystem, base = file_system(store_root.rstrip("/"))
         from pyarrow import fs as pafs
 
         for pdf in batches:

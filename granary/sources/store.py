@@ -10,6 +10,8 @@ zero-padded); data files at
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +37,15 @@ def data_path(collection_id: Column, year: Column, month: Column, version: str =
     )
 
 
-def data_prefix(collection_id: Column, version: str = ARCHIVE_VERSION) -> Column:
-    return F.concat(F.lit(f"{version}/"), collection_id, F.lit("/year="))
+def file_system(path: str):
+    """File system of a path or URI, and the path as that file system names it."""
+    from pyarrow import fs
+
+    if "://" in path and not path.startswith("file:"):
+        return fs.FileSystem.from_uri(path)
+    if path.startswith("file:"):
+        path = "/" + path.removeprefix("file:").lstrip("/")
+    return fs.LocalFileSystem(), path
 
 
 def link_files(listing: DataFrame) -> DataFrame:
@@ -92,27 +101,22 @@ def list_store(spark: SparkSession, root: str) -> DataFrame:
     )
     # Strip the scheme and the root, whichever form the file system reports.
     rel = F.regexp_replace(F.col("path"), r"^(file:)?(//)?", "")
-    root_plain = base.removeprefix("file:").removeprefix("//")
+    root_plain = re.sub(r"^(file:)?(//)?", "", base)
     return files.select(
-        F.regexp_replace(rel, "^" + _regex_escape(root_plain) + "/", "").alias("path"),
+        F.regexp_replace(rel, "^" + re.escape(root_plain) + "/", "").alias("path"),
         "length",
         "modified",
     )
 
 
-def _regex_escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
-
-
 def archive_scan(spark: SparkSession, store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> DataFrame:
     """Rows of a collection's monthly folders with ``year`` and ``month``
-    from the path and ``source_file`` relative to the store root. Globbing
-    the month folders keeps metadata folders beside ``year=`` out of the scan,
-    and filters on year and month prune whole folders."""
+    from the path and ``source_file`` relative to the store root. Columns are the
+    by-name union of all files, since later documents carry properties that
+    earlier ones lack. Globbing the month folders keeps metadata folders beside
+    ``year=`` out of the scan, and filters on year and month prune whole folders."""
     base = f"{store_root.rstrip('/')}/{version}/{collection_id}"
     spark.catalog.refreshByPath(base)
-    rows = spark.read.option("basePath", base).parquet(f"{base}/year=*/month=*")
+    rows = spark.read.option("basePath", base).option("mergeSchema", "true").parquet(f"{base}/year=*/month=*")
     rel = F.regexp_extract(F.col("_metadata.file_path"), f"({version}/{collection_id}/year=.*)$", 1)
     return rows.withColumn("source_file", rel)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from granary.operators.fetch import body_checks
+from granary.operators.fetch import body_verdict
 from granary.settings import new_work_dir, prepare
 from granary.sources.tables import read_table
 from granary.streaming.state import run_keyed_aggregation, stream_table
@@ -51,7 +51,10 @@ def stream_item_ingest(
     """Consume the fetch stream into per-URL state and return the outcome of
     every cached link. Rerunning with the same ``work_dir`` resumes from its
     checkpoint."""
-    checked = body_checks(docs_stream)
+    verdict, found = body_verdict(F.col("body"))
+    checked = docs_stream.select(
+        "url", "fetched_at", "status", F.sha2("body", 256).alias("_digest"), verdict.alias("_verdict"), found.alias("_id")
+    )
     state = run_keyed_aggregation(checked, ["url"], outcome_aggregates(), work_dir, "item_ingest")
     return decide(state, link_entries)
 

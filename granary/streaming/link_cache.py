@@ -16,6 +16,7 @@ from granary.functions.links import item_link
 from granary.functions.windows import second_month_after, window_days
 from granary.operators.linkcache import collection_day_spine
 from granary.settings import new_work_dir, prepare
+from granary.sources.link_cache import write_day_lists
 from granary.sources.tables import read_table
 from granary.streaming.state import run_keyed_aggregation, stream_table
 
@@ -57,13 +58,27 @@ def cache_from_state(state: DataFrame, collections: DataFrame) -> DataFrame:
 
 
 def stream_link_cache(
-    spark: SparkSession, granules_stream: DataFrame, collections: DataFrame, work_dir: str, protocol: str = "https"
+    spark: SparkSession, granules_stream: DataFrame, collections: DataFrame, work_dir: str, protocol: str = "https",
+    store_root: str | None = None,
 ) -> DataFrame:
+    """Consume the catalog stream and return the daily cache. Each micro-batch
+    rewrites the day lists it changed under ``store_root`` (default: the work
+    folder) and adds those of days that it is the first to reach."""
+    store_root = store_root or work_dir
+
+    def write_days(changed: DataFrame, state: DataFrame) -> None:
+        cache = cache_from_state(state, collections)
+        lists = cache.groupBy("collection_id", "day").agg(F.array_sort(F.collect_list("url")).alias("urls"))
+        days = changed.where(F.col("day").isNotNull()).select("best.collection_id", "day").distinct()
+        for part, keep_old in ((lists.join(days, ["collection_id", "day"], "left_semi"), False),
+                               (lists.join(days, ["collection_id", "day"], "left_anti"), True)):
+            write_day_lists(part, store_root, skip_existing=keep_old).write.format("noop").mode("overwrite").save()
+
     cand = day_candidates(granules_stream, collections, protocol)
     # Records equal in (granule_id, updated) are copies, so the newest
     # record per key is well defined.
     best = F.max(F.struct("updated", "link", "collection_id", "time_start")).alias("best")
-    state = run_keyed_aggregation(cand, ["granule_id", "day"], [best], work_dir, "link_cache")
+    state = run_keyed_aggregation(cand, ["granule_id", "day"], [best], work_dir, "link_cache", write_days)
     return cache_from_state(state, collections)
 
 

@@ -10,7 +10,7 @@ a key is its row from the newest batch.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,15 +38,22 @@ def run_keyed_aggregation(
     aggregates: Sequence[Column],
     work_dir: str,
     query_name: str,
+    on_change: Callable[[DataFrame, DataFrame], None] | None = None,
 ) -> DataFrame:
     """Run the aggregation until the source is drained (or resume it from its
-    checkpoint) and return the current state: one row per key."""
+    checkpoint) and return the current state: one row per key.
+
+    ``on_change`` is called after every micro-batch with the rows it changed and
+    the state of all keys. A batch replayed after a restart calls it again."""
     sink = f"{work_dir.rstrip('/')}/{query_name}/sink"
     checkpoint = f"{work_dir.rstrip('/')}/{query_name}/checkpoint"
     running = stream.groupBy(*keys).agg(*aggregates)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        if on_change:
+            spark = stream.sparkSession
+            on_change(spark.read.parquet(f"{sink}/batch={batch_id}"), current_state(spark, sink, keys))
 
     query = (
         running.writeStream.outputMode("update")

@@ -11,7 +11,7 @@ from granary.operators.archive import export_items
 from granary.operators.fetch import flatten_documents
 from granary.operators.spatial import sort_month_links
 from granary.plans import backfill, publish, refresh
-from granary.plans.monthly_write import build_month_rows, write_months
+from granary.plans.monthly_write import build_month_rows, name_data_files, write_monthly_archive, write_months
 from granary.plans.store import store_listing, written_rows
 from granary.sources.link_cache import day_lists, read_day_files, write_day_lists
 from granary.sources.tables import Tables, read_table
@@ -74,6 +74,7 @@ def test_published_scan_reads_only_overlapping_files(spark, work_dir):
     for m, day in ((1, 15), (2, 10)):
         spark.createDataFrame([(f"id-{m}", dt.datetime(2025, m, day))], "id string, datetime timestamp").coalesce(1).write.parquet(
             f"{work_dir}/v2/X_2.0/year=2025/month={m}")
+    name_data_files(f"{work_dir}/v2/X_2.0", "X_2.0", [(2025, 1), (2025, 2)])
     collections = spark.createDataFrame([("X", "X_2.0", "C-X", dt.date(2025, 1, 1), "X")],
                                         "name string, collection_id string, concept_id string, origin_date date, sensor string")
     listing = store_listing(spark, work_dir)
@@ -196,6 +197,7 @@ def test_republish_after_overwrite_lists_only_new_file(spark, work_dir):
     # Made-up rows for the test.
     old = spark.createDataFrame([("old", dt.datetime(2025, 1, 3), 2025, 1)], "id string, datetime timestamp, year int, month int")
     old.coalesce(1).write.partitionBy("year", "month").parquet(folder)
+    name_data_files(folder, "X_2.0", [(2025, 1)])
 
     def publish_now():
         listing = store_listing(spark, work_dir)
@@ -209,6 +211,7 @@ def test_republish_after_overwrite_lists_only_new_file(spark, work_dir):
     assert [hashlib.sha256(open(f, "rb").read()).hexdigest() for f in files] == digest
     new = spark.createDataFrame([("new", dt.datetime(2025, 1, 9), 2025, 1)], "id string, datetime timestamp, year int, month int")
     new.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
+    name_data_files(folder, "X_2.0", [(2025, 1)])
     spark.catalog.refreshByPath(folder)
     manifest = publish_now().collect()
     assert len(manifest) == 1 and manifest[0]["n_rows"] == 1
@@ -227,3 +230,127 @@ def test_quarantine_splits_every_row(spark, sf001, work_dir):
     assert usable.columns == t.granules.columns
     assert sorted(map(tuple, usable.select("granule_id", "updated").collect())) == sorted(
         map(tuple, reasons.where("reason is null").select("granule_id", "updated").collect()))
+
+
+def test_library_recognises_the_months_it_writes(spark, sf001, work_dir):
+    from granary.operators.archive import asset_coverage, dedupe_archive
+    from granary.operators.fetch import ingest_summary
+    from granary.operators.linkcache import missing_month_files, pending_months
+
+    t = Tables(spark, sf001)
+    root = f"file://{work_dir}/new"  # does not exist yet
+    args = (spark, t.link_entries, t.item_docs, t.store_files.where("path like 'links/%'"), t.collections, root, "LND30_2.0", 2024, 1)
+    written = write_monthly_archive(*args)
+    n = written.count()
+    assert n and write_monthly_archive(*args, skip_existing=True).count() == 0
+    listing = store_listing(spark, root).where("path like '%.parquet'")
+    assert [r["path"] for r in listing.collect()] == ["v2/LND30_2.0/year=2024/month=1/LND30_2.0-2024-1.parquet"]
+    listing = listing.union(t.store_files.where("path like 'links/%'").select(listing.columns))
+    month = "collection_id = 'LND30_2.0' and month(month_start) = 1"
+    for report in (pending_months(listing, t.collections, "2023-12-01", "2024-02-01"), missing_month_files(listing, t.collections, t.granules)):
+        start = report if "month_start" in report.columns else report.withColumn("month_start", F.make_date("year", "month", F.lit(1)))
+        assert start.count() and not start.where(month).count()
+    summary = ingest_summary(t.link_entries, t.item_docs, listing).where("collection_id = 'LND30_2.0' and year = 2024 and month = 1")
+    assert [(r["n_items"], r["skipped"]) for r in summary.collect()] == [(n, True)]
+    rows = written_rows(spark, root, "LND30_2.0")
+    assert 0 < dedupe_archive(rows).count() <= n
+    assert {r["asset"] for r in asset_coverage(rows).collect()} >= {"b01", "fmask"}
+    manifest = publish.publish_collection(spark, root, t.collections, "LND30_2.0", year=2024, month=1)
+    assert [r["n_rows"] for r in manifest.collect()] == [n]
+    assert publish.published_scan(spark, root, "LND30_2.0").count() == n
+
+
+def test_refresh_keeps_untouched_months_published(spark, sf001, work_dir):
+    t = Tables(spark, sf001)
+    refresh.monthly_refresh(spark, t.granules, t.item_docs, t.archive_items, t.collections, work_dir, archive_listing=t.store_files)
+    pointer = publish.read_pointer(work_dir, "LND30_2.0")
+    months = sorted((r["year"], r["month"]) for r in spark.read.parquet(pointer["manifest"]).collect())
+    assert months == [(2023, 9), (2023, 10), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3)]
+    assert "source_file" not in [f["name"] for f in pointer["schema"]["fields"]]
+
+
+def test_publish_refuses_a_listed_file_that_is_gone(spark, sf001):
+    t = Tables(spark, sf001)
+    gone = "v2/LND30_2.0/year=2023/month=10/LND30_2.0-2023-10.parquet"
+    stored = t.store_files.where(F.col("path") != gone)
+    with pytest.raises(publish.PublishError, match="2023-10"):
+        publish.manifest_rows(t.store_files, t.archive_items, t.collections, "LND30_2.0", 2024, 2, stored=stored)
+
+
+def test_documents_survive_writing_and_export(spark, work_dir):
+    # Made-up documents for the test; the second month brings a property and an asset of its own.
+    docs = [
+        {"type": "Feature", "stac_version": "1.0.0", "id": "a", "geometry": None, "bbox": [1.0, 2.0, 3.0, 4.0],
+         "properties": {"eo:cloud_cover": 3.5, "description": "first", "view:azimuth": 7.25},
+         "assets": {"B01": {"href": "https://h/a.tif", "roles": ["data"], "file:checksum": "12ab", "file:size": 5}}},
+        {"type": "Feature", "stac_version": "1.0.0", "id": "b", "geometry": None, "bbox": [1.0, 2.0, 3.0, 4.0],
+         "properties": {"platform": "p", "extra": {"deep": [1, None]}},
+         "assets": {"thumbnail": {"href": "https://h/b.jpg"}}},
+    ]
+    entries = spark.createDataFrame([("X_2.0", dt.date(2024, m, 5), 0, f"https://h/{m}") for m in (1, 2)],
+                                    "collection_id string, day date, pos long, url string")
+    fetched = spark.createDataFrame([(f"https://h/{m}", dt.datetime(2024, 3, 1), 200, bytearray(json.dumps(d), "utf-8")) for m, d in enumerate(docs, 1)],
+                                    "url string, fetched_at timestamp, status int, body binary")
+    for month in (1, 2):
+        write_months(build_month_rows(entries.where(F.month("day") == month), fetched)[0], work_dir, ["X_2.0"])
+    out = [json.loads(r["item"]) for r in export_items(written_rows(spark, work_dir, "X_2.0")).orderBy("id").collect()]
+    for doc in docs:
+        doc["collection"] = "X_2.0"
+        doc["assets"] = {k.lower(): v for k, v in doc["assets"].items()}
+    assert out == docs
+
+
+def test_conflicting_column_types_stop_a_scan(spark, work_dir):
+    # Made-up monthly files for the test.
+    for m, kind in ((1, "long"), (2, "string")):
+        spark.range(1).select(F.lit("7").cast(kind).alias("v")).write.parquet(f"{work_dir}/v2/X_2.0/year=2025/month={m}")
+    with pytest.raises(Exception, match="MERGE"):
+        written_rows(spark, work_dir, "X_2.0")
+
+
+@pytest.mark.parametrize("body, error, found", [
+    ('{"id":"x"} junk', "bad_json", None), ('{"id":"x","id":"y"}', None, "y"), ('{"id":7}', None, None), ("[1]", "not_object", None),
+])
+def test_documents_are_read_strictly(spark, body, error, found):
+    from granary.operators.fetch import document_outcomes
+
+    # Made-up fetch log for the test: an older failure, then the same body twice.
+    log = [("u", dt.datetime(2024, 1, 1), 503, None)] + [("u", dt.datetime(2024, 1, 2), 200, bytearray(body, "utf-8"))] * 2
+    row = document_outcomes(spark.createDataFrame(log, "url string, fetched_at timestamp, status int, body binary")).first()
+    assert (row["error"], row["id"], row["attempts"]) == (error, found, 3)
+
+
+def test_clearest_scene_of_a_month(spark):
+    from granary.operators.archive import clearest_scenes
+
+    # Made-up archive rows for the test: a tie, a repeated row, a NaN and a name without a tile.
+    rows = [("A", "S.T32TNS.1", dt.datetime(2024, 1, 9), 5.0), ("B", "S.T32TNS.2", dt.datetime(2024, 1, 3), 5.0),
+            ("B", "S.T32TNS.2", dt.datetime(2024, 1, 3), 5.0), ("A", "S.T32TNS.3", dt.datetime(2024, 1, 1), float("nan")),
+            ("A", "none", dt.datetime(2024, 1, 1), 0.0)]
+    got = clearest_scenes(spark.createDataFrame(rows, "collection string, id string, datetime timestamp, eo_cloud_cover double"))
+    assert list(map(tuple, got.collect())) == [("32TNS", 2024, 1, "B", "S.T32TNS.2", dt.datetime(2024, 1, 3), 5.0, 2)]
+
+
+def test_download_list_names_every_file_of_the_matches(spark, sf001):
+    from granary.operators import search
+
+    t = Tables(spark, sf001)
+    # Made-up requests for the test, wide enough to match; the last is invalid.
+    span = "2023-09-01T00:00:00Z/2024-02-28T00:00:00Z"
+    searches = spark.createDataFrame(
+        [(1, "LND30_2.0", 0.0, 40.0, 20.0, 55.0, span), (2, "SEN30_2.0", 5.0, 40.0, 30.0, 55.0, span), (3, "LND30_2.0", 9.0, 1.0, 0.0, 2.0, span)],
+        t.searches.schema)
+    want = set()
+    rows = t.archive_items.select("collection", "id", "datetime", "assets").collect()
+    by_id = {}
+    for r in rows:
+        by_id.setdefault(r["id"], []).append(r)
+    requests = {r["search_id"]: r["collection_id"] for r in searches.collect()}
+    for hit in search.search_requests(searches, t.archive_items).collect():
+        for r in by_id[hit["id"]]:
+            if r["collection"] == requests[hit["search_id"]]:
+                for name, a in r["assets"].asDict().items():
+                    if a and a["href"] is not None:
+                        want.add((hit["search_id"], r["id"], name, a["href"], a["file_size"], a["file_checksum"]))
+    got = list(map(tuple, search.download_list(searches, t.archive_items).collect()))
+    assert want and len(got) == len(set(got)) and set(got) == want

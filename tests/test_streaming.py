@@ -1,5 +1,6 @@
 """Streaming results equal the batch results, whatever the batching."""
 
+import datetime as dt
 import random
 
 from pyspark.sql import functions as F
@@ -81,3 +82,22 @@ def test_month_counts_do_not_depend_on_batching(spark, sf001, work_dir):
         collections, F.col("collection_concept_id") == F.col("concept_id"), "left_semi")
     total = sum(r["n_granules"] + r["n_late"] for r in one.collect())
     assert total == granules.select("granule_id").distinct().count()
+
+
+def test_link_stream_writes_day_lists_as_records_arrive(spark, work_dir):
+    from granary.sources.link_cache import read_day_files
+
+    # Made-up catalog records for the test: one scene, then another of the same day.
+    collections = spark.createDataFrame([("X_2.0", "C-X", dt.date(2024, 1, 4))], "collection_id string, concept_id string, origin_date date")
+    schema = ("granule_id string, collection_concept_id string, updated timestamp, time_start timestamp, time_end timestamp, links string")
+
+    def arrive(name):
+        at = dt.datetime(2024, 1, 5, 10)
+        links = '[{"href": "https://h/%s_stac.json"}]' % name
+        spark.createDataFrame([(name, "C-X", at, at, at, links)], schema).coalesce(1).write.mode("append").parquet(f"{work_dir}/in")
+        stream_link_cache(spark, spark.readStream.schema(schema).parquet(f"{work_dir}/in"), collections, f"{work_dir}/run")
+        rows = read_day_files(spark, f"{work_dir}/run").where("day = '2024-01-05'").collect()
+        return sorted(r["url"] for r in rows)
+
+    assert arrive("a") == ["https://h/a_stac.json"]
+    assert arrive("b") == ["https://h/a_stac.json", "https://h/b_stac.json"]
