@@ -1,9 +1,8 @@
 """Resolving cached links to stored item documents, and flattening them.
 
 The document store is a fetch log: one row per attempt at a URL, with the HTTP
-status and the raw bytes. For each URL the latest attempt decides. It is found from URLs and times
-alone; only the bodies of latest attempts are moved, and only those that
-succeeded are parsed.
+status and the raw bytes. For each URL the latest attempt decides. Only the
+bodies of latest attempts are parsed.
 """
 
 from __future__ import annotations
@@ -45,17 +44,17 @@ def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataF
     """
     if urls is not None:
         item_docs = item_docs.join(urls.select("url").distinct(), "url", "left_semi")
-    newest = item_docs.groupBy("url").agg(F.max("fetched_at").alias("fetched_at"), F.count(F.lit(1)).alias("attempts"))
-    # Equally new attempts conflict unless status and body are the same.
+    # One pass, as the input may be a live fetch. Equally new attempts conflict
+    # unless status and body are the same.
+    time = F.unix_micros("fetched_at")
     attempt = F.struct("status", F.sha2("body", 256).alias("digest"))
-    latest = (
-        item_docs.select("url", "fetched_at", "status", "body")
-        .join(newest, ["url", "fetched_at"])
-        .groupBy("url", "fetched_at", "attempts")
-        .agg(F.min(attempt).alias("lo"), F.max(attempt).alias("hi"), F.any_value("body").alias("body"))
-    )
-    conflict = ~F.equal_null("lo", "hi")
-    status = F.col("lo.status")
+    latest = item_docs.groupBy("url").agg(
+        F.min(F.struct((-time).alias("k"), attempt.alias("of"), "body")).alias("lo"),
+        F.max(F.struct(time.alias("k"), attempt.alias("of"))).alias("hi"),
+        F.count(F.lit(1)).alias("attempts"),
+    ).withColumn("body", F.col("lo.body"))
+    conflict = ~F.equal_null("lo.of", "hi.of")
+    status = F.col("lo.of.status")
     verdict, found = body_verdict(F.col("body"))
     error = (
         F.when(conflict, "conflict")
