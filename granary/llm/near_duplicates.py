@@ -15,9 +15,12 @@ Method
    compared with the hub on the full sets. The first hub is the member met most
    often in all buckets, which is the original in a family of edited copies.
 4. Buckets that still hold several groups elect new hubs at random among their
-   smallest groups, so a document left over meets everything in its bucket. This
-   goes on in turn for whole buckets and for pairs of adjacent ones, where only
-   very similar members meet, until neither links anything more.
+   smallest groups, first within pairs of adjacent buckets, where only very similar
+   members meet, then within whole ones. This links most of what is left cheaply.
+5. In buckets that are still divided, every member meets all members of other groups.
+   A crowded bucket is cut into chunks, and each pair of chunks is compared in one
+   task: by signature first, then the likely pairs on their full sets. So no similar
+   pair that shares a bucket stays apart, and pairs never become rows.
 """
 
 from __future__ import annotations
@@ -38,6 +41,9 @@ from granary.settings import prepare, shared_dir
 BANDS, ROWS = 30, 5
 #: Members of a hub that one task group compares; more are split over groups.
 GROUP_MEMBERS = 500
+#: Weight of a bucket's members that are compared with each other at once, and of the
+#: rows that a task takes in at once. A member weighs 1, or its shingles in thousands.
+CHUNK, GROUP_WEIGHT = 1000, 5000
 
 
 def superminhash(values: np.ndarray, offsets: np.ndarray, slots: int) -> np.ndarray:
@@ -139,18 +145,103 @@ def _compare(shingle_words: int, percent: int):
 def _likely(percent: int):
     """Leaves out pairs whose signatures agree in so few slots that the similarity lies
     more than six standard deviations below ``percent``."""
-    share = percent / 100
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                a, b = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("hub_outline", "outline"))
-                enough = (a == b).mean(axis=1) >= share - 6 * (share * (1 - share) / a.shape[1]) ** 0.5
+                a, b = (_outlines(batch.column(c)) for c in ("hub_outline", "outline"))
+                enough = (a == b).mean(axis=1) >= _least_agreement(percent, a.shape[1])
                 yield batch.select(["hub", "member"]).filter(pa.array(enough))
 
     return run
 
 
+def _outlines(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+
+
+def _least_agreement(percent: int, slots: int) -> float:
+    share = percent / 100
+    return share - 6 * (share * (1 - share) / slots) ** 0.5
+
+
+def _meet(shingle_words: int, percent: int, bands: int, exact: bool):
+    """Compares the members of each bucket, or of two of its chunks, that belong to
+    different groups. A pair that shares several buckets meets in the first only.
+    Without ``exact``, returns the rows of members with a likely partner. With it,
+    compares full sets and returns links that join what is similar."""
+
+    def run(group: pa.Table) -> pa.Table:
+        keys = ["bucket", "low", "high"]
+        group = group.sort_by([(k, "ascending") for k in [*keys, "part"]]).combine_chunks()
+        band, part, bucket, low, high = (group.column(c).to_numpy() for c in ("band", "part", *keys))
+        outlines = _outlines(group.column("outline"))
+        least = _least_agreement(percent, outlines.shape[1])
+        label = group.column("component").combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        sets = []
+        for block in (b for batch in group.to_batches() for b in text_arrays.blocks(batch, "text")) if exact else ():
+            words, offsets = text_arrays.word_hashes(block.column("text"))
+            values, offsets = text_arrays.distinct(*text_arrays.shingles(words, offsets, shingle_words), block.num_rows)
+            sets += np.split(values, offsets[1:-1])
+        likely, links = np.zeros(len(band), bool), []
+        change = np.flatnonzero((np.diff(bucket) != 0) | (np.diff(low) != 0) | (np.diff(high) != 0)) + 1
+        for start, stop in zip([0, *change.tolist()], [*change.tolist(), len(band)], strict=True):
+            one_chunk = low[start] == high[start]
+            middle = stop if one_chunk else start + int(np.searchsorted(part[start:stop], high[start]))
+            for x in range(start, middle):
+                others = np.arange(x + 1 if one_chunk else middle, stop)
+                others = others[label[others] != label[x]]
+                same = outlines[others] == outlines[x]
+                enough = same.mean(axis=1) >= least if len(others) else np.zeros(0, bool)
+                if not enough.any():
+                    continue
+                first = same[enough].reshape(-1, bands, same.shape[1] // bands).all(axis=2).argmax(axis=1)
+                others = others[enough][first == band[x]]
+                if not exact:
+                    likely[others] = True
+                    likely[x] |= len(others) > 0
+                    continue
+                for y in others.tolist():
+                    a, b = sets[x], sets[y]
+                    if label[x] != label[y] and len(a) and len(b):
+                        both = int(np.count_nonzero(a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b))
+                        if 100 * both >= percent * (len(a) + len(b) - both):
+                            links.append((x, y))
+                            label[label == label[y]] = label[x]
+        if not exact:
+            return group.drop_columns(["outline"]).filter(pa.array(likely))
+        member = group.column("member")
+        hubs, members = (member.take(pa.array([link[k] for link in links], pa.int64())) for k in (0, 1))
+        return pa.table({"hub": hubs, "member": members})
+
+    return run
+
+
+def _remaining(entries: DataFrame, components: DataFrame, texts: DataFrame, shingle_words: int, percent: int, bands: int) -> DataFrame:
+    """Links (hub, member) between groups that still share a bucket. Members of a
+    bucket's largest group need no comparison among themselves, so only the others'
+    chunks meet every chunk."""
+    labelled = entries.where("member is not null").join(components.toDF("member", "component"), "member", "left")
+    labelled = labelled.select("member", "weight", "band", "bucket", F.coalesce("component", "member").alias("component"))
+    shares = labelled.groupBy("bucket", "component").agg(F.sum("weight").alias("share"))
+    divided = shares.groupBy("bucket").agg(F.max(F.struct("share", "component")).alias("top"), F.sum("share").alias("total"), F.count("*").alias("groups")).where("groups > 1")
+    whole, in_top = F.col("total") <= CHUNK, F.col("component") == F.col("top.component")
+    few = F.floor((F.col("total") - F.col("top.share")) / CHUNK).cast("int") + 1
+    many = F.floor(F.col("top.share") / CHUNK).cast("int") + 1
+    deal = F.xxhash64("member")
+    part = F.when(whole, 0).when(in_top, few + F.pmod(deal, many)).otherwise(F.pmod(deal, few)).cast("int")
+    last = F.when(whole, 0).when(in_top, few - 1).otherwise(few + many - 1)
+    rows = labelled.join(divided, "bucket").withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+    rows = rows.select("member", "weight", "band", "bucket", "component", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")).checkpoint()
+    for exact in (False, True):
+        groups = int((rows.agg(F.sum("weight")).first()[0] or 0) // GROUP_WEIGHT) + 1
+        schema = rows.select(F.col("member").alias("hub"), "member").schema if exact else rows.schema
+        met = rows.join(texts.select(F.col("id").alias("member"), "outline", *["text"] * exact), "member")
+        met = met.groupBy(F.pmod(F.xxhash64("bucket", "low", "high"), F.lit(groups)))
+        rows = met.applyInArrow(_meet(shingle_words, percent, bands, exact), schema).checkpoint()
+    return rows
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (hub, member) whose full shingle sets are similar enough."""
     outlines = texts.select(F.col("id").alias("member"), "outline")
@@ -207,8 +298,9 @@ def near_duplicates(
     ).checkpoint()
     with_text = sketches.where("n_shingles > 0")
     classes = with_text.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("member"), F.any_value("bands").alias("bands"), F.any_value("outline").alias("outline"))
+    weight = F.greatest(F.lit(1.0), F.col("n_shingles") / 1000).alias("weight")
     neighbour = F.concat(F.slice("bands", 2, bands - 1), F.slice("bands", 1, 1))
-    entries = classes.select("member", F.explode(F.arrays_zip(F.col("bands").alias("bucket"), neighbour.alias("next"))).alias("x")).select("member", "x.*")
+    entries = classes.select("member", weight, F.posexplode(F.arrays_zip(F.col("bands").alias("bucket"), neighbour.alias("next"))).alias("band", "x")).select("member", "weight", "band", "x.*")
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     entries = entries.join(sizes, "bucket").withColumn("next", F.xxhash64("bucket", "next")).checkpoint()
     # Dealt by id once, so that later rounds move only the texts they compare.
@@ -219,9 +311,7 @@ def near_duplicates(
     hubs = _with_hubs(entries.join(met, "member"), "bucket")
     components = _confirmed(hubs.select("hub", "member").distinct(), texts, shingle_words, percent)
     components = connected_components(components, "hub", "member").checkpoint()
-    turn = fruitless = 0
-    while fruitless < 2:
-        turn, key = turn + 1, ("next", "bucket")[turn % 2]
+    for turn, key in enumerate(("next", "bucket")):
         labelled = entries.select("member", F.col(key).alias("bucket")).join(components.toDF("member", "component"), "member", "left")
         labelled = labelled.join(components.groupBy("component").count(), "component", "left").select(
             "member",
@@ -231,12 +321,10 @@ def near_duplicates(
         )
         several = labelled.groupBy("bucket").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("bucket")
         hubs = _with_hubs(labelled.join(several, "bucket"), "bucket").where("hub_row.component != component")
-        found = _confirmed(hubs.select("hub", "member").distinct(), texts, shingle_words, percent).checkpoint()
-        if found.isEmpty():
-            fruitless += 1
-            continue
-        fruitless = 0
+        found = _confirmed(hubs.select("hub", "member").distinct(), texts, shingle_words, percent)
         components = connected_components(components.toDF("hub", "member").union(found), "hub", "member").checkpoint()
+    found = _remaining(entries, components, texts, shingle_words, percent, bands)
+    components = connected_components(components.toDF("hub", "member").union(found), "hub", "member").checkpoint()
     texts.unpersist()
 
     groups = classes.select("n_shingles", "set_a", "set_b", F.col("member").alias("node")).join(components, "node", "left")

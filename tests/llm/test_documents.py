@@ -48,6 +48,16 @@ def test_near_duplicates_match_all_pairs(odd, k):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in found.items()} == {i: (len(texts[i]), g, i == g) for i, g in group.items()}
 
 
+def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
+    """Pages of one template, made up for the test: nearly all pairs lie just under the limit, twelve lie above."""
+    monkeypatch.setattr(near_duplicates, "CHUNK", 100)
+    page = lambda i: WORDS[:260] + [f"p{i}x{k}" for k in range(40)]
+    texts = [" ".join(page(i)) for i in range(800)]
+    texts += [" ".join(page(i)[:-20] + [f"new{i}x{k}" for k in range(20)]) for i in range(12)]
+    found = rows(near_duplicates.near_duplicates(documents(spark, texts), shingle_words=1, percent=80))
+    assert {i: r.component_id for i, r in found.items() if i != r.component_id} == {800 + i: i for i in range(12)}
+
+
 def test_benchmark_text_is_found_and_removed(spark, odd):
     items = spark.createDataFrame([(1, " ".join(WORDS[5:20])), (2, "One!"), (3, None), (4, ""), (None, "é")], "item_id long, text string")
     found = rows(decontamination.benchmark_hits(odd, items))
