@@ -113,8 +113,32 @@ def mix_sources(
     Repeated rows are documents of their own; ties in the order fall to the id, and
     rows alike in id and size are interchangeable. Reruns give the same result.
     """
+    return (
+        _planned(documents, schedules, id_column, text_column, source_column, max_repeats)
+        .withColumn("first", F.coalesce(F.try_element_at("times", F.lit(1)), F.lit(2.0)))
+        .repartitionByRange("first", id_column)
+        .sortWithinPartitions("first", id_column)
+        .drop("first")
+    )
+
+
+def _planned(
+    documents: DataFrame,
+    schedules: DataFrame | None,
+    id_column: str,
+    text_column: str,
+    source_column: str,
+    max_repeats: int,
+    row: Column | None = None,
+) -> DataFrame:
+    """The plan in no order. ``row``, if given, is carried along as a column; rows alike
+    in id and size are then told apart by their text."""
+    carried = {} if row is None else {"row": row, "digest": F.xxhash64(text_column)}
     source = documents.select(
-        F.col(id_column).alias("id"), F.col(source_column).alias("source"), n_words(F.col(text_column)).alias("size")
+        F.col(id_column).alias("id"),
+        F.col(source_column).alias("source"),
+        n_words(F.col(text_column)).alias("size"),
+        *(column.alias(name) for name, column in carried.items()),
     ).withColumn("shuffle", F.xxhash64(F.lit("mix"), "id"))
     source = source.withColumn("slice", F.pmod(F.shiftrightunsigned("shuffle", 40), F.lit(SLICES)))
     slices = source.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
@@ -126,7 +150,7 @@ def mix_sources(
     starts = starts.join(targets.withColumnRenamed("source", "name"), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     starts = starts.toDF(*[f"s_{c}" if c in ("source", "slice") else c for c in starts.columns])
     rows = source.join(starts, F.col("source").eqNullSafe(F.col("s_source")) & (F.col("slice") == F.col("s_slice")))
-    within = W.partitionBy("source", "slice").orderBy("shuffle", "id", "size").rowsBetween(W.unboundedPreceding, 0)
+    within = W.partitionBy("source", "slice").orderBy("shuffle", "id", "size", *[c for c in carried if c == "digest"]).rowsBetween(W.unboundedPreceding, 0)
     rows = rows.withColumn("start", F.col("before") + F.sum("size").over(within) - F.col("size"))
     asked = F.round("target").cast("long")
     passes = F.when(F.col("source_size") > 0, F.floor(F.try_divide(asked, F.col("source_size")))).otherwise(0)
@@ -137,15 +161,9 @@ def mix_sources(
         F.when(repeats > 0, F.sequence(F.lit(0).cast("long"), repeats - 1)).otherwise(F.array().cast("array<bigint>")),
         lambda k: _due(F.try_divide(k * F.col("source_size") + F.col("start"), F.col("target")) * F.col("weight")),
     )
-    return (
-        rows.select(
-            F.col("id").alias(id_column), "source", "size", "source_size", "target",
-            (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), times.alias("times"),
-        )
-        .withColumn("first", F.coalesce(F.try_element_at("times", F.lit(1)), F.lit(2.0)))
-        .repartitionByRange("first", id_column)
-        .sortWithinPartitions("first", id_column)
-        .drop("first")
+    return rows.select(
+        F.col("id").alias(id_column), "source", "size", "source_size", "target",
+        (F.col("passes") * F.col("size") + F.col("last")).alias("taken"), times.alias("times"), *carried,
     )
 
 
@@ -154,16 +172,13 @@ def training_order(documents: DataFrame, schedules: DataFrame | None = None, max
     sorted by ``mix_time``. ``mix_words`` says how many of its words the repeat
     takes: all, but for the document at which its source reaches the target.
 
-    Columns of these two names are replaced. Rows that repeat an id are counted
-    as documents of their own, so each needs an id of its own to be told apart.
+    Columns of these two names are replaced. Every row is a document of its own, also
+    if it has no id or repeats one.
     """
-    plan = mix_sources(documents, schedules, max_repeats=max_repeats).where("taken > 0")
-    plan = plan.select(
-        F.col("doc_id").alias("mix_id"), "taken", "size", F.posexplode("times").alias("repeat", "mix_time")
-    ).withColumn("mix_words", F.least("size", F.col("taken") - F.col("repeat") * F.col("size")))
-    documents = documents.drop("mix_time", "mix_words")
-    names = [documents[c] for c in documents.columns]
-    mixed = documents.join(plan, documents["doc_id"] == plan["mix_id"]).select(*names, "mix_time", "mix_words")
+    row = F.struct(*documents.drop("mix_time", "mix_words").columns)
+    plan = _planned(documents, schedules, "doc_id", "text", "source", max_repeats, row).where("taken > 0")
+    words = F.least("size", F.col("taken") - F.col("repeat") * F.col("size"))
+    mixed = plan.select("row", "taken", "size", F.posexplode("times").alias("repeat", "mix_time")).select("row.*", "mix_time", words.alias("mix_words"))
     return mixed.repartitionByRange("mix_time", "doc_id").sortWithinPartitions("mix_time", "doc_id")
 
 

@@ -83,6 +83,12 @@ def test_mix_meets_its_targets(odd):
     assert order.agg(F.sum("mix_words")).first()[0] == sum(r.taken for r in plan)
 
 
+def test_mix_keeps_rows_without_an_id_or_with_a_repeated_one(spark):
+    docs = spark.createDataFrame([(i if i > 5 else None if i else 6, f"t{i} b c", "s") for i in range(12)], "doc_id long, text string, source string")
+    order = mixing.training_order(docs).collect()
+    assert sorted(r.text for r in order) == sorted(f"t{i} b c" for i in range(12)) and sum(r.mix_words for r in order) == 36
+
+
 def test_rising_weights_come_late(spark):
     docs = documents(spark, ["a b c d"] * 300)
     late = spark.createDataFrame([("s1", [(0.0, 0.0), (1.0, 2.0)]), ("s2", [(0.0, 2.0), (1.0, 0.0)])], "source string, schedule array<struct<time double, weight double>>")
