@@ -35,6 +35,7 @@ class Windows:
     words of a shorter one. Items without words have none."""
 
     def __init__(self, texts: pa.Array, window: int):
+        self.window = window
         self.words, offsets = text_arrays.word_hashes(texts, text_arrays.PUNCTUATION)
         lengths = np.diff(offsets)
         self.by_size = {}
@@ -96,36 +97,33 @@ def benchmark_hits(
     items with an occurring window).
 
     Null and empty texts have no words. A benchmark item without an id marks words
-    but is not listed. Repeated documents give a row each, except that a benchmark
-    larger than ``BROADCAST_BYTES`` merges rows that repeat an id. Other columns are
-    not read.
+    but is not listed. Every document gives a row of its own, also if it has no id or
+    repeats one. Other columns are not read.
     """
     spark = prepare(documents.sparkSession)
     source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     schema = f"id {source.schema['id'].dataType.simpleString()}, n_words long, hit_words array<int>, items array<string>"
-    found = [
-        source.mapInArrow(_hits(spark.sparkContext.broadcast(part)), schema)
-        for part in _parts(_benchmark(benchmark, item_column, "text"), window)
-    ]
-    out = found[0]
-    if len(found) > 1:
-        for more in found[1:]:
-            out = out.union(more)
-        out = out.groupBy("id").agg(
-            F.max("n_words").alias("n_words"),
-            F.array_sort(F.array_distinct(F.flatten(F.collect_list("hit_words")))).alias("hit_words"),
-            F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        )
-    return out.withColumnRenamed("id", id_column)
+    parts = [spark.sparkContext.broadcast(part) for part in _parts(_benchmark(benchmark, item_column, "text"), window)]
+    for part in parts[:-1]:
+        source = source.mapInArrow(_hits(part, keep_text=True), f"{schema}, text string")
+    return source.mapInArrow(_hits(parts[-1], keep_text=False), schema).withColumnRenamed("id", id_column)
+
 
+def _hits(shared, keep_text: bool):
+    """Adds the hits of one part of the benchmark to those that the rows bring along."""
 
-def _hits(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, ids = shared.value
         for batch in batches:
             for block in text_arrays.blocks(batch, "text"):
                 words, offsets = text_arrays.word_hashes(block.column("text"), text_arrays.PUNCTUATION)
                 hit, items = windows.find(words, offsets)
+                items = [{ids[i] for i in found} - {None} for found in items]
+                if "items" in block.schema.names:
+                    before = block.column("hit_words")
+                    first = np.repeat(offsets[:-1], before.value_lengths().to_numpy(zero_copy_only=False))
+                    hit[first + before.flatten().to_numpy(zero_copy_only=False)] = True
+                    items = [found.union(known) for found, known in zip(items, block.column("items").to_pylist(), strict=True)]
                 at = np.flatnonzero(hit)
                 text = np.searchsorted(offsets, at, "right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -135,9 +133,10 @@ def _hits(shared):
                         pa.ListArray.from_arrays(
                             pa.array(np.searchsorted(at, offsets).astype(np.int32)), pa.array((at - offsets[text]).astype(np.int32))
                         ),
-                        pa.array([sorted({ids[i] for i in found} - {None}) for found in items], pa.list_(pa.string())),
+                        pa.array([sorted(found) for found in items], pa.list_(pa.string())),
+                        *[block.column("text")] * keep_text,
                     ],
-                    ["id", "n_words", "hit_words", "items"],
+                    ["id", "n_words", "hit_words", "items", *["text"] * keep_text],
                 )
 
     return run

@@ -70,6 +70,16 @@ def test_benchmark_text_is_found_and_removed(spark, odd):
     assert cut.columns == odd.columns and rows(cut)[6].text.split() == WORDS[:5] + WORDS[20:60]
 
 
+def test_parts_of_a_benchmark_keep_rows_apart(spark, monkeypatch):
+    texts = ["alpha beta", "gamma", "alpha gamma", None]
+    docs = spark.createDataFrame([(None, t) for t in texts] + [(7, t) for t in texts], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "alpha"), (2, "beta"), (3, "gamma")], "item_id long, text string")
+    hits = lambda: sorted(map(repr, decontamination.benchmark_hits(docs, items).collect()))
+    whole = hits()
+    monkeypatch.setattr(decontamination, "BROADCAST_BYTES", 3)
+    assert len(whole) == 8 and hits() == whole
+
+
 def test_mix_meets_its_targets(odd):
     plan = mixing.mix_sources(odd).collect()
     sizes = {r.source: r.source_size for r in plan}
