@@ -49,8 +49,9 @@ class Windows:
             known[hashes >> np.uint64(64 - _FILTER_BITS)] = True
             self.by_size[size] = (hashes[order], at[order], np.repeat(items, n)[order], known)
 
-    def find(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, list[set[int]]]:
-        """Which words lie in an occurrence of a window, and per text the items found."""
+    def find(self, words: np.ndarray, offsets: np.ndarray, short_alone: bool = False) -> tuple[np.ndarray, list[set[int]]]:
+        """Which words lie in an occurrence of a window, and per text the items found.
+        With ``short_alone``, an item shorter than a window occurs only as a whole text."""
         hit = np.zeros(len(words), bool)
         items: list[set[int]] = [set() for _ in offsets[1:]]
         for size, (hashes, at, item, known) in self.by_size.items():
@@ -58,6 +59,8 @@ class Windows:
             maybe = np.flatnonzero(known[own >> np.uint64(64 - _FILTER_BITS)])
             text = np.searchsorted(offsets, maybe, "right") - 1
             inside = maybe + size <= offsets[text + 1]
+            if short_alone and size < self.window:
+                inside &= np.diff(offsets)[text] == size
             for start, doc in zip(maybe[inside].tolist(), text[inside].tolist(), strict=True):
                 first, last = np.searchsorted(hashes, own[start], "left"), np.searchsorted(hashes, own[start], "right")
                 for k in range(first, last):
@@ -142,14 +145,14 @@ def _hits(shared, keep_text: bool):
     return run
 
 
-def _cleaned(shared, text_column: str, whole: bool):
+def _cleaned(shared, text_column: str, whole: bool, short_alone: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         windows, _ = shared.value
         for batch in batches:
             for block in text_arrays.blocks(batch, text_column):
                 texts = block.column(text_column)
                 words, offsets = text_arrays.word_hashes(texts, text_arrays.PUNCTUATION)
-                hit, items = windows.find(words, offsets)
+                hit, items = windows.find(words, offsets, short_alone)
                 if whole:
                     yield block.filter(pa.array([not found for found in items]))
                     continue
@@ -174,19 +177,22 @@ def decontaminate(
     text_column: str = "text",
     remove: str = "documents",
     window: int = 10,
+    short_alone: bool = False,
 ) -> DataFrame:
     """``documents``, all columns kept, without benchmark text.
 
     ``remove`` says what goes: ``documents`` that hold a window of the benchmark, or
     only the ``passages``, from the first to the last word of each run of hit words.
-    Null and empty texts stay as they are.
+    An item of fewer words than a window counts wherever it stands or, with
+    ``short_alone``, only where it is the whole text: an answer such as "Yes" is no
+    sign of a leak within other text. Null and empty texts stay as they are.
     """
     if remove not in ("documents", "passages"):
         raise ValueError(f"remove must be 'documents' or 'passages', not {remove!r}")
     spark = prepare(documents.sparkSession)
     for part in _parts(_benchmark(benchmark, "item_id", "text"), window):
         documents = documents.mapInArrow(
-            _cleaned(spark.sparkContext.broadcast(part), text_column, remove == "documents"), documents.schema
+            _cleaned(spark.sparkContext.broadcast(part), text_column, remove == "documents", short_alone), documents.schema
         )
     return documents
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from granary.llm import decontamination, licences, mixing, near_duplicates, quality, text_scores, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, label string"
@@ -80,6 +81,13 @@ def test_parts_of_a_benchmark_keep_rows_apart(spark, monkeypatch):
     assert len(whole) == 8 and hits() == whole
 
 
+def test_short_benchmark_items_drop_only_their_own_text(spark, work_dir):
+    ten = " ".join(WORDS[:10])
+    spark.createDataFrame([(1, "Paris"), (2, ten)], "item_id long, text string").write.parquet(f"{work_dir}/benchmark.parquet")
+    docs = documents(spark, ["We flew to Paris.", "paris!", f"so {ten} it goes", " ".join(WORDS[:9]), None])
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, work_dir).collect()} == {0, 3, 4}
+
+
 def test_mix_meets_its_targets(odd):
     plan = mixing.mix_sources(odd).collect()
     sizes = {r.source: r.source_size for r in plan}
