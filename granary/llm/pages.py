@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from granary.settings import prepare
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none|type\s*=\s*["']?hidden""", re.I)
-_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s"'/=>][^\s/=>]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s>]*))?""")
+_MAY_HIDE = re.compile("hidden|style", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
@@ -41,6 +41,22 @@ IMPLIED = {
 _WALLS = {"table"} | _CELLS
 
 
+def _hiding(attributes: str) -> tuple[bool, str | None]:
+    """Whether an element's attributes take it off the page, and the ``visibility``
+    that its style sets, if any. Of repeated attributes the first counts, of repeated
+    declarations the last, unless an earlier one is marked important."""
+    if not _MAY_HIDE.search(attributes):
+        return False, None
+    values = {name.lower(): value for name, value in reversed(_ATTRIBUTE.findall(attributes))}
+    style: dict[str, str] = {}
+    for declaration in html.unescape(values.get("style", "").strip("\"'")).lower().split(";"):
+        name, _, value = (x.strip() for x in declaration.partition(":"))
+        if "!" in value or "!" not in style.get(name, ""):
+            style[name] = value
+    display, visibility = (style.get(name, "").partition("!")[0].strip() for name in ("display", "visibility"))
+    return "hidden" in values or display == "none", visibility if visibility in ("hidden", "collapse", "visible") else None
+
+
 class _Text:
     """Text in the making: blanks collapse, and breaks between blocks merge."""
 
@@ -100,11 +116,10 @@ class _Page:
         self._space(name, top)
         if name in VOID:
             return
-        shown = top.shown and name not in UNSEEN and not (attributes and _HIDDEN.search(attributes))
+        hidden, visibility = _hiding(attributes)
+        shown = top.shown and name not in UNSEEN and not hidden
         element = _Element(name, top.text, shown, top.exact or name == "pre")
-        element.visible = getattr(top, "visible", True)
-        if attributes and (found := _VISIBILITY.search(attributes)):
-            element.visible = found[1].lower() == "visible"
+        element.visible = visibility == "visible" if visibility else getattr(top, "visible", True)
         if name in _CELLS or name in ("caption", "table"):
             element.text = _Text()
         elif name == "li":

@@ -28,6 +28,13 @@ def test_page_layout():
     assert pages.visible_text("<div>" * 5000 + "deep") == "deep" and pages.visible_text("a < b") == "a < b"
 
 
+def test_only_real_attributes_hide():
+    shown = """<div class="menu hidden md:block">a</div><p title="A hidden gem">b<p data-x='display: none'>c<p style="display:none;display:block">d<p data-hidden>e"""
+    assert pages.visible_text(shown).split() == list("abcde")
+    gone = """<p class="x"hidden>a<p HIDDEN="">b<p style='color:red; Display : none !important; display:block'>c<p style=display:none>d<p style="visibility:hidden">e<b style="visibility:visible">f</b>"""
+    assert pages.visible_text(gone) == "f"
+
+
 def test_null_and_empty_pages(spark):
     table = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x")], "page_id long, html string")
     assert [r.text for r in pages.extract_text(table).orderBy("page_id").collect()] == [None, "", "x"]
