@@ -59,6 +59,13 @@ def test_near_duplicates_in_a_crowded_bucket(spark, monkeypatch):
     assert {i: r.component_id for i, r in found.items() if i != r.component_id} == {800 + i: i for i in range(12)}
 
 
+def test_near_duplicates_that_share_only_crowded_buckets(spark):
+    """Pages of one template, made up for the test: only the two with fewer words of their own are similar enough."""
+    texts = [" ".join(WORDS[:260] + [f"p{i}x{k}" for k in range(28 if i in (300, 500) else 40)]) for i in range(800)]
+    found = near_duplicates.near_duplicates(documents(spark, texts), shingle_words=1).where("not kept").collect()
+    assert [(r.doc_id, r.component_id) for r in found] == [(500, 300)]
+
+
 def test_benchmark_text_is_found_and_removed(spark, odd):
     items = spark.createDataFrame([(1, " ".join(WORDS[5:20])), (2, "One!"), (3, None), (4, ""), (None, "é")], "item_id long, text string")
     found = rows(decontamination.benchmark_hits(odd, items))
