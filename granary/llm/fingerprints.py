@@ -1,7 +1,7 @@
 """Short fingerprints of texts that tell how much two texts have in common.
 
 A prefix array holds the polynomial hash of every beginning of a text, modulo a
-prime. Two of its entries give the hash of the span between them, so any two spans
+fixed number. Two of its entries give the hash of the span between them, so any two spans
 can be compared without their text. A fingerprint keeps the array's entries at a few
 places that depend only on the characters around them: the windows with the smallest
 hashes. Two fingerprints are compared by their common places. From each of them a
@@ -11,6 +11,7 @@ binary search finds how far both texts run on alike.
 from __future__ import annotations
 
 import base64
+import hashlib
 from bisect import bisect_left
 
 import numpy as np
@@ -21,9 +22,9 @@ from pyspark.sql.types import DoubleType, StringType
 
 from granary.llm.text_arrays import mix
 
-PRIME = (1 << 31) - 1
-#: Two hashes side by side make chance matches negligible.
-BASES = (1_000_003_571, 1_734_872_311)
+#: Hashes are kept modulo 2**64, as numpy's unsigned numbers are.
+BASE = 0x9E3779B97F4A7C55
+INVERSE = pow(BASE, -1, 1 << 64)
 #: Characters that decide whether a place is kept.
 WINDOW = 6
 #: Places kept for each text.
@@ -31,105 +32,100 @@ PLACES = 32
 #: Characters whose prefix array is in memory at once.
 BLOCK = 1 << 20
 
-_INVERSES = tuple(pow(base, -1, PRIME) for base in BASES)
-_PLACE = np.dtype([("at", "<u4"), ("sums", "<u4", 2), ("key", "<u4")])
+_PLACE = np.dtype([("at", "<u4"), ("key", "<u4"), ("sum", "<u8")])
 _known: dict[int, np.ndarray] = {}
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo the prime, kept for the next text."""
+    """base**0 .. base**(n-1), kept for the next text."""
     known = _known.get(base, np.ones(1, np.uint64))
     while len(known) < n:
-        known = np.concatenate([known, known * np.uint64(pow(base, len(known), PRIME)) % np.uint64(PRIME)])
+        known = np.concatenate([known, known * np.uint64(pow(base, len(known), 1 << 64))])
     _known[base] = known
     return known[:n]
 
 
-def prefix_sums(codes: np.ndarray, base: int) -> np.ndarray:
+def prefix_sums(codes: np.ndarray) -> np.ndarray:
     """Hashes of all beginnings of a text given as code points, the empty one first."""
     sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum((codes + np.uint64(1)) * _powers(base, len(codes)) % np.uint64(PRIME), out=sums[1:])
-    return sums % np.uint64(PRIME)
+    np.cumsum((codes + np.uint64(1)) * _powers(BASE, len(codes)), out=sums[1:])
+    return sums
 
 
-def _smallest(keys: np.ndarray, at: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``n`` smallest distinct keys and the first place of each."""
-    if len(keys) > 64 * n:  # most keys are large, so few need sorting
-        low = np.flatnonzero(keys < np.uint64((1 << 64) // len(keys) * 8 * n))
-        if len(np.unique(keys[low])) >= n:
-            keys, at = keys[low], at[low]
-    order = np.lexsort((at, keys))
-    keys, at = keys[order], at[order]
-    first = np.ones(len(keys), bool)
-    first[1:] = keys[1:] != keys[:-1]
-    return keys[first][:n], at[first][:n]
+def _smallest(keys: np.ndarray, n: int) -> np.ndarray:
+    """Where the ``n`` smallest distinct keys occur first."""
+    low = np.arange(len(keys))
+    if len(keys) > 16 * n:  # most keys are large, so few need sorting
+        few = np.flatnonzero(keys < np.uint64((1 << 64) // len(keys) * 4 * n))
+        if len(np.unique(keys[few])) >= n:
+            low = few
+    low = low[np.argsort(keys[low], kind="stable")]
+    first = np.ones(len(low), bool)
+    first[1:] = keys[low[1:]] != keys[low[:-1]]
+    return low[first][:n]
 
 
 def fingerprint_of(text: str, places: int = PLACES) -> bytes:
-    """The text's length, its hash, and its prefix array at the kept places."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    prime = np.uint64(PRIME)
-    keys, at, sums = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros((0, 2), np.uint64)
-    start, before = 0, np.zeros(2, np.uint64)  # where the block starts, and the prefix array there
+    """The text's length and digest, and its prefix array at the end and at the kept places."""
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    found = []
+    start, before = 0, np.uint64(0)  # where the block starts, and the prefix array there
     while True:
         part = codes[start : start + BLOCK].astype(np.uint64)
-        local = np.stack([prefix_sums(part, base) for base in BASES], axis=1)
-        shift = np.array([pow(base, start, PRIME) for base in BASES], np.uint64)
-        total = (before + local * shift) % prime
+        local = prefix_sums(part)
         ends = np.arange(WINDOW if start else 1, len(part) + 1)
         begins = np.maximum(ends - WINDOW, 0)  # the text's beginning cuts the first windows short
-        window = (local[ends] + prime - local[begins]) % prime
-        window = window * np.stack([_powers(base, len(part) + 1)[begins] for base in _INVERSES], axis=1) % prime
-        new, ends = _smallest(mix(window[:, 0] << np.uint64(31) | window[:, 1]), ends, places)
-        keys, at, sums = np.concatenate([keys, new]), np.concatenate([at, ends + start]), np.concatenate([sums, total[ends]])
+        keys = mix((local[ends] - local[begins]) * _powers(INVERSE, len(part) + 1)[begins])
+        kept = _smallest(keys, places)
+        total = before + local * np.uint64(pow(BASE, start, 1 << 64))
+        found.append((keys[kept], ends[kept] + start, total[ends[kept]]))
         if start + BLOCK >= len(codes):
             break
         start, before = start + BLOCK - WINDOW + 1, total[BLOCK - WINDOW + 1]
-    _, kept = _smallest(keys, np.arange(len(keys)), places)
+    keys, at, sums = (np.concatenate(column) for column in zip(*found, strict=True))
+    kept = _smallest(keys, places) if start else np.arange(len(keys))
     kept = kept[np.argsort(at[kept])]
-    out = np.zeros(len(kept) + 1, _PLACE)
-    out[0] = (len(codes), total[-1], 0)
-    out["at"][1:], out["sums"][1:], out["key"][1:] = at[kept], sums[kept], keys[kept] & np.uint64(0xFFFFFFFF)
+    out = np.zeros(len(kept) + 2, _PLACE)
+    digest = hashlib.blake2b(text.encode(), digest_size=8).digest()
+    out[0] = (len(codes), 0, int.from_bytes(digest, "little"))
+    out["at"][1:-1], out["key"][1:-1], out["sum"][1:-1] = at[kept], keys[kept] & np.uint64(0xFFFFFFFF), sums[kept]
+    out[-1] = (len(codes), 0, total[-1])
     return out.tobytes()
 
 
-def _alike(a: list, i: int, j: int, b: list, k: int, m: int) -> bool:
-    """Whether the texts are equal between places ``i`` and ``j`` of the one and ``k``
-    and ``m`` of the other. The places are (position, hash, hash)."""
-    if a[j][0] - a[i][0] != b[m][0] - b[k][0]:
-        return False
-    move = b[k][0] - a[i][0]  # brings both spans to the same power of the base
-    for s, base in enumerate(BASES if move >= 0 else _INVERSES, 1):
-        if ((a[j][s] - a[i][s]) * pow(base, abs(move), PRIME) - b[m][s] + b[k][s]) % PRIME:
-            return False
-    return True
+def _alike(a: list, i: int, j: int, b: list) -> bool:
+    """Whether the texts are equal between their common places ``i`` and ``j``, which
+    are as far apart in both. Places are pairs of position and hash."""
+    move = b[i][0] - a[i][0]  # brings both spans to the same power of the base
+    power = pow(BASE if move >= 0 else INVERSE, abs(move), 1 << 64)
+    return ((a[j][1] - a[i][1]) * power - b[j][1] + b[i][1]) % (1 << 64) == 0
 
 
 def likeness_of(one: bytes, two: bytes) -> float:
-    """The share of the longer text that lies in stretches which both texts have in
-    the same order of places, as far as the fingerprints show."""
+    """The share of the longer text that lies in stretches which both texts have, as far
+    as the fingerprints show."""
     if one == two:
         return 1.0
     x, y = np.frombuffer(one, _PLACE), np.frombuffer(two, _PLACE)
-    longest = max(int(x["at"][0]), int(y["at"][0]))
-    _, left, right = np.intersect1d(x["key"][1:], y["key"][1:], return_indices=True)
+    _, left, right = np.intersect1d(x["key"][1:-1], y["key"][1:-1], return_indices=True)
     order = np.argsort(left)
-    rows = lambda z, which: [(0, 0, 0), *((int(p["at"]), *p["sums"].tolist()) for p in z[which]), (int(z["at"][0]), *z["sums"][0].tolist())]
-    a, b = rows(x, left[order] + 1), rows(y, right[order] + 1)
-    offsets: dict[int, list[int]] = {}  # places that can lie in one common stretch
+    common = lambda z, which: [(0, 0), *zip(z["at"][which].tolist(), z["sum"][which].tolist(), strict=True)]
+    a, b = common(x, [*(left[order] + 1), -1]), common(y, [*(right[order] + 1), -1])
+    moves: dict[int, list[int]] = {}  # places that can lie in one common stretch
     for i in range(len(a)):
-        offsets.setdefault(b[i][0] - a[i][0], []).append(i)
+        moves.setdefault(b[i][0] - a[i][0], []).append(i)
     shared = reached = 0
+    for move in moves.values():
+        move.reverse()
     for i in range(len(a) - 1):
-        if a[i][0] < reached:
-            continue
-        later = offsets[b[i][0] - a[i][0]]
-        later = later[later.index(i) + 1 :]
-        far = bisect_left(later, True, key=lambda j: not _alike(a, i, j, b, i, j))
-        if far:
-            reached = a[later[far - 1]][0]
-            shared += reached - a[i][0]
-    return min(shared / longest, 1.0)
+        later = moves[b[i][0] - a[i][0]]
+        later.pop()  # the place itself
+        if a[i][0] >= reached:
+            far = bisect_left(later[::-1], True, key=lambda j: not _alike(a, i, j, b))
+            if far:
+                reached = a[later[-far]][0]
+                shared += reached - a[i][0]
+    return min(shared / max(a[-1][0], b[-1][0]), 1.0)
 
 
 @F.arrow_udf(StringType())
@@ -144,9 +140,9 @@ def _likeness(ones: pa.Array, twos: pa.Array) -> pa.Array:
 
 
 def fingerprint(text: Column) -> Column:
-    """Fingerprint of a whole text: 700 characters at most, however long the text. Equal
+    """Fingerprint of a whole text: 730 characters at most, however long the text. Equal
     texts have equal fingerprints, and different texts different ones but for chance
-    matches of 62 bits. Null counts as empty. The session must have been through
+    matches of 64 bits. Null counts as empty. The session must have been through
     :func:`granary.settings.prepare`."""
     return _fingerprints(text)
 

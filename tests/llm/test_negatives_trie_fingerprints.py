@@ -105,8 +105,9 @@ def text(seed, n):
 
 
 def test_prefix_sums_are_polynomial_hashes():
-    sums = fingerprints.prefix_sums(np.array([7, 0, 9], np.uint64), 1000)
-    assert sums.tolist() == [0, 8, 8 + 1000, (8 + 1000 + 10 * 1000**2) % fingerprints.PRIME]
+    base = fingerprints.BASE
+    sums = fingerprints.prefix_sums(np.array([7, 0, 9], np.uint64))
+    assert sums.tolist() == [0, 8, (8 + base) % 2**64, (8 + base + 10 * base**2) % 2**64]
 
 
 def test_fingerprints_of_blocks_equal_those_of_whole_texts(monkeypatch):
@@ -143,6 +144,6 @@ def test_fingerprint_columns(spark):
     marked = given.select("i", fingerprints.fingerprint(F.col("text")).alias("f"))
     marks = {r["i"]: r["f"] for r in marked.collect()}
     assert marks[0] == marks[1] and marks[2] == marks[3] and len(set(marks.values())) == 5
-    assert max(map(len, marks.values())) <= 704
+    assert max(map(len, marks.values())) <= 728
     near = marked.select(fingerprints.likeness(F.col("f"), F.col("f")).alias("n"), fingerprints.likeness(F.col("f"), F.lit(None).cast("string")).alias("null"))
     assert {tuple(r) for r in near.collect()} == {(1.0, None)}
