@@ -17,11 +17,9 @@ from granary.operators.linkcache import month_completeness
 from granary.plans.monthly_write import build_month_rows, write_months
 from granary.plans.publish import publish_collection
 from granary.plans.refresh import latest_update
-from granary.plans.store import store_listing, written_months, written_rows
-from granary.settings import new_work_dir
+from granary.plans.store import store_listing, written_months
 from granary.sources.link_cache import day_lists, read_day_files, write_day_lists
-from granary.sources.store import data_path, link_files
-from granary.sources.tables import Tables
+from granary.sources.store import data_files, data_path, link_files
 from granary.functions.windows import window_days
 from granary.operators.common import number_within
 from granary.operators.linkcache import current_links
@@ -130,13 +128,11 @@ def backfill_archive(
     collection: str,
     start=None,
     end=None,
-    archive_rows: DataFrame | None = None,
 ) -> DataFrame:
     """Run a backfill for one collection and return one report row per month:
     'skipped', 'incomplete', 'empty' or 'written', with rows written and
     entries failed. Months and days already stored are skipped, so a run continues
-    where an interrupted one stopped. ``archive_rows`` are the rows of the data
-    files in ``listing``, which stay published."""
+    where an interrupted one stopped."""
     collection_id, origin = _collection(collections, collection)
     if start is None:
         start = origin
@@ -162,7 +158,7 @@ def backfill_archive(
     complete = judged.where("complete").select("collection_id", "year", "month")
     entries = month_entries(spark, link_entries, listing, store_root, complete)
     rows, outcomes = build_month_rows(entries, item_docs)
-    write_months(rows, store_root, [collection_id])
+    write_months(rows, store_root)
 
     counted = outcomes.groupBy(F.year("day").alias("year"), F.month("day").alias("month")).agg(
         F.count_if("ok").alias("_ok"), F.count_if(~F.col("ok")).alias("_failed")
@@ -182,35 +178,6 @@ def backfill_archive(
     )
     result = report.unionByName(skipped).checkpoint(eager=True)
 
-    publish_collection(spark, store_root, collections, collection_id, listing, archive_rows)
+    if not data_files(store_listing(spark, store_root), collections).where(F.col("collection_id") == collection_id).isEmpty():
+        publish_collection(spark, store_root, collections, collection_id)
     return result.select(*REPORT_COLUMNS)
-
-
-def backfilled_archive(
-    spark: SparkSession, archive_rows: DataFrame, listing: DataFrame, store_root: str,
-    collection_id: str, months: DataFrame,
-) -> DataFrame:
-    """The archive over ``months`` after a backfill: existing rows of months
-    whose data file was already listed, plus rows written under the root."""
-    keyed = months.select(
-        F.lit(collection_id).alias("collection"), F.year("month_start").alias("year"), F.month("month_start").alias("month")
-    ).withColumn("path", data_path(F.col("collection"), F.col("year"), F.col("month")))
-    pre = keyed.join(listing.select("path"), "path", "left_semi").drop("path")
-    old = archive_rows.join(pre, ["collection", "year", "month"], "left_semi")
-    cols = ["collection", "year", "month", "id", "datetime"]
-    written = written_rows(spark, store_root, collection_id)
-    if written is None:
-        return old.select(*cols)
-    new = written.join(keyed.drop("path"), ["collection", "year", "month"], "left_semi")
-    return old.select(*cols).unionByName(new.select(*cols))
-
-
-def backfill_archive_job(spark, root, collection="SEN30"):
-    t = Tables(spark, root)
-    from granary.settings import shared_dir
-
-    shared_dir(spark)
-    return backfill_archive(
-        spark, t.granules, t.item_docs, t.link_entries, t.store_files, t.collections,
-        new_work_dir(spark, "backfill"), collection, archive_rows=t.archive_items,
-    )

@@ -2,14 +2,16 @@
 
 For each cached entry of the month the stored document is resolved; every
 entry whose document fetched becomes one archive row (repeats kept), with
-``collection`` set to the cache's collection id. Rows are written in Hilbert
-order of their tiles, one partition folder per month, replacing only the
-months being written. The month's data file gets its published name last, which
-marks the month as complete.
+``collection`` set to the cache's collection id. A month is a data file, with rows in
+Hilbert order of their tiles. It gets its published name last, which marks the month as
+complete.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,7 +22,12 @@ from granary.operators.archive import PROPERTY_COLUMNS
 from granary.operators.fetch import document_outcomes, text_field
 from granary.operators.linkcache import month_completeness
 from granary.settings import shared_dir
-from granary.sources.store import ARCHIVE_VERSION, file_system
+from granary.plans.store import store_listing
+from granary.sources.geoparquet import merged_schema, read_data_files, read_footers, write_data_files
+from granary.sources.store import ARCHIVE_VERSION, data_path, file_system, link_files, month_of
+
+#: Rows of a data file at most, about a gigabyte.
+FILE_ROWS = 500_000
 
 ASSET_TYPE = (
     "map<string,struct<href:string,type:string,title:string,roles:array<string>,"
@@ -146,10 +153,6 @@ def check_complete(link_listing: DataFrame, collections: DataFrame, months: Data
     )
 
 
-def collection_root(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> str:
-    return f"{store_root.rstrip('/')}/{version}/{collection_id}"
-
-
 def with_asset_struct(rows: DataFrame) -> DataFrame:
     """``assets`` as a struct with one field per asset key in lower case. The keys
     are the products' band names, few for any number of rows. Rows without any
@@ -164,55 +167,44 @@ def with_asset_struct(rows: DataFrame) -> DataFrame:
     return rows.withColumn("assets", F.when(F.col("assets").isNotNull(), F.struct(*fields)))
 
 
-def name_data_files(folder: str, collection_id: str, months: list[tuple[int, int]]) -> None:
-    """Give the first file of each written month the month's published name.
-    Files of a large month stay in curve order by name."""
-    from pyarrow.fs import FileSelector
-
-    filesystem, base = file_system(folder)
-    for year, month in months:
-        inside = f"{base}/year={year}/month={month}"
-        parts = sorted(f.path for f in filesystem.get_file_info(FileSelector(inside)) if f.base_name.startswith("part-"))
-        filesystem.move(parts[0], f"{inside}/{collection_id}-{year}-{month}.parquet")
-
-
-def write_months(rows: DataFrame, store_root: str, collection_ids: list[str], version: str = ARCHIVE_VERSION) -> None:
-    """Write rows under ``{version}/{collection_id}/year=Y/month=M/``, the first
-    file of a month named ``{collection_id}-Y-M.parquet``.
-
-    Range partitioning on (year, month, hilbert, day, pos) gives each task a
-    contiguous stretch of the curve, so a very large month spreads over
-    several files, each sorted. Dynamic partition overwrite replaces only the
-    months present in ``rows``; each month folder is swapped in whole at
-    commit.
-    """
-    order = ["year", "month", "hilbert", "day", "pos"]
-    spark = rows.sparkSession
-    # Range partitioning samples its input before shuffling it, and each
-    # collection is written separately: materialise the rows once so
-    # documents are resolved and parsed once (and a live fetch is never
-    # repeated).
-    shared_dir(spark)
-    rows = rows.checkpoint(eager=True)
-    months = rows.select("collection", "year", "month").distinct().collect()
-    rows = with_asset_struct(rows)
-    for cid in collection_ids:
-        written = [(m["year"], m["month"]) for m in months if m["collection"] == cid]
-        if not written:
-            continue
-        part = rows.where(F.col("collection") == cid)
-        (
-            part.repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .drop("day", "pos", "hilbert")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "month")
-            .parquet(collection_root(store_root, cid, version))
-        )
-        name_data_files(collection_root(store_root, cid, version), cid, written)
-        # Overwritten months get new part-file names; drop cached listings.
-        spark.catalog.refreshByPath(collection_root(store_root, cid, version))
+def _month_paths(months: list, store_root: str) -> list[str]:
+    """Where the file of each month goes: its published name or, if that is taken, the
+    same name in a new version folder, as data files never change."""
+    filesystem, base = file_system(store_root)
+    named = [f"{m['collection']}/year={m['year']}/month={m['month']}/{m['collection']}-{m['year']}-{m['month']}.parquet" for m in months]
+    infos = filesystem.get_file_info([f"{base}/{ARCHIVE_VERSION}/{n}" for n in named]) if named else []
+    again = f"versions/{uuid.uuid4().hex}"
+    taken = lambda name: f"{ARCHIVE_VERSION}/{name.replace('/', f'/{again}/', 1)}"
+    return [taken(n) if i.type != FileType.NotFound else f"{ARCHIVE_VERSION}/{n}" for n, i in zip(named, infos, strict=True)]
+
+
+def write_months(rows: DataFrame, store_root: str, file_rows: int = FILE_ROWS) -> list[str]:
+    """Write rows (with ``collection``, ``year``, ``month``) as one data file per
+    collection and month, in the order of the curve key ``hilbert``, then ``day`` and
+    ``pos``. Returns the files' paths; publishing makes them part of the archive.
+
+    A month of more than ``file_rows`` rows is cut along the curve into several files, each
+    written by a task of its own. The month's published name comes last and marks the
+    month as complete."""
+    keys = ["collection", "year", "month"]
+    shared_dir(rows.sparkSession)
+    rows = rows.checkpoint()  # documents are resolved and parsed once, a live fetch too
+    months = rows.groupBy(*keys).count().collect()  # a row for each month
+    large = [m for m in months if m["count"] > file_rows]
+    cuts = {}
+    if large:
+        shares = [k / 1000 for k in range(1, 1000)]
+        of_large = rows.join(F.broadcast(rows.sparkSession.createDataFrame(large).select(*keys)), keys)
+        cuts = {tuple(r[k] for k in keys): r["at"] for r in of_large.groupBy(*keys).agg(F.percentile_approx("hilbert", shares).alias("at")).collect()}
+    targets = []
+    for m, path in zip(months, _month_paths(months, store_root), strict=True):
+        n = min(-(-m["count"] // file_rows), 1000)
+        targets.append((*(m[k] for k in keys), path, [cuts[tuple(m[k] for k in keys)][1000 * k // n - 1] for k in range(1, n)]))
+    schema = "collection string, year int, month int, path string, _cuts array<long>"
+    part = F.size(F.filter("_cuts", lambda c: c < F.col("hilbert")))
+    name = F.when(part == 0, F.col("path")).otherwise(F.regexp_replace("path", r"\.parquet$", F.concat(F.lit("-part"), part, F.lit(".parquet"))))
+    placed = with_asset_struct(rows).join(F.broadcast(rows.sparkSession.createDataFrame(targets, schema)), keys)
+    return write_data_files(placed.withColumn("path", name).drop("_cuts"), store_root, ["hilbert", "day", "pos"])
 
 
 def write_monthly_archive(
@@ -235,9 +227,6 @@ def write_monthly_archive(
     ``require_complete`` raises :class:`IncompleteMonthError` unless the
     month's day files are exactly the expected days.
     """
-    from granary.plans.store import store_listing, written_rows
-    from granary.sources.store import data_path, link_files
-
     cols = ["collection", "year", "month", "id", "datetime"]
     target = F.col("collection_id") == collection_id
     if skip_existing:
@@ -252,11 +241,32 @@ def write_monthly_archive(
             raise IncompleteMonthError(f"{collection_id} {year}-{month}: daily link files are incomplete")
     entries = link_entries.join(files.select("path"), "path", "left_semi").select("collection_id", "day", "pos", "url")
     rows, _ = build_month_rows(entries, item_docs)
-    write_months(rows, store_root, [collection_id])
-    written = written_rows(spark, store_root, collection_id)
-    if written is None:
+    paths = write_months(rows, store_root)
+    if not paths:
         return spark.createDataFrame([], "collection string, year int, month int, id string, datetime timestamp")
-    return written.where((F.col("year") == year) & (F.col("month") == month)).select(*cols)
+    footers = read_footers(spark.createDataFrame([(p,) for p in paths], "path string"), store_root)
+    return read_data_files(spark, store_root, paths, merged_schema(footers)).select(*cols)
+
+
+def export_geoparquet(archive_rows: DataFrame, store_root: str) -> DataFrame:
+    """Write archive rows as GeoParquet, a file for each collection and month in the order
+    of the curve key of the tile in their ``id``. Returns what each file's footer declares:
+    ``n_rows``, and ``encoding``, ``geometry_types`` and ``bbox`` of its geometries.
+    Unreadable geometries become null."""
+    spark = archive_rows.sparkSession
+    rows = with_hilbert_key(archive_rows.drop("source_file").withColumn("_tile", tile_of(F.col("id"))), "_tile", "_hilbert")
+    rows = rows.withColumn("path", data_path(F.col("collection"), F.col("year"), F.col("month")))
+    paths = write_data_files(rows, store_root, ["_hilbert", "_tile"])
+    footers = read_footers(spark.createDataFrame([(p,) for p in paths], "path string"), store_root)
+    collection = F.split_part("path", F.lit("/"), F.lit(2)).alias("collection")
+    return footers.select(collection, *month_of(F.col("path")), "n_rows", "encoding", "geometry_types", "bbox")
+
+
+def geoparquet_export_job(spark, root):
+    from granary.settings import new_work_dir
+    from granary.sources.tables import Tables
+
+    return export_geoparquet(Tables(spark, root).archive_items, new_work_dir(spark, "geoparquet"))
 
 
 def write_monthly_archive_job(spark, root, collection_id="LND30_2.0", year=2024, month=1):

@@ -1,10 +1,11 @@
-"""Publish a collection's archive as a manifest behind a stable pointer.
-
-Publishing lists the collection's data files, checks them, records per file
-its row count and datetime bounds (the only statistics kept), writes the
-manifest to a fresh folder and then moves the pointer, last, to that folder.
-Data files are never touched. Readers follow the pointer and, for a time
-filter, open only files whose bounds overlap it.
+"""Publish a collection's archive as versions behind a stable pointer.
+
+A version is a manifest: the data files it consists of, each with its row count and
+time bounds, read from the files' footers. Publishing checks that every file exists,
+writes the manifest to a fresh folder and moves the pointer there last. Data files never
+change. A month that is written again gets a new file, so a reader who has opened a
+version can finish with it while newer ones are published. For a time range, readers open
+only the files whose bounds overlap it.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from granary.operators.archive import file_statistics
-from granary.plans.store import store_listing, written_rows
-from granary.sources.store import ARCHIVE_VERSION, data_files, data_path, file_system
+from granary.plans.store import store_listing
+from granary.settings import shared_dir
+from granary.sources.geoparquet import merged_schema, read_data_files, read_footers
+from granary.sources.store import ARCHIVE_VERSION, data_files, data_path, file_system, month_of
 from granary.sources.tables import Tables
 
 MANIFEST_COLUMNS = ["path", "year", "month", "n_rows", "min_datetime", "max_datetime"]
@@ -28,48 +31,9 @@ class PublishError(RuntimeError):
     """Publishing stopped; the previous pointer is left in place."""
 
 
-def missing_files(files: DataFrame, stored: DataFrame) -> DataFrame:
-    """Paths of ``files`` that storage does not hold."""
-    return files.select("path").join(stored.select("path"), "path", "left_anti")
-
-
-def _with_statistics(files: DataFrame, archive_rows: DataFrame) -> DataFrame:
-    """Row count and datetime bounds of each file, by the rows' ``source_file``;
-    a file without rows gets 0 and null bounds."""
-    stats = file_statistics(archive_rows).withColumnRenamed("source_file", "path")
-    return files.join(stats, "path", "left").withColumn("n_rows", F.coalesce("n_rows", F.lit(0)).cast("bigint")).select(*MANIFEST_COLUMNS)
-
-
-def manifest_rows(
-    listing: DataFrame,
-    archive_rows: DataFrame,
-    collections: DataFrame,
-    collection_id: str,
-    year: int | None = None,
-    month: int | None = None,
-    stored: DataFrame | None = None,
-) -> DataFrame:
-    """Manifest of one collection: every listed data file with its statistics.
-
-    Raises :class:`PublishError` when there is no data file, when ``year`` and
-    ``month`` are given and that month's data file is not listed, or when a
-    listed file is not in ``stored``, a listing of what storage holds now.
-    """
-    files = data_files(listing, collections).where(F.col("collection_id") == collection_id)
-    if year is not None:
-        requested = F.count_if(F.col("path") == data_path(F.lit(collection_id), F.lit(year), F.lit(month)))
-    else:
-        requested = F.lit(1)
-    probe = files.agg(F.count(F.lit(1)).alias("n"), requested.alias("requested")).first()
-    if probe["n"] == 0:
-        raise PublishError(f"no data files for {collection_id}")
-    if probe["requested"] == 0:
-        raise PublishError(f"data file for {collection_id} {year}-{month} does not exist")
-    if stored is not None:
-        lost = missing_files(files, stored).first()
-        if lost:
-            raise PublishError(f"listed data file {lost['path']} is missing")
-    return _with_statistics(files, archive_rows)
+def missing_files(footers: DataFrame) -> DataFrame:
+    """Paths of listed files that storage does not hold, given their footers."""
+    return footers.where("n_rows is null").select("path")
 
 
 def publish_collection(
@@ -77,29 +41,42 @@ def publish_collection(
     store_root: str,
     collections: DataFrame,
     collection_id: str,
-    listing: DataFrame | None = None,
-    archive_rows: DataFrame | None = None,
+    written: list[str] | None = None,
     year: int | None = None,
     month: int | None = None,
-) -> DataFrame | None:
-    """Publish all data files under a store root, with the by-name union of their
-    schemas. Returns the manifest, or None if the root holds no data file.
+    listing: DataFrame | None = None,
+) -> DataFrame:
+    """Publish a new version of a collection and return its manifest.
 
-    ``listing`` and ``archive_rows`` describe an archive that the root adds to:
-    its files stay in the manifest, but for those of months that the root holds.
+    It holds the files in ``written``, then those of the current version for other
+    months, then those that ``listing`` (by default, of the store root now) names for
+    months that neither has. Raises :class:`PublishError` when there is no file at all, when a
+    file is missing, or when ``year`` and ``month`` are given and no file of that month's
+    name is listed. Columns are the union of all files' columns.
     """
-    written = written_rows(spark, store_root, collection_id)
-    if written is None:
-        return None
-    own = store_listing(spark, store_root)
-    manifest = manifest_rows(own, written, collections, collection_id, year, month, stored=own)
-    schema = written.drop("source_file")
-    if listing is not None and archive_rows is not None:
-        older = data_files(listing, collections).where(F.col("collection_id") == collection_id)
-        older = older.join(manifest.select("year", "month").distinct(), ["year", "month"], "left_anti")
-        manifest = manifest.unionByName(_with_statistics(older, archive_rows))
-        schema = schema.unionByName(archive_rows.drop("source_file"), allowMissingColumns=True)
-    return publish(manifest, store_root, collection_id, schema.schema)
+    listed = data_files(store_listing(spark, store_root) if listing is None else listing, collections)
+    listed = listed.where(F.col("collection_id") == collection_id).select("path")
+    if year is not None:
+        requested = data_path(F.lit(collection_id), F.lit(year), F.lit(month))
+        if listed.where(F.col("path") == requested).isEmpty():
+            raise PublishError(f"data file for {collection_id} {year}-{month} does not exist")
+    mine = [(p,) for p in written or () if p.startswith(f"{ARCHIVE_VERSION}/{collection_id}/")]
+    files = spark.createDataFrame(mine, "path string").select("path", *month_of(F.col("path")))
+    current = read_pointer(store_root, collection_id)
+    older = [listed] if current is None else [spark.read.parquet(current["manifest"]).select("path"), listed]
+    for paths in older:
+        more = paths.select("path", *month_of(F.col("path")))
+        files = files.union(more.join(files.select("year", "month"), ["year", "month"], "left_anti").select("path", "year", "month"))
+
+    shared_dir(spark)
+    footers = read_footers(files, store_root).checkpoint()
+    lost = missing_files(footers).first()
+    if lost:
+        raise PublishError(f"listed data file {lost['path']} is missing")
+    if footers.isEmpty():
+        raise PublishError(f"no data files for {collection_id}")
+    manifest = footers.select("path", *month_of(F.col("path")), *MANIFEST_COLUMNS[3:])
+    return publish(manifest, store_root, collection_id, merged_schema(footers))
 
 
 def pointer_path(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> str:
@@ -110,7 +87,7 @@ def publish(
     manifest: DataFrame,
     store_root: str,
     collection_id: str,
-    schema: T.StructType | None = None,
+    schema: T.StructType,
     version: str = ARCHIVE_VERSION,
 ) -> DataFrame:
     """Write the manifest to a new folder, then move the pointer to it.
@@ -124,7 +101,7 @@ def publish(
     body = {
         "collection_id": collection_id,
         "manifest": folder,
-        "schema": json.loads(schema.json()) if schema is not None else None,
+        "schema": json.loads(schema.json()),
     }
     filesystem, target = file_system(pointer_path(store_root, collection_id, version))
     parent = target.rsplit("/", 1)[0]
@@ -136,10 +113,15 @@ def publish(
     return spark.read.parquet(folder)
 
 
-def read_pointer(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> dict:
+def read_pointer(store_root: str, collection_id: str, version: str = ARCHIVE_VERSION) -> dict | None:
+    """The current version of a collection, to be read now or later; null before the
+    first one."""
     filesystem, target = file_system(pointer_path(store_root, collection_id, version))
-    with filesystem.open_input_stream(target) as src:
-        return json.loads(src.read().decode("utf-8"))
+    try:
+        with filesystem.open_input_stream(target) as src:
+            return json.loads(src.read().decode("utf-8"))
+    except FileNotFoundError:
+        return None
 
 
 def prune_manifest(manifest: DataFrame, lo: str, hi: str) -> DataFrame:
@@ -151,34 +133,21 @@ def prune_manifest(manifest: DataFrame, lo: str, hi: str) -> DataFrame:
 
 
 def published_scan(
-    spark: SparkSession,
-    store_root: str,
-    collection_id: str,
-    lo: str | None = None,
-    hi: str | None = None,
-    version: str = ARCHIVE_VERSION,
+    spark: SparkSession, store_root: str, collection_id: str, lo: str | None = None, hi: str | None = None, snapshot: dict | None = None
 ) -> DataFrame:
-    """Read exactly the published files (pruned by [lo, hi] when given)
-    under the published schema, without listing folders. The file list is
-    metadata: one path per file."""
-    pointer = read_pointer(store_root, collection_id, version)
-    manifest = spark.read.parquet(pointer["manifest"])
+    """Rows of a published version, by default the current one, with ``source_file``.
+    Given [lo, hi], only files that can hold such datetimes are opened. ``snapshot`` is
+    what :func:`read_pointer` returned earlier. The driver handles a path for each file."""
+    snapshot = snapshot or read_pointer(store_root, collection_id)
+    if snapshot is None:
+        raise PublishError(f"{collection_id} is not published")
+    manifest = spark.read.parquet(snapshot["manifest"])
     if lo is not None and hi is not None:
         manifest = prune_manifest(manifest, lo, hi)
-    paths = [r["path"] for r in manifest.select("path").collect()]
-    base = f"{store_root.rstrip('/')}/"
-    paths = [p if p.startswith(("/", "file:")) or "://" in p else base + p for p in paths]
-    # The collection folder as base path restores year and month from the
-    # folder names of the listed files.
-    reader = spark.read.option("basePath", f"{base}{version}/{collection_id}")
-    if pointer.get("schema"):
-        reader = reader.schema(T.StructType.fromJson(pointer["schema"]))
-    if not paths:
-        return spark.createDataFrame([], T.StructType.fromJson(pointer["schema"]))
-    out = reader.parquet(*paths)
+    rows = read_data_files(spark, store_root, [r["path"] for r in manifest.select("path").collect()], T.StructType.fromJson(snapshot["schema"]))
     if lo is not None and hi is not None:
-        out = out.where(F.col("datetime").between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")))
-    return out
+        rows = rows.where(F.col("datetime").between(F.lit(lo).cast("timestamp"), F.lit(hi).cast("timestamp")))
+    return rows
 
 
 def unify_month_schemas(spark: SparkSession, paths: list[str]) -> DataFrame:
@@ -190,16 +159,6 @@ def unify_month_schemas(spark: SparkSession, paths: list[str]) -> DataFrame:
 
 # ------------------------------------------------------------------ jobs over a table folder
 
-def publish_archive_job(spark, root, collection_id="LND30_2.0", year=2024, month=2):
-    from granary.settings import new_work_dir
-
-    t = Tables(spark, root)
-    archive = t.archive_items
-    manifest = manifest_rows(t.store_files, archive, t.collections, collection_id, year, month)
-    out = publish(manifest, new_work_dir(spark, "publish"), collection_id, archive.drop("source_file").schema)
-    return out.select(*MANIFEST_COLUMNS)
-
-
 def prune_manifest_job(spark, root):
     t = Tables(spark, root)
     files = data_files(t.store_files, t.collections).select("path", "collection_id")

@@ -3,7 +3,7 @@
 Granules can be published well after acquisition, so each run recaches every
 day of the month of T and of the month before (never skipping; days after T
 get empty lists), rebuilds both months from that fresh cache, replaces only
-those month partitions and republishes. Older months are left alone, and a
+those months and republishes. Older months are left alone, and a
 rerun with the same T produces the same archive.
 """
 
@@ -16,11 +16,11 @@ from granary.functions.windows import window_days
 from granary.operators.common import number_within
 from granary.operators.linkcache import current_links
 from granary.plans.monthly_write import IncompleteMonthError, build_month_rows, check_complete, write_months
-from granary.plans.publish import publish_collection
-from granary.plans.store import store_listing, written_rows
-from granary.settings import new_work_dir, shared_dir
+from granary.plans.publish import publish_collection, published_scan, read_pointer
+from granary.plans.store import store_listing
+from granary.settings import shared_dir
 from granary.sources.link_cache import day_lists, write_day_lists
-from granary.sources.store import link_files
+from granary.sources.store import ARCHIVE_VERSION, link_files
 from granary.sources.tables import Tables
 
 
@@ -67,22 +67,28 @@ def rebuilt_rows(granules, item_docs, collections, t):
     return entries, rows
 
 
-def monthly_refresh(
-    spark: SparkSession,
-    granules: DataFrame,
-    item_docs: DataFrame,
-    archive_rows: DataFrame,
-    collections: DataFrame,
-    store_root: str,
-    t=None,
-    archive_listing: DataFrame | None = None,
-) -> DataFrame:
-    """Run the refresh against ``store_root`` and return the archive after it
-    as (collection, year, month, id, datetime): other months' rows unchanged,
-    target months with at least one fetched entry replaced.
+def archive_rows(spark: SparkSession, collections: DataFrame, store_root: str, snapshots: dict | None = None) -> DataFrame:
+    """Rows of all published collections as (collection, year, month, id, datetime,
+    source_file), as they are now or as ``snapshots`` had them."""
+    snapshots = snapshots or current_snapshots(collections, store_root)
+    rows = spark.createDataFrame([], "collection string, year int, month int, id string, datetime timestamp, source_file string")
+    for cid, snapshot in snapshots.items():
+        rows = rows.union(published_scan(spark, store_root, cid, snapshot=snapshot).select(*rows.columns))
+    return rows
+
+
+def current_snapshots(collections: DataFrame, store_root: str) -> dict[str, dict]:
+    """The current version of each published collection."""
+    found = {r["collection_id"]: read_pointer(store_root, r["collection_id"]) for r in collections.select("collection_id").collect()}
+    return {cid: snapshot for cid, snapshot in found.items() if snapshot}
+
 
-    ``archive_listing`` lists the data files behind ``archive_rows`` if they lie
-    elsewhere; those of untouched months stay published."""
+def monthly_refresh(
+    spark: SparkSession, granules: DataFrame, item_docs: DataFrame, collections: DataFrame, store_root: str, t=None
+) -> None:
+    """Refresh the published archive under ``store_root``. A target month with at least one
+    fetched entry is replaced; all other files stay as they are, and so do the versions
+    published before."""
     t = latest_update(granules) if t is None else t
     days = target_days(collections, t)
     entries = fresh_cache(granules, collections, days, t)
@@ -90,33 +96,18 @@ def monthly_refresh(
     shared_entries = entries.checkpoint(eager=True)
     write_day_lists(day_lists(shared_entries), store_root).write.format("noop").mode("overwrite").save()
 
-    listing = store_listing(spark, store_root)
     months = days.select("collection_id", F.year("day").alias("year"), F.month("day").alias("month")).distinct()
-    report = check_complete(link_files(listing), collections, months)
+    report = check_complete(link_files(store_listing(spark, store_root)), collections, months)
     if report.where(~F.col("complete")).limit(1).count():
         raise IncompleteMonthError("recached months are not complete")
 
     rows, _ = build_month_rows(shared_entries.where(F.col("url").isNotNull()), item_docs)
-    ids = [r["collection_id"] for r in collections.select("collection_id").collect()]
-    write_months(rows, store_root, ids)
-
-    rebuilt = []
-    for cid in ids:
-        written = written_rows(spark, store_root, cid)
-        if written is None:
-            continue
-        publish_collection(spark, store_root, collections, cid, archive_listing, archive_rows)
-        rebuilt.append(written.join(months.where(F.col("collection_id") == cid).withColumnRenamed("collection_id", "collection"),
-                                    ["collection", "year", "month"], "left_semi"))
-    cols = ["collection", "year", "month", "id", "datetime"]
-    if not rebuilt:
-        return archive_rows.select(*cols)
-    new_rows = rebuilt[0].select(*cols)
-    for extra in rebuilt[1:]:
-        new_rows = new_rows.unionByName(extra.select(*cols))
-    replaced = new_rows.select("collection", "year", "month").distinct()
-    kept = archive_rows.join(replaced, ["collection", "year", "month"], "left_anti").select(*cols)
-    return kept.unionByName(new_rows)
+    written = write_months(rows, store_root)
+    published = current_snapshots(collections, store_root)
+    for row in collections.select("collection_id").collect():
+        cid = row["collection_id"]
+        if cid in published or any(p.startswith(f"{ARCHIVE_VERSION}/{cid}/") for p in written):
+            publish_collection(spark, store_root, collections, cid, written)
 
 
 def refresh_changes(
@@ -141,14 +132,6 @@ def refresh_changes(
     )
 
 
-def monthly_refresh_job(spark, root):
-    t = Tables(spark, root)
-    return monthly_refresh(
-        spark, t.granules, t.item_docs, t.archive_items, t.collections, new_work_dir(spark, "refresh"),
-        archive_listing=t.store_files,
-    )
-
-
 def refresh_changes_job(spark, root):
     t = Tables(spark, root)
     return refresh_changes(t.granules, t.item_docs, t.archive_items, t.collections)

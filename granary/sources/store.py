@@ -65,8 +65,9 @@ def link_files(listing: DataFrame) -> DataFrame:
     return parsed.where(exact)
 
 
-def _segment_int(path: Column, key: str) -> Column:
-    return F.regexp_extract(path, f"/{key}=([^/]*)/", 1).try_cast("int")
+def month_of(path: Column) -> tuple[Column, Column]:
+    """Year and month named by a data file's path; null when not integers."""
+    return tuple(F.regexp_extract(path, f"/{part}=([^/]*)/", 1).try_cast("int").alias(part) for part in ("year", "month"))
 
 
 def data_files(listing: DataFrame, collections: DataFrame, version: str = ARCHIVE_VERSION) -> DataFrame:
@@ -81,8 +82,7 @@ def data_files(listing: DataFrame, collections: DataFrame, version: str = ARCHIV
     owner = F.regexp_extract(p, f"^{version}/([^/]+)/year=", 1)
     matched = files.withColumn("collection_id", owner).join(ids, "collection_id")
     return matched.select(
-        "collection_id", "path", "length", "modified",
-        _segment_int(p, "year").alias("year"), _segment_int(p, "month").alias("month"),
+        "collection_id", "path", "length", "modified", *month_of(p),
     )
 
 

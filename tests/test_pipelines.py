@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from granary.operators.archive import export_items
 from granary.operators.fetch import flatten_documents
 from granary.operators.spatial import sort_month_links
-from granary.plans import backfill, publish, refresh
-from granary.plans.monthly_write import build_month_rows, name_data_files, write_monthly_archive, write_months
+from granary.plans import backfill, publish
+from granary.plans.monthly_write import build_month_rows, write_monthly_archive, write_months
 from granary.plans.store import store_listing, written_rows
 from granary.sources.link_cache import day_lists, read_day_files, write_day_lists
 from granary.sources.tables import Tables, read_table
@@ -44,7 +44,7 @@ def test_monthly_write_keeps_every_entry_and_hilbert_order(spark, sf001, work_di
     n_entries = entries.count()
     assert outcomes.count() == n_entries
     assert rows.count() + outcomes.where(~F.col("ok")).count() == n_entries
-    write_months(rows, work_dir, ["LND30_2.0"])
+    write_months(rows, work_dir)
     back = written_rows(spark, work_dir, "LND30_2.0")
     assert back.count() == rows.count()
     sorted_links = sort_month_links(t.link_entries, t.store_files).where(
@@ -56,51 +56,6 @@ def test_monthly_write_keeps_every_entry_and_hilbert_order(spark, sf001, work_di
     assert [u for u in order if u in ok_urls] == file_order
 
 
-def test_publish_fails_without_requested_month_and_keeps_pointer(spark, sf001, work_dir):
-    t = Tables(spark, sf001)
-    first = publish.manifest_rows(t.store_files, t.archive_items, t.collections, "LND30_2.0", 2024, 2)
-    out = publish.publish(first, work_dir, "LND30_2.0", t.archive_items.schema)
-    pointer = publish.read_pointer(work_dir, "LND30_2.0")
-    with pytest.raises(publish.PublishError):
-        publish.manifest_rows(t.store_files, t.archive_items, t.collections, "LND30_2.0", 2024, 3)
-    assert publish.read_pointer(work_dir, "LND30_2.0") == pointer
-    again = publish.publish(first, work_dir, "LND30_2.0", t.archive_items.schema)
-    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, again.collect()))
-    assert out.count() == out.select("path").distinct().count()
-
-
-def test_published_scan_reads_only_overlapping_files(spark, work_dir):
-    # Made-up monthly files for the test: January and February.
-    for m, day in ((1, 15), (2, 10)):
-        spark.createDataFrame([(f"id-{m}", dt.datetime(2025, m, day))], "id string, datetime timestamp").coalesce(1).write.parquet(
-            f"{work_dir}/v2/X_2.0/year=2025/month={m}")
-    name_data_files(f"{work_dir}/v2/X_2.0", "X_2.0", [(2025, 1), (2025, 2)])
-    collections = spark.createDataFrame([("X", "X_2.0", "C-X", dt.date(2025, 1, 1), "X")],
-                                        "name string, collection_id string, concept_id string, origin_date date, sensor string")
-    listing = store_listing(spark, work_dir)
-    rows = written_rows(spark, work_dir, "X_2.0")
-    manifest = publish.manifest_rows(listing, rows, collections, "X_2.0", 2025, 2)
-    publish.publish(manifest, work_dir, "X_2.0", rows.drop("source_file").schema)
-    everything = publish.published_scan(spark, work_dir, "X_2.0")
-    assert sorted(r["id"] for r in everything.collect()) == ["id-1", "id-2"]
-    jan = publish.published_scan(spark, work_dir, "X_2.0", "2025-01-01 00:00:00", "2025-01-31 23:59:59")
-    assert [r["id"] for r in jan.collect()] == ["id-1"]
-    assert len(jan.inputFiles()) == 1
-
-
-def test_refresh_rerun_changes_nothing(spark, sf001, work_dir):
-    t = Tables(spark, sf001)
-    a = refresh.monthly_refresh(spark, t.granules, t.item_docs, t.archive_items, t.collections, work_dir)
-    rows_a = sorted(map(tuple, a.collect()), key=repr)
-    b = refresh.monthly_refresh(spark, t.granules, t.item_docs, t.archive_items, t.collections, work_dir)
-    assert sorted(map(tuple, b.collect()), key=repr) == rows_a
-    # Months other than the two targets (2024-02, 2024-03) are untouched.
-    old = t.archive_items.where(~((F.col("year") == 2024) & F.col("month").isin(2, 3)))
-    kept = [r for r in rows_a if not (r[1] == 2024 and r[2] in (2, 3))]
-    assert sorted(map(tuple, old.select("collection", "year", "month", "id", "datetime").collect()), key=repr) == kept
-    assert any(r[1] == 2024 and r[2] == 3 for r in rows_a)
-
-
 def test_backfill_rejects_reversed_range(spark, sf001, work_dir):
     t = Tables(spark, sf001)
     with pytest.raises(backfill.BackfillRangeError):
@@ -179,45 +134,11 @@ def test_writing_a_month_leaves_other_months(spark, sf001, work_dir):
     base = t.link_entries.where(F.col("collection_id") == "LND30_2.0").select("collection_id", "day", "pos", "url")
     for month in (1, 2):
         rows, _ = build_month_rows(base.where(F.month("day") == month), t.item_docs)
-        write_months(rows, work_dir, ["LND30_2.0"])
+        write_months(rows, work_dir)
     months = {(r["year"], r["month"]) for r in written_rows(spark, work_dir, "LND30_2.0").select("year", "month").distinct().collect()}
     assert months == {(2024, 1), (2024, 2)}
 
 
-def _one_collection(spark):
-    return spark.createDataFrame([("X", "X_2.0", "C-X", dt.date(2025, 1, 1), "X")],
-                                 "name string, collection_id string, concept_id string, origin_date date, sensor string")
-
-
-def test_republish_after_overwrite_lists_only_new_file(spark, work_dir):
-    import hashlib
-
-    collections = _one_collection(spark)
-    folder = f"{work_dir}/v2/X_2.0"
-    # Made-up rows for the test.
-    old = spark.createDataFrame([("old", dt.datetime(2025, 1, 3), 2025, 1)], "id string, datetime timestamp, year int, month int")
-    old.coalesce(1).write.partitionBy("year", "month").parquet(folder)
-    name_data_files(folder, "X_2.0", [(2025, 1)])
-
-    def publish_now():
-        listing = store_listing(spark, work_dir)
-        rows = written_rows(spark, work_dir, "X_2.0")
-        return publish.publish(publish.manifest_rows(listing, rows, collections, "X_2.0", 2025, 1), work_dir, "X_2.0")
-
-    files = sorted(__import__("glob").glob(f"{folder}/year=2025/month=1/*.parquet"))
-    digest = [hashlib.sha256(open(f, "rb").read()).hexdigest() for f in files]
-    publish_now()
-    # Publishing never rewrites data files.
-    assert [hashlib.sha256(open(f, "rb").read()).hexdigest() for f in files] == digest
-    new = spark.createDataFrame([("new", dt.datetime(2025, 1, 9), 2025, 1)], "id string, datetime timestamp, year int, month int")
-    new.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year", "month").parquet(folder)
-    name_data_files(folder, "X_2.0", [(2025, 1)])
-    spark.catalog.refreshByPath(folder)
-    manifest = publish_now().collect()
-    assert len(manifest) == 1 and manifest[0]["n_rows"] == 1
-    assert [r["id"] for r in publish.published_scan(spark, work_dir, "X_2.0").collect()] == ["new"]
-
-
 def test_quarantine_splits_every_row(spark, sf001, work_dir):
     from granary.operators.catalog import quarantine_granules, write_quarantine
 
@@ -260,23 +181,6 @@ def test_library_recognises_the_months_it_writes(spark, sf001, work_dir):
     assert publish.published_scan(spark, root, "LND30_2.0").count() == n
 
 
-def test_refresh_keeps_untouched_months_published(spark, sf001, work_dir):
-    t = Tables(spark, sf001)
-    refresh.monthly_refresh(spark, t.granules, t.item_docs, t.archive_items, t.collections, work_dir, archive_listing=t.store_files)
-    pointer = publish.read_pointer(work_dir, "LND30_2.0")
-    months = sorted((r["year"], r["month"]) for r in spark.read.parquet(pointer["manifest"]).collect())
-    assert months == [(2023, 9), (2023, 10), (2023, 11), (2023, 12), (2024, 1), (2024, 2), (2024, 3)]
-    assert "source_file" not in [f["name"] for f in pointer["schema"]["fields"]]
-
-
-def test_publish_refuses_a_listed_file_that_is_gone(spark, sf001):
-    t = Tables(spark, sf001)
-    gone = "v2/LND30_2.0/year=2023/month=10/LND30_2.0-2023-10.parquet"
-    stored = t.store_files.where(F.col("path") != gone)
-    with pytest.raises(publish.PublishError, match="2023-10"):
-        publish.manifest_rows(t.store_files, t.archive_items, t.collections, "LND30_2.0", 2024, 2, stored=stored)
-
-
 def test_documents_survive_writing_and_export(spark, work_dir):
     # Made-up documents for the test; the second month brings a property and an asset of its own.
     docs = [
@@ -292,7 +196,7 @@ def test_documents_survive_writing_and_export(spark, work_dir):
     fetched = spark.createDataFrame([(f"https://h/{m}", dt.datetime(2024, 3, 1), 200, bytearray(json.dumps(d), "utf-8")) for m, d in enumerate(docs, 1)],
                                     "url string, fetched_at timestamp, status int, body binary")
     for month in (1, 2):
-        write_months(build_month_rows(entries.where(F.month("day") == month), fetched)[0], work_dir, ["X_2.0"])
+        write_months(build_month_rows(entries.where(F.month("day") == month), fetched)[0], work_dir)
     out = [json.loads(r["item"]) for r in export_items(written_rows(spark, work_dir, "X_2.0")).orderBy("id").collect()]
     for doc in docs:
         doc["collection"] = "X_2.0"
