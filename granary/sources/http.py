@@ -3,12 +3,14 @@
 A transport is a picklable callable ``(url, headers) -> (status, headers,
 body)``. Spark ships it to the executors, where each task uses it for its own
 slice of requests. :class:`UrlTransport` speaks HTTP(S) with the standard
-library; :class:`RecordedTransport` replays saved responses, for tests and for
-re-running from a saved crawl.
+library; :class:`RecordedTransport` replays responses held in memory, and
+:class:`SavedTransport` those of a saved crawl.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
 import urllib.error
 import urllib.request
 
@@ -46,3 +48,26 @@ class RecordedTransport:
             raise recorded
         status, response_headers, body = recorded
         return status, dict(response_headers), body
+
+
+class SavedTransport:
+    """Replay a crawl saved in a shared folder: a JSON file for each response, with
+    ``headers`` and ``body`` (text)."""
+
+    def __init__(self, folder: str, key_header: str | None = None):
+        self.folder, self.key_header = folder.rstrip("/"), key_header
+
+    def path(self, url: str, key: str | None = None) -> str:
+        """The file of the response to ``url``, asked for with ``key`` in the key header."""
+        return f"{self.folder}/{hashlib.sha256(f'{url} {key or str()}'.encode()).hexdigest()}.json"
+
+    def __call__(self, url: str, headers: dict | None = None):
+        from granary.sources.store import file_system
+
+        filesystem, path = file_system(self.path(url, (headers or {}).get(self.key_header)))
+        try:
+            with filesystem.open_input_stream(path) as source:
+                saved = json.loads(source.read())
+        except FileNotFoundError:
+            return 404, {}, b""
+        return 200, saved["headers"], saved["body"].encode()

@@ -6,9 +6,9 @@ import json
 import pytest
 
 from granary.operators.fetch import document_outcomes
-from granary.sources.catalog import CURSOR_HEADER, catalog_scan, search_url
+from granary.sources.catalog import CURSOR_HEADER, CatalogReader, Search, catalog_scan, search_url
 from granary.sources.documents import fetch_documents
-from granary.sources.http import RecordedTransport
+from granary.sources.http import RecordedTransport, SavedTransport
 
 BASE = "https://catalog.invalid"
 
@@ -25,8 +25,9 @@ def test_catalog_scan_follows_cursor(spark):
     url = search_url(BASE, "C1-X", "2025-10-02T00:00:00Z", "2025-10-02T23:59:59Z")
     pages = {
         (url, None): (200, {CURSOR_HEADER: "c1"}, json.dumps({"feed": {"entry": [_entry(1), _entry(2)]}}).encode()),
-        (url, "c1"): (200, {CURSOR_HEADER: "c2"}, json.dumps({"feed": {"entry": [_entry(3)]}}).encode()),
-        (url, "c2"): (200, {}, json.dumps({"feed": {"entry": []}}).encode()),
+        (url, "c1"): (200, {CURSOR_HEADER: "c2"}, json.dumps({"feed": {"entry": []}}).encode()),
+        (url, "c2"): (200, {CURSOR_HEADER: "c3"}, json.dumps({"feed": {"entry": [_entry(3)]}}).encode()),
+        (url, "c3"): (200, {}, json.dumps({"feed": {"entry": []}}).encode()),
     }
     transport = RecordedTransport(pages, key_header=CURSOR_HEADER)
     req = spark.createDataFrame([("X_2.0", "C1-X", dt.date(2025, 10, 2))], "collection_id string, concept_id string, day date")
@@ -36,6 +37,36 @@ def test_catalog_scan_follows_cursor(spark):
     assert json.loads(rows[0]["links"])[0]["href"].endswith("_stac.json")
 
 
+def test_pages_are_handed_on_one_by_one():
+    asked = []
+
+    def transport(url, headers):
+        asked.append(headers.get(CURSOR_HEADER))
+        return 200, {CURSOR_HEADER: str(len(asked))}, json.dumps({"feed": {"entry": [_entry(len(asked))]}}).encode()
+
+    pages = CatalogReader([], transport).read(Search("X_2.0", dt.date(2025, 10, 2), "u"))
+    assert [next(pages).num_rows for _ in range(3)] == [1, 1, 1] and asked == [None, "1", "2"]
+
+
+def test_scans_keep_their_own_searches(spark):
+    """Each day is a partition, also of a scan that is read after another was made."""
+    req = [(("X_2.0", "C1-X", dt.date(2025, 10, d)), json.dumps({"feed": {"entry": [_entry(d)]}}).encode()) for d in (1, 2, 3)]
+    pages = {(search_url(BASE, "C1-X", f"{r[2]}T00:00:00Z", f"{r[2]}T23:59:59Z"), None): (200, {}, body) for r, body in req}
+    table = spark.createDataFrame([r for r, _ in req], "collection_id string, concept_id string, day date")
+    first, rest = (catalog_scan(table.where(f"day {x} '2025-10-01'"), RecordedTransport(pages, CURSOR_HEADER), BASE) for x in ("=", ">"))
+    assert [(r["day"], r["granule_id"]) for r in first.collect()] == [(dt.date(2025, 10, 1), "G1")]
+    assert rest.rdd.getNumPartitions() == 2 and rest.count() == 2
+    assert catalog_scan(table.where("false"), None, BASE).collect() == []
+
+
+def test_saved_answers_are_found_by_url_and_cursor(tmp_path):
+    saved = SavedTransport(str(tmp_path), "next")
+    for key, body in ((None, "one"), ("k", "two")):
+        with open(saved.path("u", key), "w") as out:
+            json.dump({"headers": {"next": "k"}, "body": body}, out)
+    assert saved("u") == (200, {"next": "k"}, b"one") and saved("u", {"next": "k"})[2] == b"two" and saved("v")[0] == 404
+
+
 def test_catalog_scan_aborts_on_http_error(spark):
     transport = RecordedTransport({}, key_header=CURSOR_HEADER)
     req = spark.createDataFrame([("X_2.0", "C1-X", dt.date(2025, 10, 1))], "collection_id string, concept_id string, day date")
