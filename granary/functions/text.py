@@ -35,12 +35,13 @@ def is_decimal(text: Column) -> Column:
 def strict_json(text: Column) -> Column:
     """The text as a variant if all of it is one JSON value, else null.
 
-    Spark's parser ignores whatever follows a complete value. Put into an array and
-    into an object, a text with such a rest fails to parse or adds an element.
+    Spark's parser ignores whatever follows a complete value. So the text is parsed as
+    the first element of an array whose second one is the text's own hash, which is only
+    reached if nothing else comes in between.
     """
-    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$", "array<variant>")
-    named = F.try_parse_json(F.concat(F.lit('{"d":'), text, F.lit("}")))
-    return F.when((F.size(listed) == 1) & named.isNotNull(), F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(listed, "$[1]", "bigint") == mark, F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def iso_instant(text: Column) -> Column:

@@ -64,8 +64,9 @@ def stale_months(listing: DataFrame, granules: DataFrame, collections: DataFrame
 
 # ------------------------------------------------------------------ catalog versus archive
 
-def missing_from_archive(granules: DataFrame, archive_rows: DataFrame, collections: DataFrame) -> DataFrame:
-    """Current catalog scenes absent from archive months that are held."""
+def missing_scenes(granules: DataFrame, archive_rows: DataFrame, collections: DataFrame) -> DataFrame:
+    """Current catalog scenes absent from archive months that are held, with the ``url``
+    of their item document."""
     rows = with_collection(granules, collections, how="left").withColumn("link", item_link(F.col("links"), "https"))
     cur = current_versions(rows, [F.col("title")], ["title", "collection_id", "time_start", "time_end", "link"])
     scenes = cur.where(F.col("link").isNotNull() & F.col("collection_id").isNotNull()).select(
@@ -73,7 +74,8 @@ def missing_from_archive(granules: DataFrame, archive_rows: DataFrame, collectio
         F.explode(F.array_distinct(F.transform(
             window_days(F.col("time_start"), F.col("time_end")), lambda d: F.trunc(d, "month")
         ))).alias("m"),
-    ).select("collection_id", F.year("m").alias("year"), F.month("m").alias("month"), "granule_id", "title")
+        F.col("link").alias("url"),
+    ).select("collection_id", F.year("m").alias("year"), F.month("m").alias("month"), "granule_id", "title", "url")
     held = archive_rows.select(F.col("collection").alias("collection_id"), "year", "month").distinct()
     present = archive_rows.select(
         F.col("collection").alias("collection_id"), "year", "month", F.col("id").alias("title")
@@ -81,11 +83,16 @@ def missing_from_archive(granules: DataFrame, archive_rows: DataFrame, collectio
     return (
         scenes.join(held, ["collection_id", "year", "month"], "left_semi")
         .join(present, ["collection_id", "year", "month", "title"], "left_anti")
-        .select("collection_id", "year", "month", "granule_id", "title")
+        .select("collection_id", "year", "month", "granule_id", "title", "url")
         .distinct()
     )
 
 
+def missing_from_archive(granules: DataFrame, archive_rows: DataFrame, collections: DataFrame) -> DataFrame:
+    """Current catalog scenes absent from archive months that are held."""
+    return missing_scenes(granules, archive_rows, collections).drop("url")
+
+
 def orphan_items(archive_rows: DataFrame, granules: DataFrame, collections: DataFrame) -> DataFrame:
     """Archive items whose granule the catalog no longer lists."""
     items = archive_rows.select("collection", "id", "year", "month").distinct()

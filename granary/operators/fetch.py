@@ -2,7 +2,8 @@
 
 The document store is a fetch log: one row per attempt at a URL, with the HTTP
 status and the raw bytes. For each URL the latest attempt decides. Only the
-bodies of latest attempts are parsed.
+bodies of latest attempts are parsed. An attempt without a status counts as status 0,
+as a failed connection does.
 """
 
 from __future__ import annotations
@@ -23,22 +24,26 @@ def text_field(doc: Column, name: str) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(doc, f"$.{name}", "string"))
 
 
+def _verdict(utf8: Column, doc: Column) -> Column:
+    return (
+        F.when(~F.coalesce(utf8, F.lit(False)), "not_utf8")
+        .when(doc.isNull(), "bad_json")
+        .when(~F.schema_of_variant(doc).startswith("OBJECT"), "not_object")
+    )
+
+
 def body_verdict(body: Column) -> tuple[Column, Column]:
     """Why a response body is not an item document (null if it is one), and the
     document's id."""
     text = body.cast("string")
     doc = F.when(F.is_valid_utf8(text), strict_json(text))
-    verdict = (
-        F.when(body.isNull() | ~F.is_valid_utf8(text), "not_utf8")
-        .when(doc.isNull(), "bad_json")
-        .when(~F.schema_of_variant(doc).startswith("OBJECT"), "not_object")
-    )
-    return verdict, text_field(doc, "id")
+    return _verdict(F.is_valid_utf8(text), doc), text_field(doc, "id")
 
 
-def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataFrame | None = None) -> DataFrame:
-    """Per fetched URL: error (null on success), id, attempts[, body].
+def document_outcomes(item_docs: DataFrame, with_doc: bool = False, urls: DataFrame | None = None) -> DataFrame:
+    """Per fetched URL: error (null on success), id, attempts[, doc].
 
+    ``doc`` is the parsed document as a variant; each body is parsed once.
     ``urls`` (a ``url`` column) limits the work to the documents a job needs,
     before any body is read.
     """
@@ -52,19 +57,20 @@ def document_outcomes(item_docs: DataFrame, with_body: bool = False, urls: DataF
         F.min(F.struct((-time).alias("k"), attempt.alias("of"), "body")).alias("lo"),
         F.max(F.struct(time.alias("k"), attempt.alias("of"))).alias("hi"),
         F.count(F.lit(1)).alias("attempts"),
-    ).withColumn("body", F.col("lo.body"))
-    conflict = ~F.equal_null("lo.of", "hi.of")
-    status = F.col("lo.of.status")
-    verdict, found = body_verdict(F.col("body"))
+    )
+    text = F.col("lo.body").cast("string")
+    parsed = latest.select(
+        "url", "attempts", F.col("lo.of.status").alias("status"), F.equal_null("lo.of", "hi.of").alias("agree"), F.is_valid_utf8(text).alias("utf8"),
+        F.when((F.col("lo.of.status") == 200) & F.is_valid_utf8(text), strict_json(text)).alias("doc"),
+    )
     error = (
-        F.when(conflict, "conflict")
-        .when(status != 200, F.concat(F.lit("http_"), status.cast("string")))
-        .otherwise(verdict)
+        F.when(~F.col("agree"), "conflict")
+        .when(~F.equal_null("status", F.lit(200)), F.concat(F.lit("http_"), F.coalesce("status", F.lit(0)).cast("string")))
+        .otherwise(_verdict(F.col("utf8"), F.col("doc")))
     )
-    columns = ["url", error.alias("error"), F.when(error.isNull(), found).alias("id"), "attempts"]
-    if with_body:
-        columns.append(F.when(error.isNull(), F.col("body")).alias("body"))
-    return latest.select(*columns)
+    judged = parsed.select("url", error.alias("error"), "attempts", "doc")
+    good = F.when(F.col("error").isNull(), F.col("doc"))
+    return judged.select("url", "error", text_field(good, "id").alias("id"), "attempts", *([good.alias("doc")] if with_doc else []))
 
 
 def fetch_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
@@ -154,8 +160,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 def fetched_entries(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     """Cached entries whose document was fetched successfully, with the
     parsed document as a variant column ``doc``."""
-    good = document_outcomes(item_docs, with_body=True, urls=link_entries).where(F.col("error").isNull())
-    parsed = good.select("url", strict_json(F.col("body").cast("string")).alias("doc"))
+    parsed = document_outcomes(item_docs, with_doc=True, urls=link_entries).where(F.col("error").isNull()).select("url", "doc")
     return link_entries.join(parsed, "url")
 
 
@@ -163,8 +168,7 @@ def flatten_items(link_entries: DataFrame, item_docs: DataFrame) -> DataFrame:
     """One typed row per distinct (url, collection_id) that fetched, with
     ``collection`` overwritten by the cache's collection id."""
     pairs = link_entries.select("url", "collection_id").distinct()
-    good = document_outcomes(item_docs, with_body=True, urls=pairs).where(F.col("error").isNull())
-    parsed = good.select("url", strict_json(F.col("body").cast("string")).alias("doc"))
+    parsed = document_outcomes(item_docs, with_doc=True, urls=pairs).where(F.col("error").isNull()).select("url", "doc")
     flat = flatten_documents(pairs.join(parsed, "url"))
     return flat.select(
         "url", F.col("collection_id").alias("collection"), "id", "stac_version", "datetime",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from granary.functions.geometry import geojson_to_wkb
-from granary.functions.text import iso_instant, strict_json
+from granary.functions.text import iso_instant
 from granary.functions.tiles import tile_of, with_hilbert_key
 from granary.operators.archive import PROPERTY_COLUMNS
 from granary.operators.fetch import document_outcomes, text_field
@@ -125,7 +125,7 @@ def build_month_rows(
 
         keyed = entries.withColumn("_y", F.year("day")).withColumn("_m", F.month("day"))
         entries = pick_one(keyed, ["collection_id", "_y", "_m", "url"], [F.col("day"), F.col("pos")], ["day", "pos"]).drop("_y", "_m")
-    resolved = document_outcomes(item_docs, with_body=True, urls=entries)
+    resolved = document_outcomes(item_docs, with_doc=True, urls=entries)
     joined = entries.join(resolved, "url", "left").withColumn(
         "error", F.when(F.col("attempts").isNull(), F.lit("missing")).otherwise(F.col("error"))
     )
@@ -133,7 +133,7 @@ def build_month_rows(
         "collection_id", "day", "pos", "url", F.col("error").isNull().alias("ok"), "error"
     )
     good = joined.where(F.col("error").isNull()).select(
-        "collection_id", "day", "pos", "url", strict_json(F.col("body").cast("string")).alias("doc")
+        "collection_id", "day", "pos", "url", "doc"
     )
     rows = document_rows(good).withColumn("collection", F.col("collection_id"))
     rows = with_hilbert_key(rows.withColumn("tile", tile_of(F.col("url"))), "tile", "hilbert")

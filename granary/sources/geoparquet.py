@@ -26,6 +26,8 @@ from granary.functions.geometry import decode_parts
 from granary.sources.store import file_system
 
 GEOMETRY_NAMES = {3: "Polygon", 6: "MultiPolygon"}
+#: Rows that a merge holds at once.
+ROWS = 10_000
 WRITTEN = "path string, temporary string"
 FOOTER = (
     "path string, n_rows long, min_datetime timestamp, max_datetime timestamp, "
@@ -99,6 +101,14 @@ def _writer(root: str):
     return run
 
 
+def _name_files(store_root: str, written: list) -> list[str]:
+    """Give complete files their names, longer names first."""
+    filesystem, base = file_system(store_root)
+    for file in sorted(written, key=lambda f: (-len(f["path"]), f["path"])):
+        filesystem.move(f"{base}/{file['temporary']}", f"{base}/{file['path']}")
+    return [file["path"] for file in written]
+
+
 def write_data_files(rows: DataFrame, store_root: str, order: list[str]) -> list[str]:
     """Write each row to the file that its column ``path`` names, relative to the store
     root, sorted by ``order``, whose columns are not stored. Returns the paths.
@@ -110,10 +120,52 @@ def write_data_files(rows: DataFrame, store_root: str, order: list[str]) -> list
     columns = [c for c in rows.columns if c not in order]
     sorted_rows = rows.repartition("path").sortWithinPartitions("path", *order).select(columns)
     written = sorted_rows.mapInArrow(_writer(store_root), WRITTEN).collect()  # a row for each file
-    filesystem, base = file_system(store_root)
-    for file in sorted(written, key=lambda f: (-len(f["path"]), f["path"])):
-        filesystem.move(f"{base}/{file['temporary']}", f"{base}/{file['path']}")
-    return [file["path"] for file in written]
+    return _name_files(store_root, written)
+
+
+def _merge(root: str, key: str):
+    def run(added: pa.Table, keys: pa.Table) -> pa.Table:
+        if not len(added):
+            return pa.table({"path": pa.array([], pa.string()), "temporary": pa.array([], pa.string())})
+        source, target = added.column("source_file")[0].as_py(), added.column("path")[0].as_py()
+        added = added.sort_by(key)
+        # A running maximum gives each new row a place even if a file is out of order.
+        stored = np.maximum.accumulate(keys.sort_by("row").column(key).to_numpy()) if len(keys) else np.zeros(0, np.int64)
+        places = np.searchsorted(stored, added.column(key).to_numpy(), "right")
+        added = added.drop_columns(["source_file", "path", key])
+        filesystem, base = file_system(root)
+        with filesystem.open_input_file(f"{base}/{source}") as opened:
+            file = pq.ParquetFile(opened)
+            schema = pa.unify_schemas([file.schema_arrow.remove_metadata(), added.schema.remove_metadata()], promote_options="permissive")
+            out, at, done = _File(root, target, schema), 0, 0
+            fit = lambda rows: pa.concat_tables([schema.empty_table(), rows], promote_options="permissive").select(schema.names).cast(schema)
+            for batch in file.iter_batches(batch_size=ROWS):
+                pieces, start = [], 0
+                for place in np.unique(places[done:][places[done:] < at + len(batch)]):
+                    upto = int(np.searchsorted(places, place, "right"))
+                    pieces += [fit(pa.Table.from_batches([batch.slice(start, place - at - start)])), fit(added.slice(done, upto - done))]
+                    start, done = place - at, upto
+                pieces.append(fit(pa.Table.from_batches([batch.slice(start)])))
+                out.add(pa.concat_tables(pieces))
+                at += len(batch)
+            if done < len(added):
+                out.add(fit(added.slice(done)))
+        path, temporary = out.close()
+        return pa.table({"path": [path], "temporary": [temporary]})
+
+    return run
+
+
+def merge_into_files(added: DataFrame, keys: DataFrame, store_root: str, key: str) -> list[str]:
+    """Write new versions of data files with rows added in their place.
+
+    Each row of ``added`` names the file that it goes into (``source_file``) and that
+    file's new version (``path``). ``keys`` gives the order of the stored rows:
+    ``source_file``, ``row`` (from 0) and ``key``. A stored file is copied in one pass, a
+    batch in memory at a time; its rows are neither shuffled nor sorted. Only the added rows
+    and the keys of a file must fit into memory."""
+    groups = added.groupBy("source_file").cogroup(keys.groupBy("source_file"))
+    return _name_files(store_root, groups.applyInArrow(_merge(store_root, key), WRITTEN).collect())
 
 
 def _footer(filesystem, base: str, path: str) -> dict:
