@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import tempfile
 import uuid
@@ -93,3 +94,13 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def free_finished(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files and broadcasts of finished steps now.
+
+    It deletes them once nothing refers to their results, but only notices when the driver
+    collects garbage. A job of many short steps fills the disks long before that happens.
+    """
+    gc.collect()  # the references that Python objects hold
+    spark.sparkContext._jvm.java.lang.System.gc()
