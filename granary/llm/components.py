@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from granary.settings import shared_dir
+from granary.settings import free_finished, shared_dir
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -37,6 +37,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         smaller = larger.join(nearest, "node").where("low != least").select("low", "least")
         stars = nearest.union(smaller).toDF("node", "low").distinct().checkpoint()
         now = _fingerprint(stars)
+        del both, nearest, larger, smaller
+        free_finished(links.sparkSession)
         if now == before:
             break
         before = now

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from granary.llm import text_arrays
 from granary.llm.components import connected_components
-from granary.settings import prepare, shared_dir
+from granary.settings import free_finished, prepare, shared_dir
 
 #: Pairs at similarity 0.8 share no bucket with probability (1 - 0.8**5)**30, under 1 in 100,000.
 BANDS, ROWS = 30, 5
@@ -296,6 +296,7 @@ def near_duplicates(
     sketches = source.mapInArrow(
         _sketches(shingle_words, bands, rows), f"id {id_type}, n_shingles long, set_a long, set_b long, bands array<long>, outline binary"
     ).checkpoint()
+    free_finished(documents.sparkSession)
     with_text = sketches.where("n_shingles > 0")
     classes = with_text.groupBy("n_shingles", "set_a", "set_b").agg(F.min("id").alias("member"), F.any_value("bands").alias("bands"), F.any_value("outline").alias("outline"))
     weight = F.greatest(F.lit(1.0), F.col("n_shingles") / 1000).alias("weight")
@@ -323,6 +324,8 @@ def near_duplicates(
         hubs = _with_hubs(labelled.join(several, "bucket"), "bucket").where("hub_row.component != component")
         found = _confirmed(hubs.select("hub", "member").distinct(), texts, shingle_words, percent)
         components = connected_components(components.toDF("hub", "member").union(found), "hub", "member").checkpoint()
+        del labelled, several, hubs, found
+        free_finished(documents.sparkSession)
     found = _remaining(entries, components, texts, shingle_words, percent, bands)
     components = connected_components(components.toDF("hub", "member").union(found), "hub", "member").checkpoint()
     texts.unpersist()
