@@ -343,11 +343,13 @@ def export_items(archive_rows: DataFrame) -> DataFrame:
                 ),
             ).alias("processing:software")
         )
-    properties = F.struct(*props)
+    properties = F.from_json(F.to_json(F.struct(*props)), "map<string,variant>")
     if "other_properties" in archive_rows.columns:
         others = F.transform_values(F.map_from_entries("other_properties"), lambda k, v: F.parse_json(v))
-        named = F.from_json(F.to_json(properties), "map<string,variant>")
-        properties = F.coalesce(F.map_concat(named, others), named)
+        properties = F.coalesce(F.map_concat(properties, others), properties)
+    # An item document has a datetime even if it is null.
+    undated = F.map_concat(properties, F.create_map(F.lit("datetime"), F.parse_json(F.lit("null"))))
+    properties = F.when(F.col("datetime").isNull(), undated).otherwise(properties)
     assets = []
     if "assets" in archive_rows.columns:
         for key in archive_rows.schema["assets"].dataType.names:

@@ -188,6 +188,20 @@ def _ring_meets_box(lons, lats, west, south, east, north):
     return pd.Series(out, dtype=bool)
 
 
+def meeting_box(granules: DataFrame, box: tuple[float, float, float, float]) -> DataFrame:
+    """Rows whose footprint (planar polygon in ``polygons``) meets the box, boundary included."""
+    west, south, east, north = box
+    rings = granules.withColumn("_ring", G.ring_numbers(F.col("polygons"))).where(F.col("_ring").isNotNull())
+    bb = G.ring_bbox(F.col("_ring"))
+    # The ring's box contains the ring, so a box miss is a certain miss.
+    near = rings.where((bb["xmin"] <= east) & (bb["xmax"] >= west) & (bb["ymin"] <= north) & (bb["ymax"] >= south))
+    exact = _ring_meets_box(
+        G.ring_lons(F.col("_ring")), G.ring_lats(F.col("_ring")),
+        F.lit(west), F.lit(south), F.lit(east), F.lit(north),
+    )
+    return near.where(exact).drop("_ring")
+
+
 def filter_granules(
     granules: DataFrame,
     collections: DataFrame,
@@ -198,29 +212,16 @@ def filter_granules(
 ) -> DataFrame:
     """Current granules of one collection whose span meets [start, end] and
     whose footprint (planar polygon) meets the box, boundary included."""
-    west, south, east, north = box
     cur = current_versions(
         granules, [F.col("title")],
         ["title", "collection_concept_id", "time_start", "time_end", "polygons"],
     )
     concept = collections.where(F.col("name") == collection).select(F.col("concept_id").alias("_concept"))
     lo, hi = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    cand = (
-        cur.join(concept, cur["collection_concept_id"] == concept["_concept"], "left_semi")
-        .where((F.col("time_start") <= hi) & (F.col("time_end") >= lo))
-        .withColumn("_ring", G.ring_numbers(F.col("polygons")))
-        .where(F.col("_ring").isNotNull())
-    )
-    bb = G.ring_bbox(F.col("_ring"))
-    # The ring's box contains the ring, so a box miss is a certain miss.
-    cand = cand.where(
-        (bb["xmin"] <= east) & (bb["xmax"] >= west) & (bb["ymin"] <= north) & (bb["ymax"] >= south)
-    )
-    exact = _ring_meets_box(
-        G.ring_lons(F.col("_ring")), G.ring_lats(F.col("_ring")),
-        F.lit(west), F.lit(south), F.lit(east), F.lit(north),
+    cand = cur.join(concept, cur["collection_concept_id"] == concept["_concept"], "left_semi").where(
+        (F.col("time_start") <= hi) & (F.col("time_end") >= lo)
     )
-    return cand.where(exact).select("granule_id", "title", "time_start")
+    return meeting_box(cand, box).select("granule_id", "title", "time_start")
 
 
 # ------------------------------------------------------------------ day windows

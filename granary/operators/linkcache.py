@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from granary.functions.links import item_link
 from granary.functions.windows import window_days
-from granary.operators.catalog import current_versions
+from granary.operators.catalog import current_versions, meeting_box
 from granary.operators.common import with_collection
 from granary.sources.store import data_path, link_files, link_path
 from granary.sources.tables import Tables
@@ -155,7 +155,7 @@ def missing_month_files(listing: DataFrame, collections: DataFrame, granules: Da
 # ------------------------------------------------------------------ rebuilding the cache
 
 def current_links(
-    granules: DataFrame, collections: DataFrame, protocol: str = "https", known_first: bool = True
+    granules: DataFrame, collections: DataFrame, protocol: str = "https", known_first: bool = True, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Current row per granule with its item link and collection.
 
@@ -167,43 +167,37 @@ def current_links(
     rows = with_collection(granules, collections, how=how).withColumn("link", item_link(F.col("links"), protocol))
     cur = current_versions(
         rows, [F.col("link").isNull(), F.col("link")],
-        ["collection_id", "origin_date", "time_start", "time_end", "link"],
+        ["collection_id", "origin_date", "time_start", "time_end", "link", *keep],
     )
     return cur if known_first else cur.where(F.col("collection_id").isNotNull())
 
 
-def catalog_day_links(granules: DataFrame, collections: DataFrame, protocol: str = "https") -> DataFrame:
-    """(collection_id, day, granule_id, link) for every day window a current
-    granule touches, from the origin through the end of the month of the
-    collection's latest acquisition; ``link`` may be null."""
-    cur = current_links(granules, collections, protocol)
-    last = cur.groupBy("collection_id").agg(F.last_day(F.to_date(F.max("time_start"))).alias("last_day"))
-    days = cur.select(
-        "collection_id", "origin_date", "granule_id", "link",
-        F.explode(window_days(F.col("time_start"), F.col("time_end"))).alias("day"),
-    ).join(last, "collection_id")
-    return days.where((F.col("day") >= F.col("origin_date")) & (F.col("day") <= F.col("last_day"))).select(
-        "collection_id", "day", "granule_id", "link"
-    )
-
-
-def cache_daily_links(granules: DataFrame, collections: DataFrame, protocol: str = "https") -> DataFrame:
+def cache_daily_links(
+    granules: DataFrame, collections: DataFrame, protocol: str = "https", box: tuple[float, float, float, float] | None = None
+) -> DataFrame:
     """The daily link cache as rows: one per (collection_id, day, url), and one
     with null url for a day without links; ``n_links`` counts the day's
-    distinct granules with a link."""
-    cur = current_links(granules, collections, protocol)
+    distinct granules with a link. Days run from the origin through the end of the month
+    of the collection's latest acquisition.
+
+    With a ``box`` (west, south, east, north) only granules whose footprint meets it are
+    listed; the days stay the same."""
+    cur = current_links(granules, collections, protocol, keep=("polygons",) if box else ())
     last = cur.groupBy("collection_id").agg(F.last_day(F.to_date(F.max("time_start"))).alias("last_day"))
     spine = collection_day_spine(collections, last)
-    days = catalog_day_links(granules, collections, protocol).where(F.col("link").isNotNull())
+    listed = cur.where(F.col("link").isNotNull())
+    days = (meeting_box(listed, box) if box else listed).select(
+        "collection_id", "origin_date", "granule_id", F.col("link").alias("url"),
+        F.explode(window_days(F.col("time_start"), F.col("time_end"))).alias("day"),
+    ).join(last, "collection_id").where((F.col("day") >= F.col("origin_date")) & (F.col("day") <= F.col("last_day")))
     per_day = days.groupBy("collection_id", "day").agg(
         F.count_distinct("granule_id").cast("int").alias("n_links")
     )
-    urls = days.select("collection_id", "day", F.col("link").alias("url")).distinct()
-    listed = urls.join(per_day, ["collection_id", "day"])
+    linked = days.select("collection_id", "day", "url").distinct().join(per_day, ["collection_id", "day"])
     empty = spine.join(per_day, ["collection_id", "day"], "left_anti").select(
         "collection_id", "day", F.lit(None).cast("string").alias("url"), F.lit(0).alias("n_links")
     )
-    return listed.select("collection_id", "day", "url", "n_links").unionByName(empty)
+    return linked.select("collection_id", "day", "url", "n_links").unionByName(empty)
 
 
 def cache_drift(
@@ -282,7 +276,8 @@ def missing_month_files_job(spark, root):
 
 
 def write_daily_links(
-    granules: DataFrame, collections: DataFrame, store_root: str, protocol: str = "https", skip_existing: bool = False
+    granules: DataFrame, collections: DataFrame, store_root: str, protocol: str = "https", skip_existing: bool = False,
+    box: tuple[float, float, float, float] | None = None,
 ) -> DataFrame:
     """Build the cache and write one JSON list per collection and day under
     ``store_root`` (an empty list for a day without links), replacing lists
@@ -290,7 +285,7 @@ def write_daily_links(
     from granary.settings import shared_dir
     from granary.sources.link_cache import write_day_lists
 
-    rows = cache_daily_links(granules, collections, protocol)
+    rows = cache_daily_links(granules, collections, protocol, box)
     shared_dir(rows.sparkSession)
     rows = rows.checkpoint(eager=True)
     lists = rows.groupBy("collection_id", "day").agg(

@@ -144,7 +144,7 @@ def _item_cells(archive_rows: DataFrame, size: float) -> DataFrame:
 
 
 def matching_rows(
-    searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES, keep: tuple[str, ...] = ()
+    searches: DataFrame, archive_rows: DataFrame, cell_degrees: float = JOIN_CELL_DEGREES, keep: tuple[str | Column, ...] = ()
 ) -> DataFrame:
     """(search_id, id, datetime) and the ``keep`` columns of every archive row that a
     valid request matches. A row can appear several times for one request."""
@@ -282,9 +282,11 @@ def download_list(searches: DataFrame, archive_rows: DataFrame) -> DataFrame:
         for k in archive_rows.schema["assets"].dataType.names
     ])
     # The match carries a row's key; its files are joined afterwards, so wide rows are not copied per grid cell.
-    keys = ["collection", "id", "datetime"]
-    hits = matching_rows(searches, archive_rows, keep=("collection",)).distinct()
-    listed = archive_rows.select(*keys, F.filter(files, lambda f: f["href"].isNotNull()).alias("files")).distinct()
+    # The footprint is part of the key, as a scene may be stored again with another one.
+    keys = ["collection", "id", "datetime", "shape"]
+    shape = F.xxhash64("geometry", "bbox").alias("shape")
+    hits = matching_rows(searches, archive_rows, keep=("collection", shape)).distinct()
+    listed = archive_rows.select(*keys[:3], shape, F.filter(files, lambda f: f["href"].isNotNull()).alias("files")).distinct()
     found = hits.join(listed, keys).select("search_id", "id", F.explode("files").alias("f"))
     return found.select("search_id", "id", "f.asset", "f.href", "f.file_size", "f.file_checksum").distinct()
 

@@ -139,3 +139,21 @@ def test_search_counts_brute_force(spark, archive):
             if rng[0] <= t <= rng[1] and _matches(r, *box):
                 ids.add(r["id"])
         assert got[q["search_id"]][1] == len(ids)
+
+
+def test_download_list_leaves_out_a_copy_elsewhere(spark):
+    """A scene stored twice, once with a footprint outside the box; made up for the test."""
+    import datetime as dt
+
+    import numpy as np
+
+    from granary.functions.geometry import encode_polygon
+    from granary.operators.search import download_list
+
+    square = lambda x: encode_polygon(np.array([x, x + 1, x + 1, x, x]), np.array([1.0, 1, 2, 2, 1]))
+    rows = [("X_2.0", "a", dt.datetime(2024, 1, 5), 2024, 1, square(x), (x, 1.0, x + 1, 2.0), ((f"https://h/{x}", 1, "c"),)) for x in (1.0, 50.0)]
+    archive = spark.createDataFrame(rows, "collection string, id string, datetime timestamp, year int, month int, geometry binary, "
+                                    "bbox struct<xmin:double,ymin:double,xmax:double,ymax:double>, assets struct<b01:struct<href:string,file_size:bigint,file_checksum:string>>")
+    searches = spark.createDataFrame([(1, "X_2.0", 0.0, 0.0, 5.0, 5.0, "2024-01-01T00:00:00Z/2024-02-01T00:00:00Z")],
+                                     "search_id long, collection_id string, west double, south double, east double, north double, datetime string")
+    assert [r["href"] for r in download_list(searches, archive).collect()] == ["https://h/1.0"]
