@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,6 +24,11 @@ UNSEEN = set("audio canvas datalist head iframe math noembed noframes noscript o
 #: Elements on lines of their own, and those with an empty line around them.
 BLOCKS = set("address article aside body center dd details dialog div dl dt fieldset figcaption figure footer form header html legend li main nav option search section summary".split())
 SPACED = set("blockquote h1 h2 h3 h4 h5 h6 hr ol p pre table ul".split())
+#: What can stand in a head. Anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound head html link meta noframes noscript script style template title".split())
+#: Cells beyond this width don't widen their column, and lists beyond this depth aren't indented further.
+WIDEST, DEEPEST = 80, 16
+_LISTS = ("ol", "ul", "menu")
 _CELLS = {"td", "th"}
 _GROUPS = {"tbody", "tfoot", "thead"}
 #: An opening tag ends these open elements, up to the nearest of the second set.
@@ -89,21 +95,30 @@ class _Element:
         self.name, self.text, self.shown, self.exact = name, text, shown, exact
         self.rows: list[list[str]] = []
         self.items = 0
+        self.folded = False  # shows nothing but its summary, if it has one
 
 
 def _table(rows: list[list[str]]) -> str:
-    """Rows as lines, with each column as wide as its widest cell."""
-    widths = [max(len(r[i]) for r in rows if i < len(r)) for i in range(max(map(len, rows), default=0))]
+    """Rows as lines, with each column as wide as its widest cell of usual width."""
+    widths = [max((len(r[i]) for r in rows if i < len(r) and len(r[i]) <= WIDEST), default=0) for i in range(max(map(len, rows), default=0))]
     return "\n".join("  ".join(c.ljust(w) for c, w in zip(r, widths)).rstrip() for r in rows)
 
 
 class _Page:
     def __init__(self):
         self.open = [_Element("", _Text(), True, False)]
+        self.count = Counter()  # open elements by name, to search for one only if there is one
+
+    def _nearest(self, *names: str) -> _Element | None:
+        if not any(self.count[n] for n in names):
+            return None
+        return next(e for e in reversed(self.open) if e.name in names)
 
     def start(self, name: str, attributes: str) -> None:
+        if self.open[-1].name == "head" and name not in IN_HEAD:
+            self.close(len(self.open) - 1)
         ends, within = IMPLIED.get(name, ((), ()))
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if any(self.count[n] for n in ends) else ():
             if self.open[at].name in within:
                 break
             if self.open[at].name in ends:
@@ -117,25 +132,29 @@ class _Page:
         if name in VOID:
             return
         hidden, visibility = _hiding(attributes)
-        shown = top.shown and name not in UNSEEN and not hidden
+        shown = top.shown and name not in UNSEEN and not hidden and (not top.folded or name == "summary")
         element = _Element(name, top.text, shown, top.exact or name == "pre")
+        if name in ("details", "dialog") and "open" not in {a.lower() for a, _ in _ATTRIBUTE.findall(attributes)}:
+            element.folded = True
         element.visible = visibility == "visible" if visibility else getattr(top, "visible", True)
         if name in _CELLS or name in ("caption", "table"):
             element.text = _Text()
         elif name == "li":
-            holder = next((e for e in reversed(self.open) if e.name in ("ol", "ul", "menu")), top)
+            holder = self._nearest(*_LISTS) or top
             holder.items += 1
-            depth = sum(e.name in ("ol", "ul", "menu") for e in self.open)
+            depth = min(sum(self.count[n] for n in _LISTS), DEEPEST)
             element.text = _Text()
             element.mark = "  " * max(depth - 1, 0) + (f"{holder.items}. " if holder.name == "ol" else "- ")
         self.open.append(element)
+        self.count[name] += 1
 
     def close(self, at: int) -> None:
         """End the element at this depth and all within it."""
         while len(self.open) > at:
             element, outer = self.open.pop(), self.open[-1]
+            self.count[element.name] -= 1
             content = "".join(element.text.parts) if element.text is not outer.text else ""
-            table = next((e for e in reversed(self.open) if e.name == "table"), None)
+            table = self._nearest("table")
             if element.name in _CELLS and table:
                 if not table.rows:
                     table.rows.append([])
@@ -156,17 +175,19 @@ class _Page:
 
     def _space(self, name: str, element: _Element) -> None:
         if name == "tr" and element.name != "tr":
-            table = next((e for e in reversed(self.open) if e.name == "table"), None)
+            table = self._nearest("table")
             if table and (not table.rows or table.rows[-1]):
                 table.rows.append([])
+        if not element.shown or element.folded:
+            return
         if name in SPACED:
-            nested = name in ("ol", "ul") and any(e.name == "li" for e in self.open)
+            nested = name in ("ol", "ul") and self.count["li"] > 0
             element.text.line(1 if nested else 2)
         elif name in BLOCKS:
             element.text.line(1)
 
     def end(self, name: str) -> None:
-        for at in range(len(self.open) - 1, 0, -1):
+        for at in range(len(self.open) - 1, 0, -1) if self.count[name] else ():
             if self.open[at].name == name:
                 return self.close(at)
             if self.open[at].name in _WALLS and name not in _WALLS | _GROUPS | {"tr"}:
@@ -174,8 +195,10 @@ class _Page:
         return None
 
     def text(self, raw: str) -> None:
+        if self.open[-1].name == "head" and raw.strip():
+            self.close(len(self.open) - 1)
         top = self.open[-1]
-        if top.shown and getattr(top, "visible", True) and raw:
+        if top.shown and not top.folded and getattr(top, "visible", True) and raw:
             top.text.add(html.unescape(raw), top.exact)
 
 

@@ -1,6 +1,9 @@
 """Chats, pages and vectors on small rows made up for the tests."""
 
 import hashlib
+import time
+
+import pytest
 
 from granary.llm import chat, pages, vector_duplicates
 
@@ -35,6 +38,30 @@ def test_only_real_attributes_hide():
     assert pages.visible_text(gone) == "f"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ("<html><head><title>T</title><body><p>Hello", "Hello"),
+        ("<head><meta charset=x><script>s</script>Hello<p>you", "Hello\n\nyou"),
+        ("<head><link rel=x><div>a</div></head><p>b", "a\n\nb"),
+        ("<dialog>no</dialog><dialog open>yes</dialog>", "yes"),
+        ("<details>no<summary>More <b>here</b></summary><p>no</details><details open><summary>s</summary>yes</details>", "More here\ns\nyes"),
+    ],
+)
+def test_what_a_page_shows(page, text):
+    assert pages.visible_text(page) == text
+
+
+def test_work_and_text_grow_with_the_page():
+    """Pages made up to be slow: unclosed tags, deep lists, and one wide cell among many."""
+    start = time.monotonic()
+    assert pages.visible_text("<b><div>" * 60_000 + "deep") == "deep"
+    assert len(pages.visible_text("<ul><li>x" * 4000)) < 200_000
+    wide = "<table><tr><td>" + "w" * 50_000 + "<td>b" + "<tr><td>a<td>b" * 3000 + "</table>"
+    assert len(pages.visible_text(wide)) < 400_000
+    assert time.monotonic() - start < 20
+
+
 def test_null_and_empty_pages(spark):
     table = spark.createDataFrame([(1, None), (2, ""), (3, "<p>x")], "page_id long, html string")
     assert [r.text for r in pages.extract_text(table).orderBy("page_id").collect()] == [None, "", "x"]
