@@ -185,10 +185,10 @@ def test_documents_survive_writing_and_export(spark, work_dir):
     # Made-up documents for the test; the second month brings a property and an asset of its own.
     docs = [
         {"type": "Feature", "stac_version": "1.0.0", "id": "a", "geometry": None, "bbox": [1.0, 2.0, 3.0, 4.0],
-         "properties": {"eo:cloud_cover": 3.5, "description": "first", "view:azimuth": 7.25},
+         "properties": {"datetime": None, "eo:cloud_cover": 3.5, "description": "first", "view:azimuth": 7.25},
          "assets": {"B01": {"href": "https://h/a.tif", "roles": ["data"], "file:checksum": "12ab", "file:size": 5}}},
         {"type": "Feature", "stac_version": "1.0.0", "id": "b", "geometry": None, "bbox": [1.0, 2.0, 3.0, 4.0],
-         "properties": {"platform": "p", "extra": {"deep": [1, None]}},
+         "properties": {"datetime": None, "platform": "p", "extra": {"deep": [1, None]}},
          "assets": {"thumbnail": {"href": "https://h/b.jpg"}}},
     ]
     entries = spark.createDataFrame([("X_2.0", dt.date(2024, m, 5), 0, f"https://h/{m}") for m in (1, 2)],
