@@ -7,7 +7,7 @@ them (``source_file``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -317,13 +317,8 @@ PROPERTY_COLUMNS = {
 }
 
 
-def export_items(archive_rows: DataFrame) -> DataFrame:
-    """Archive rows as item documents: (collection, id, year, month, item).
-
-    ``item`` is JSON text with properties re-nested under their prefixed
-    names, geometry as GeoJSON (null if the scene has none), bbox as a
-    four-number array and the collection kept.
-    """
+def item_json(archive_rows: DataFrame) -> Column:
+    """The item document of each archive row as JSON text."""
     iso = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
     props = []
     for col, name in PROPERTY_COLUMNS.items():
@@ -350,12 +345,17 @@ def export_items(archive_rows: DataFrame) -> DataFrame:
     # An item document has a datetime even if it is null.
     undated = F.map_concat(properties, F.create_map(F.lit("datetime"), F.parse_json(F.lit("null"))))
     properties = F.when(F.col("datetime").isNull(), undated).otherwise(properties)
-    assets = []
-    if "assets" in archive_rows.columns:
+    if "assets" in archive_rows.columns and isinstance(archive_rows.schema["assets"].dataType, T.MapType):
+        names = archive_rows.schema["assets"].dataType.valueType.names
+        renamed = lambda k, a: F.struct(*[a[c].alias(c.replace("file_", "file:")) for c in names])
+        all_assets = F.transform_values("assets", renamed)
+    elif "assets" in archive_rows.columns:
+        assets = []
         for key in archive_rows.schema["assets"].dataType.names:
             a = F.col("assets").getField(key)
             fields = [a[c].alias(c.replace("file_", "file:")) for c in archive_rows.select(a.alias("a")).schema["a"].dataType.names]
             assets.append(F.when(a.isNotNull(), F.struct(*fields)).alias(key))
+        all_assets = F.struct(*assets)
     b = F.col("bbox")
     doc = F.struct(
         F.lit("Feature").alias("type"),
@@ -366,10 +366,20 @@ def export_items(archive_rows: DataFrame) -> DataFrame:
         F.when(b.isNotNull(), F.array(b["xmin"], b["ymin"], b["xmax"], b["ymax"])).alias("bbox"),
         properties.alias("properties"),
         F.col("links").alias("links"),
-        *([F.struct(*assets).alias("assets")] if assets else []),
+        *([all_assets.alias("assets")] if "assets" in archive_rows.columns else []),
         F.col("collection").alias("collection"),
     )
-    return archive_rows.select("collection", "id", "year", "month", F.to_json(doc).alias("item"))
+    return F.to_json(doc)
+
+
+def export_items(archive_rows: DataFrame) -> DataFrame:
+    """Archive rows as item documents: (collection, id, year, month, item).
+
+    ``item`` is JSON text with properties re-nested under their prefixed
+    names, geometry as GeoJSON (null if the scene has none), bbox as a
+    four-number array and the collection kept.
+    """
+    return archive_rows.select("collection", "id", "year", "month", item_json(archive_rows).alias("item"))
 
 
 # ------------------------------------------------------------------ jobs over a table folder

@@ -178,14 +178,14 @@ def _month_paths(months: list, store_root: str) -> list[str]:
     return [taken(n) if i.type != FileType.NotFound else f"{ARCHIVE_VERSION}/{n}" for n, i in zip(named, infos, strict=True)]
 
 
-def write_months(rows: DataFrame, store_root: str, file_rows: int = FILE_ROWS) -> list[str]:
+def write_months(rows: DataFrame, store_root: str, file_rows: int = FILE_ROWS, asset_columns: bool = True) -> list[str]:
     """Write rows (with ``collection``, ``year``, ``month``) as one data file per
     collection and month, in the order of the curve key ``hilbert``, then ``day`` and
     ``pos``. Returns the files' paths; publishing makes them part of the archive.
 
     A month of more than ``file_rows`` rows is cut along the curve into several files, each
     written by a task of its own. The month's published name comes last and marks the
-    month as complete."""
+    month as complete. ``asset_columns`` turns the map of assets into a column for each."""
     keys = ["collection", "year", "month"]
     shared_dir(rows.sparkSession)
     rows = rows.checkpoint()  # documents are resolved and parsed once, a live fetch too
@@ -203,7 +203,7 @@ def write_months(rows: DataFrame, store_root: str, file_rows: int = FILE_ROWS) -
     schema = "collection string, year int, month int, path string, _cuts array<long>"
     part = F.size(F.filter("_cuts", lambda c: c < F.col("hilbert")))
     name = F.when(part == 0, F.col("path")).otherwise(F.regexp_replace("path", r"\.parquet$", F.concat(F.lit("-part"), part, F.lit(".parquet"))))
-    placed = with_asset_struct(rows).join(F.broadcast(rows.sparkSession.createDataFrame(targets, schema)), keys)
+    placed = (with_asset_struct(rows) if asset_columns else rows).join(F.broadcast(rows.sparkSession.createDataFrame(targets, schema)), keys)
     return write_data_files(placed.withColumn("path", name).drop("_cuts"), store_root, ["hilbert", "day", "pos"])
 
 
