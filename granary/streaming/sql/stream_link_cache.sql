@@ -12,13 +12,17 @@ last AS (SELECT collection_id, last_day(max(timezone('UTC', time_start))) AS las
 spine AS (
   SELECT c.collection_id, CAST(unnest(generate_series(c.origin_date, l.last_day, INTERVAL 1 DAY)) AS DATE) AS day
   FROM collections c JOIN last l USING (collection_id) WHERE c.origin_date <= l.last_day),
-acc AS (
-  SELECT k.granule_id, k.collection_id, k.updated, k.link, CAST(d.d AS DATE) AS day
+days AS (
+  SELECT DISTINCT k.granule_id, CAST(d.d AS DATE) AS day
   FROM k, generate_series(CAST(timezone('UTC', k.time_start) AS DATE) - 1, CAST(timezone('UTC', k.time_end) AS DATE), INTERVAL 1 DAY) AS d(d)
-  WHERE timezone('UTC', k.time_start) <= d.d + INTERVAL 86399 SECOND AND timezone('UTC', k.time_end) >= d.d
-    AND timezone('UTC', k.updated) < date_trunc('month', d.d) + INTERVAL 2 MONTH),
+  WHERE timezone('UTC', k.time_start) <= d.d + INTERVAL 86399 SECOND AND timezone('UTC', k.time_end) >= d.d),
+acc AS (
+  SELECT k.*, days.day FROM k JOIN days USING (granule_id)
+  WHERE timezone('UTC', k.updated) < date_trunc('month', days.day) + INTERVAL 2 MONTH),
 best AS (SELECT * FROM acc QUALIFY row_number() OVER (PARTITION BY granule_id, day ORDER BY updated DESC, link ASC NULLS LAST) = 1),
-hits AS (SELECT b.* FROM best b JOIN spine s USING (collection_id, day) WHERE b.link IS NOT NULL),
+hits AS (
+  SELECT b.* FROM best b JOIN spine s USING (collection_id, day)
+  WHERE b.link IS NOT NULL AND timezone('UTC', b.time_start) <= b.day + INTERVAL 86399 SECOND AND timezone('UTC', b.time_end) >= b.day),
 n AS (SELECT collection_id, day, count(DISTINCT granule_id) AS n FROM hits GROUP BY ALL)
 SELECT DISTINCT h.collection_id, h.day, h.link AS url, CAST(n.n AS INTEGER) AS n_links FROM hits h JOIN n USING (collection_id, day)
 UNION ALL

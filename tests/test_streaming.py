@@ -101,3 +101,26 @@ def test_link_stream_writes_day_lists_as_records_arrive(spark, work_dir):
 
     assert arrive("a") == ["https://h/a_stac.json"]
     assert arrive("b") == ["https://h/a_stac.json", "https://h/b_stac.json"]
+
+
+def test_link_stream_moves_a_revised_scene_to_its_new_day(spark, work_dir):
+    from granary.sources.link_cache import read_day_files
+
+    # Made-up catalog records for the test: a scene is moved to another day, once in time
+    # for the rebuild of its month and once too late for it.
+    collections = spark.createDataFrame([("X_2.0", "C-X", dt.date(2024, 1, 4))], "collection_id string, concept_id string, origin_date date")
+    schema = "granule_id string, collection_concept_id string, updated timestamp, time_start timestamp, time_end timestamp, links string"
+    first, second, third = (dt.datetime(2024, 1, d, 10) for d in (5, 6, 7))
+    revisions = [(first, first), (dt.datetime(2024, 1, 9), second), (dt.datetime(2024, 3, 2), third)]
+    for order in ([0, 1, 2], [2, 1, 0]):
+        run, days = f"{work_dir}/{order[0]}", []
+        for i in order:
+            updated, at = revisions[i]
+            links = '[{"href": "https://h/%d_stac.json"}]' % i
+            spark.createDataFrame([("g", "C-X", updated, at, at, links)], schema).coalesce(1).write.mode("append").parquet(f"{run}/in")
+            out = stream_link_cache(spark, spark.readStream.schema(schema).parquet(f"{run}/in"), collections, f"{run}/out")
+            found = [[(r["day"].day, r["url"]) for r in rows.where("url is not null").collect()] for rows in (out, read_day_files(spark, f"{run}/out"))]
+            assert found[0] == found[1]
+            days.append(found[0])
+        assert days[-1] == [(6, "https://h/1_stac.json")]
+        assert days[0] == ([(5, "https://h/0_stac.json")] if order[0] == 0 else [])
