@@ -150,6 +150,15 @@ def test_quality_tells_junk_from_trusted_text(spark, data_dir, odd):
     assert all(r.accepted and r.perplexity is None for r in quality.score_quality(odd, none).collect())
 
 
+def test_quality_learns_from_every_trusted_document(spark):
+    docs = spark.range(21_000).select(F.col("id").alias("doc_id"), F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("en").alias("lang"))
+    judged = quality.score_quality(docs, docs.select("doc_id", F.lit(1).alias("quality"))).agg(F.sum("perplexity")).first()[0]
+    model = quality.train(docs.select("text"))
+    texts = docs.select(F.col("doc_id").alias("id"), "lang", "text")
+    wanted = texts.mapInArrow(quality._surprise(model), "id long, lang string, perplexity double, n_bytes long").agg(F.sum("perplexity")).first()[0]
+    assert judged == pytest.approx(wanted, rel=1e-9)
+
+
 def test_licence_lines(spark):
     found = rows(licences.scan_licences(documents(spark, ["Text.\nreleased under the MIT licence", "Some text\nReleased under the MIT License.\nmore", None, ""])))
     assert found[1].licence == "MIT" and found[1].likeness == 1.0
