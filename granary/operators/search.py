@@ -283,12 +283,17 @@ def download_list(searches: DataFrame, archive_rows: DataFrame) -> DataFrame:
     ])
     # The match carries a row's key; its files are joined afterwards, so wide rows are not copied per grid cell.
     # The footprint is part of the key, as a scene may be stored again with another one.
-    keys = ["collection", "id", "datetime", "shape"]
     shape = F.xxhash64("geometry", "bbox").alias("shape")
-    hits = matching_rows(searches, archive_rows, keep=("collection", shape)).distinct()
-    listed = archive_rows.select(*keys[:3], shape, F.filter(files, lambda f: f["href"].isNotNull()).alias("files")).distinct()
-    found = hits.join(listed, keys).select("search_id", "id", F.explode("files").alias("f"))
-    return found.select("search_id", "id", "f.asset", "f.href", "f.file_size", "f.file_checksum").distinct()
+    key = F.xxhash64("collection", "datetime", "shape").alias("stored")
+    hits = matching_rows(searches, archive_rows, keep=("collection", shape)).select("search_id", "id", key)
+    hits = hits.repartition("id")  # serves the grouping and the join
+    hits = hits.groupBy("search_id", "id").agg(F.collect_set("stored").alias("hit"))
+    listed = F.struct(key, F.filter(files, lambda f: f["href"].isNotNull()).alias("files"))
+    scenes = archive_rows.withColumn("shape", shape).groupBy("id").agg(F.collect_set(listed).alias("rows"))
+    # All stored rows of a scene are together, so repeats are dropped before the list of files is spread out.
+    wanted = F.filter("rows", lambda r: F.array_contains("hit", r["stored"]))
+    found = hits.join(scenes, "id").select("search_id", "id", F.explode(F.array_distinct(F.flatten(wanted["files"]))).alias("f"))
+    return found.select("search_id", "id", "f.asset", "f.href", "f.file_size", "f.file_checksum")
 
 
 def download_list_job(spark, root):

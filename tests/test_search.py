@@ -157,3 +157,10 @@ def test_download_list_leaves_out_a_copy_elsewhere(spark):
     searches = spark.createDataFrame([(1, "X_2.0", 0.0, 0.0, 5.0, 5.0, "2024-01-01T00:00:00Z/2024-02-01T00:00:00Z")],
                                      "search_id long, collection_id string, west double, south double, east double, north double, datetime string")
     assert [r["href"] for r in download_list(searches, archive).collect()] == ["https://h/1.0"]
+
+
+def test_download_list_spreads_files_out_after_the_last_shuffle(spark, sf001):
+    from granary.operators.search import download_list_job
+
+    above, files, _ = download_list_job(spark, sf001)._jdf.queryExecution().sparkPlan().toString().partition("Generate explode")
+    assert files and "Aggregate" not in above and "Join" not in above
