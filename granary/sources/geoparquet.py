@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,6 +30,7 @@ GEOMETRY_NAMES = {3: "Polygon", 6: "MultiPolygon"}
 #: Rows that a merge holds at once.
 ROWS = 10_000
 WRITTEN = "path string, temporary string"
+PIECES = f"{WRITTEN}, part int"
 FOOTER = (
     "path string, n_rows long, min_datetime timestamp, max_datetime timestamp, "
     "columns string, encoding string, geometry_types array<string>, bbox array<double>"
@@ -57,6 +59,17 @@ class _File:
             rows = rows.set_column(at, "geometry", pa.array([self._seen(g) for g in rows.column("geometry").to_pylist()], pa.binary()))
         self.writer.write_table(rows)
 
+    def append(self, piece: pq.ParquetFile) -> None:
+        """All rows of another data file, a batch in memory at a time."""
+        geo = json.loads((piece.metadata.metadata or {}).get(b"geo", b"{}"))
+        if geo:
+            column = geo["columns"]["geometry"]
+            self.types.update(column["geometry_types"])
+            if "bbox" in column:
+                self._reach(np.array(column["bbox"][:2]), np.array(column["bbox"][2:]))
+        for batch in piece.iter_batches(batch_size=ROWS):
+            self.writer.write_batch(batch)
+
     def _seen(self, geometry: bytes | None) -> bytes | None:
         """The geometry, or null if it can't be read."""
         parts = decode_parts(geometry)
@@ -65,11 +78,13 @@ class _File:
         self.types.add(GEOMETRY_NAMES[int.from_bytes(geometry[1:5], "little" if geometry[0] else "big")])
         points = [ring for rings in parts for ring in rings if len(ring)]
         if points:
-            low, high = np.min([p.min(axis=0) for p in points], axis=0), np.max([p.max(axis=0) for p in points], axis=0)
-            self.low = low if self.low is None else np.minimum(self.low, low)
-            self.high = high if self.high is None else np.maximum(self.high, high)
+            self._reach(np.min([p.min(axis=0) for p in points], axis=0), np.max([p.max(axis=0) for p in points], axis=0))
         return geometry
 
+    def _reach(self, low: np.ndarray, high: np.ndarray) -> None:
+        self.low = low if self.low is None else np.minimum(self.low, low)
+        self.high = high if self.high is None else np.maximum(self.high, high)
+
     def close(self) -> tuple[str, str]:
         if "geometry" in self.writer.schema.names:
             column = {"encoding": "WKB", "geometry_types": sorted(self.types)}
@@ -96,7 +111,25 @@ def _writer(root: str):
                 file.add(rows.slice(start, end - start))
                 start = end
         done += [file.close()] if file else []
-        yield pa.RecordBatch.from_pydict({"path": pa.array([d[0] for d in done], pa.string()), "temporary": pa.array([d[1] for d in done], pa.string())})
+        part = pa.array([TaskContext.get().partitionId()] * len(done), pa.int32())
+        yield pa.RecordBatch.from_pydict({"path": pa.array([d[0] for d in done], pa.string()), "temporary": pa.array([d[1] for d in done], pa.string()), "part": part})
+
+    return run
+
+
+def _join_pieces(root: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, base = file_system(root)
+        for batch in batches:
+            for row in batch.to_pylist():
+                out = None
+                for piece in row["pieces"]:
+                    with filesystem.open_input_file(f"{base}/{piece}") as opened:
+                        file = pq.ParquetFile(opened)
+                        out = out or _File(root, row["path"], file.schema_arrow.remove_metadata())
+                        out.append(file)
+                path, temporary = out.close()
+                yield pa.RecordBatch.from_pydict({"path": [path], "temporary": [temporary]})
 
     return run
 
@@ -113,13 +146,27 @@ def write_data_files(rows: DataFrame, store_root: str, order: list[str]) -> list
     """Write each row to the file that its column ``path`` names, relative to the store
     root, sorted by ``order``, whose columns are not stored. Returns the paths.
 
-    Files are written under temporary names, a file's rows in one task that holds a batch
-    of them, and get their names once all are complete, longer names first. Geometries
-    that can't be read become null. A failed or repeated task leaves no named file.
+    Tasks sort a stretch of the rows each, so a file of any size takes no more memory than
+    others. A file whose rows several tasks have sorted is put together from their pieces, a
+    batch in memory at a time. Files are written under temporary names and get their own
+    once all are complete, longer names first. Geometries that can't be read become null. A
+    failed or repeated task leaves no named file.
     """
+    spark = rows.sparkSession
     columns = [c for c in rows.columns if c not in order]
-    sorted_rows = rows.repartition("path").sortWithinPartitions("path", *order).select(columns)
-    written = sorted_rows.mapInArrow(_writer(store_root), WRITTEN).collect()  # a row for each file
+    sorted_rows = rows.repartitionByRange("path", *order).sortWithinPartitions("path", *order).select(columns)
+    pieces: dict[str, list] = {}
+    for piece in sorted(sorted_rows.mapInArrow(_writer(store_root), PIECES).collect(), key=lambda p: p["part"]):  # one for each file and task at most
+        pieces.setdefault(piece["path"], []).append(piece)
+    written = [found[0] for found in pieces.values() if len(found) == 1]
+    shared = [(path, [p["temporary"] for p in found]) for path, found in pieces.items() if len(found) > 1]
+    if shared:
+        files = spark.createDataFrame(shared, "path string, pieces array<string>").repartition(len(shared))
+        written += files.mapInArrow(_join_pieces(store_root), WRITTEN).collect()
+        filesystem, base = file_system(store_root)
+        for _, parts in shared:
+            for part in parts:
+                filesystem.delete_file(f"{base}/{part}")
     return _name_files(store_root, written)
 
 

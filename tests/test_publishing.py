@@ -4,6 +4,7 @@ import datetime as dt
 import glob
 import hashlib
 import json
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -126,3 +127,41 @@ def test_columns_are_united_by_name_at_every_depth(spark, work_dir):
     paths += write_data_files(spark.sql("select 3 as m, named_struct('p', 'text') as s").withColumn("path", path), work_dir, [])
     with pytest.raises(SchemaConflictError, match=r"s\.p is int .* string in .*2025-3"):
         merged_schema(footers(paths))
+
+
+def test_a_large_file_is_sorted_by_several_tasks(spark, work_dir, monkeypatch):
+    from pyspark.accumulators import AccumulatorParam
+
+    from granary.sources import geoparquet
+
+    class Largest(AccumulatorParam):
+        def zero(self, value):
+            return value
+
+        def addInPlace(self, a, b):
+            return max(a, b)
+
+    most, write = spark.sparkContext.accumulator(0, Largest()), geoparquet._writer
+
+    def counted(root):
+        def run(batches):
+            batches = list(batches)
+            most.add(sum(b.num_rows for b in batches))
+            yield from write(root)(iter(batches))
+
+        return run
+
+    monkeypatch.setattr(geoparquet, "_writer", counted)
+    square = lambda x: encode_polygon(np.array([x, x + 1, x + 1, x]), np.array([0.0, 0, 2, 0]))
+    shapes = spark.createDataFrame([(k, square(float(k))) for k in range(8)], "k long, geometry binary")
+    rows = spark.range(8000).select("id", F.col("id").alias("key"), (F.col("id") % 8).alias("k")).join(shapes, "k").drop("k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        paths = write_data_files(rows.withColumn("path", data_path(F.lit("X_2.0"), F.lit(2025), F.lit(1))), work_dir, ["key"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert paths == [NAME.format(1, 1)] and most.value < 4000
+    file = pq.ParquetFile(f"{work_dir}/{paths[0]}")
+    assert file.read(["id"])["id"].to_pylist() == list(range(8000))
+    assert json.loads(file.metadata.metadata[b"geo"])["columns"]["geometry"] == {"encoding": "WKB", "geometry_types": ["Polygon"], "bbox": [0.0, 0.0, 8.0, 2.0]}
+    assert [p.name for p in (Path(work_dir) / paths[0]).parent.iterdir()] == [Path(paths[0]).name]
