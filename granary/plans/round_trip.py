@@ -87,8 +87,11 @@ def _corrections(stored: pd.Series, original: pd.Series, collection: pd.Series)
 @F.pandas_udf(T.StructType().add("document", "string").add("n_values", "long"))
 def _restored(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
     for stored, corrections in batches:
-        documents = [corrected(json.loads(s), json.loads(c) if c else []) for s, c in zip(stored, corrections, strict=True)]
-        yield pd.DataFrame({"document": [json.dumps(d, ensure_ascii=False) for d in documents], "n_values": [count_values(d) for d in documents]})
+        restored = []  # texts only: parsed, a batch of documents takes many times the memory
+        for text, changes in zip(stored, corrections, strict=True):
+            document = corrected(json.loads(text), json.loads(changes) if changes else [])
+            restored.append((json.dumps(document, ensure_ascii=False), count_values(document)))
+        yield pd.DataFrame(restored, columns=["document", "n_values"])
 
 
 def store_documents(link_entries: DataFrame, item_docs: DataFrame, store_root: str) -> list[str]:

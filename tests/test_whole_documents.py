@@ -87,3 +87,20 @@ JSON = st.recursive(
 def test_differences_turn_one_document_into_the_other(stored, wanted):
     changes = json.loads(json.dumps(differences(stored, wanted)))
     assert json.dumps(corrected(stored, changes), sort_keys=True) == json.dumps(wanted, sort_keys=True)
+
+
+def test_restoring_holds_one_parsed_document_at_a_time():
+    """Documents made up for the test, each of far more values than text."""
+    import tracemalloc
+
+    import pandas as pd
+
+    from granary.plans.round_trip import _restored
+
+    texts = pd.Series([json.dumps({"a": [{"k": [i, k]} for k in range(200)]}) for i in range(500)])
+    tracemalloc.start()
+    found = next(iter(_restored.func(iter([(texts, pd.Series([None] * len(texts), dtype=object))]))))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found["document"].tolist() == texts.tolist() and set(found["n_values"]) == {400}
+    assert peak < 3 * texts.str.len().sum()
