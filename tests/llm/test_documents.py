@@ -141,6 +141,18 @@ def test_scores_beat_word_frequency_on_held_out_texts(spark, data_dir, odd):
     assert found[0].base_score == pytest.approx(math.log10((learned[None] + 0.5) / (total + 0.5 * (len(learned) + 1))))
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    """Texts made up for the test: every one counts upwards, but one of the held-out ones doesn't."""
+    names = "one two three four five six seven eight nine ten".split()
+    texts = [" ".join((names * 3)[i % 10 : i % 10 + 15]) for i in range(200)]
+    shuffled = " ".join(sorted(texts[0].split()))
+    docs = spark.createDataFrame([*enumerate(texts), (1000, texts[0]), (1001, shuffled)], "doc_id long, text string").withColumn("lang", F.lit("en"))
+    found = rows(text_scores.score_texts(docs, held_out=F.col("id") >= 1000))
+    assert found[1000].base_score == pytest.approx(found[1001].base_score)
+    assert found[1000].score > found[1001].score + 10
+    assert found[1000].score == pytest.approx(found[0].score, abs=0.5)  # a text is as likely whether it was learned from or not
+
+
 def test_quality_tells_junk_from_trusted_text(spark, data_dir, odd):
     tables = data_dir / "sf0.01"
     judged = quality.document_quality(spark, str(tables)).join(spark.read.parquet(str(tables / "labels.parquet")), "doc_id")
