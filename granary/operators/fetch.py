@@ -8,7 +8,7 @@ as a failed connection does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from granary.functions.text import iso_instant, strict_json
@@ -49,19 +49,22 @@ def document_outcomes(item_docs: DataFrame, with_doc: bool = False, urls: DataFr
     """
     if urls is not None:
         item_docs = item_docs.join(urls.select("url").distinct(), "url", "left_semi")
-    # One pass, as the input may be a live fetch. Equally new attempts conflict
-    # unless status and body are the same.
+    # One pass, as the input may be a live fetch. Equally new attempts conflict unless status
+    # and body are the same. Windows sort bodies only after the shuffle, in partitions of
+    # limited size; an aggregation would sort all those of a scanned file stretch before it.
     time = F.unix_micros("fetched_at")
-    attempt = F.struct("status", F.sha2("body", 256).alias("digest"))
-    latest = item_docs.groupBy("url").agg(
-        F.min(F.struct((-time).alias("k"), attempt.alias("of"), "body")).alias("lo"),
-        F.max(F.struct(time.alias("k"), attempt.alias("of"))).alias("hi"),
-        F.count(F.lit(1)).alias("attempts"),
+    same_url = Window.partitionBy("url")
+    attempts = item_docs.select("url", "body", time.alias("time"), F.struct("status", F.sha2("body", 256).alias("digest")).alias("of"))
+    latest = (
+        attempts.withColumn("place", F.row_number().over(same_url.orderBy(-F.col("time"), "of")))
+        .withColumn("hi", F.max(F.struct("time", "of")).over(same_url))  # after the ordered window, whose sort serves both
+        .withColumn("attempts", F.count(F.lit(1)).over(same_url))
+        .where("place = 1")
     )
-    text = F.col("lo.body").cast("string")
+    text = F.col("body").cast("string")
     parsed = latest.select(
-        "url", "attempts", F.col("lo.of.status").alias("status"), F.equal_null("lo.of", "hi.of").alias("agree"), F.is_valid_utf8(text).alias("utf8"),
-        F.when((F.col("lo.of.status") == 200) & F.is_valid_utf8(text), strict_json(text)).alias("doc"),
+        "url", "attempts", F.col("of.status").alias("status"), F.equal_null("of", "hi.of").alias("agree"), F.is_valid_utf8(text).alias("utf8"),
+        F.when((F.col("of.status") == 200) & F.is_valid_utf8(text), strict_json(text)).alias("doc"),
     )
     error = (
         F.when(~F.col("agree"), "conflict")

@@ -89,3 +89,11 @@ def test_fetch_documents_records_every_outcome(spark):
     log = fetch_documents(urls, transport, max_concurrent=4)
     outcome = {r["url"]: (r["error"], r["id"]) for r in document_outcomes(log).collect()}
     assert outcome == {"https://h/a": (None, "a"), "https://h/gone": ("http_404", None), "https://h/boom": ("http_0", None)}
+
+
+def test_bodies_are_not_sorted_before_the_shuffle(spark):
+    log = spark.range(9).selectExpr("concat('u', id % 3) url", "timestamp_seconds(id) fetched_at", "200 status", """cast('{"id":"' || id || '"}' as binary) body""")
+    outcome = document_outcomes(log)
+    assert {(r["url"], r["id"], r["attempts"]) for r in outcome.collect()} == {("u0", "6", 3), ("u1", "7", 3), ("u2", "8", 3)}
+    plan = outcome._jdf.queryExecution().sparkPlan().toString()
+    assert "Aggregate" not in plan
