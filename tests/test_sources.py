@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from granary.operators.fetch import document_outcomes
 from granary.sources.catalog import CURSOR_HEADER, CatalogReader, Search, catalog_scan, search_url
@@ -97,3 +98,14 @@ def test_bodies_are_not_sorted_before_the_shuffle(spark):
     assert {(r["url"], r["id"], r["attempts"]) for r in outcome.collect()} == {("u0", "6", 3), ("u1", "7", 3), ("u2", "8", 3)}
     plan = outcome._jdf.queryExecution().sparkPlan().toString()
     assert "Aggregate" not in plan
+
+
+def test_tasks_take_in_few_bodies(spark):
+    key = "spark.sql.adaptive.coalescePartitions.parallelismFirst"
+    log = spark.range(400).selectExpr("concat('u', id) url", "timestamp_seconds(id) fetched_at", "200 status", "cast(randstr(100000, 1) as binary) body")
+    spark.conf.set(key, "false")
+    try:
+        parts = document_outcomes(log).select("error", F.spark_partition_id().alias("part")).groupBy("part").agg(F.count("error").alias("n")).collect()
+    finally:
+        spark.conf.unset(key)
+    assert len(parts) >= 3 and max(p["n"] for p in parts) <= 200  # 40 MB in all
