@@ -171,6 +171,15 @@ def test_quality_learns_from_every_trusted_document(spark):
     assert judged == pytest.approx(wanted, rel=1e-9)
 
 
+def test_few_untrusted_texts_are_shuffled(spark):
+    docs = spark.range(20_000).select("id", F.lit("x").alias("text")).union(spark.sql("select cast(null as long), 'x'"))
+    chosen = quality._chosen(docs, spark.range(100, 200))
+    assert sorted(r.id for r in chosen.collect()) == list(range(100, 200))
+    joins = [line for line in chosen._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert ["broadcast" in j for j in joins] == [False, True]  # the bitmap comes first
+    assert quality._chosen(docs, spark.range(9).selectExpr("cast(id as int) id")).count() == 9
+
+
 def test_licence_lines(spark):
     found = rows(licences.scan_licences(documents(spark, ["Text.\nreleased under the MIT licence", "Some text\nReleased under the MIT License.\nmore", None, ""])))
     assert found[1].licence == "MIT" and found[1].likeness == 1.0
