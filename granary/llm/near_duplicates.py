@@ -151,7 +151,7 @@ def _likely(percent: int):
             if batch.num_rows:
                 a, b = (_outlines(batch.column(c)) for c in ("hub_outline", "outline"))
                 enough = (a == b).mean(axis=1) >= _least_agreement(percent, a.shape[1])
-                yield batch.select(["hub", "member"]).filter(pa.array(enough))
+                yield batch.select(["hub", "part", "member"]).filter(pa.array(enough))
 
     return run
 
@@ -245,13 +245,12 @@ def _remaining(entries: DataFrame, components: DataFrame, texts: DataFrame, shin
 def _confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The pairs (hub, member) whose full shingle sets are similar enough."""
     outlines = texts.select(F.col("id").alias("member"), "outline")
-    pairs = pairs.join(outlines, "member").join(outlines.toDF("hub", "hub_outline"), "hub")
-    pairs = pairs.mapInArrow(_likely(percent), pairs.select("hub", "member").schema).checkpoint()
     groups = pairs.groupBy("hub").agg((F.floor(F.count("*") / GROUP_MEMBERS) + 1).alias("groups"))
-    members = pairs.join(groups, "hub").select(
-        "hub", F.pmod(F.xxhash64("member"), "groups").alias("part"), F.lit(True).alias("is_member"), "member"
-    )
-    hubs = groups.select("hub", F.explode(F.sequence(F.lit(0).cast("long"), F.col("groups") - 1)).alias("part"), F.lit(False).alias("is_member"), F.col("hub").alias("member"))
+    hubs = groups.join(outlines.toDF("hub", "hub_outline"), "hub")
+    pairs = pairs.join(outlines, "member").join(hubs, "hub").withColumn("part", F.pmod(F.xxhash64("member"), "groups"))
+    pairs = pairs.mapInArrow(_likely(percent), pairs.select("hub", "part", "member").schema).checkpoint()
+    members = pairs.select("hub", "part", F.lit(True).alias("is_member"), "member")
+    hubs = pairs.select("hub", "part").distinct().select("hub", "part", F.lit(False).alias("is_member"), F.col("hub").alias("member"))
     rows = members.union(hubs).join(texts.select(F.col("id").alias("member"), "text"), "member")
     return (
         rows.repartition("hub", "part")

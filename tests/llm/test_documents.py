@@ -180,6 +180,14 @@ def test_few_untrusted_texts_are_shuffled(spark):
     assert quality._chosen(docs, spark.range(9).selectExpr("cast(id as int) id")).count() == 9
 
 
+def test_candidate_pairs_meet_their_hub_in_one_join(spark):
+    texts = documents(spark, [" ".join([*WORDS[:60], f"x{i}"]) for i in range(20)]).select(F.col("doc_id").alias("id"), "text", F.lit(b"a").alias("outline"))
+    pairs = texts.where("id > 0").select(F.lit(0).cast("long").alias("hub"), F.col("id").alias("member"))
+    linked = near_duplicates._confirmed(pairs, texts, 2, 80)
+    assert {(r.hub, r.member) for r in linked.collect()} == {(0, i) for i in range(1, 20)}
+    assert linked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # with the texts
+
+
 def test_licence_lines(spark):
     found = rows(licences.scan_licences(documents(spark, ["Text.\nreleased under the MIT licence", "Some text\nReleased under the MIT License.\nmore", None, ""])))
     assert found[1].licence == "MIT" and found[1].likeness == 1.0
