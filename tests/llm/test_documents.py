@@ -5,11 +5,12 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from granary.llm import decontamination, licences, mixing, near_duplicates, quality, text_scores, token_counts
+from granary.llm import decontamination, licences, mixing, near_duplicates, quality, text_arrays, text_scores, token_counts
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int, label string"
 WORDS = [f"w{i}" for i in range(400)]
@@ -188,6 +189,11 @@ def test_candidate_pairs_meet_their_hub_in_one_join(spark):
     assert linked._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # with the texts
 
 
+def test_long_batches_are_read_in_small_blocks():
+    batch = pa.record_batch({"text": ["a b " * 25_000] * 20})
+    assert max(block.nbytes for block in text_arrays.blocks(batch, "text")) < 600_000
+
+
 def test_licence_lines(spark):
     found = rows(licences.scan_licences(documents(spark, ["Text.\nreleased under the MIT licence", "Some text\nReleased under the MIT License.\nmore", None, ""])))
     assert found[1].licence == "MIT" and found[1].likeness == 1.0
