@@ -3,8 +3,10 @@
 import math
 import os
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -210,3 +212,20 @@ def test_empty_tables(spark, odd):
     ):
         assert out.count() == 0
     assert decontamination.decontaminate(odd, items).count() == odd.count()
+
+
+def test_words_of_a_block_are_found_in_little_memory():
+    rng = np.random.default_rng(5)
+    words = np.char.mod("%x", rng.integers(0, 1 << 24, 2_000_000)).reshape(1000, -1)  # made-up words, hardly any twice
+    docs = pa.table({"block": np.zeros(1000, np.int64), "text": [" ".join(w) for w in words.tolist()], "kind": np.arange(1000) % 2, "trains": np.ones(1000, np.int32)})
+    size = docs.column("text").nbytes
+    tracemalloc.start()
+    keys = text_scores._asked(docs).column("key")
+    _, one_block = tracemalloc.get_traced_memory()
+    tracemalloc.reset_peak()
+    counted = sum(sum(b.column("n").to_pylist()) for b in text_scores._count_words(docs.to_batches()))
+    _, all_words = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(keys) == len({(w, i % 2) for i, text in enumerate(words.tolist()) for w in text}) + 2
+    assert counted == 2_001_000
+    assert max(one_block, all_words) < 15 * size
