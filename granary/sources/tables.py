@@ -27,7 +27,7 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
     Column pruning and filters applied later reach the Parquet scan.
     """
-    prepare(spark)
+    prepare(spark, documents=True)
     return spark.read.parquet(table_path(root, name))
 
 
@@ -35,7 +35,7 @@ class Tables:
     """Lazy accessor: ``Tables(spark, root).granules`` reads that table."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = prepare(spark)
+        self.spark = prepare(spark, documents=True)
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:

@@ -2,14 +2,18 @@
 
 import datetime as dt
 import json
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from granary.operators.fetch import document_outcomes
+from granary.sources import geoparquet
 from granary.sources.catalog import CURSOR_HEADER, CatalogReader, Search, catalog_scan, search_url
 from granary.sources.documents import fetch_documents
 from granary.sources.http import RecordedTransport, SavedTransport
+from granary.sources.tables import Tables
 
 BASE = "https://catalog.invalid"
 
@@ -109,3 +113,43 @@ def test_tasks_take_in_few_bodies(spark):
     finally:
         spark.conf.unset(key)
     assert len(parts) >= 3 and max(p["n"] for p in parts) <= 200  # 40 MB in all
+
+
+@pytest.fixture()
+def small_tasks(spark):
+    """Tasks of 100 kB, so that few rows show how many of them share a step."""
+    settings = {f"spark.sql.adaptive.{key}": "100k" for key in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.set(key, value)
+
+
+def _saved_documents(spark, work_dir):
+    """Fetched documents, made up for the test, whose bodies don't compress."""
+    body = F.concat(*[F.sha2(F.concat("id", F.lit(f"-{k}")), 512) for k in range(16)])
+    docs = spark.range(2000).select(
+        F.concat(F.lit("u"), "id").alias("url"), F.timestamp_seconds("id").alias("fetched_at"), F.lit(200).alias("status"),
+        F.concat(F.lit('{"id": "'), body, F.lit('"}')).cast("binary").alias("body"),
+    )
+    docs.write.parquet(f"{work_dir}/item_docs.parquet")
+    return Tables(spark, work_dir).item_docs
+
+
+def test_more_tasks_pick_documents_than_the_session_has_shuffle_partitions(spark, small_tasks, work_dir):
+    found = document_outcomes(_saved_documents(spark, work_dir), with_doc=True).select("error", F.spark_partition_id().alias("task"), F.to_json("doc")).collect()
+    assert len(found) == 2000 and {r["error"] for r in found} == {None}
+    assert len({r["task"] for r in found}) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_more_tasks_sort_a_data_file_than_the_session_has_shuffle_partitions(spark, small_tasks, work_dir, monkeypatch):
+    tasks = []
+    join = geoparquet._join_pieces
+    monkeypatch.setattr(geoparquet, "_join_pieces", lambda root: tasks.append(len([p for p in Path(root).rglob(".*") if p.is_file()])) or join(root))
+    rows = _saved_documents(spark, work_dir).select(F.lit("v2/a.parquet").alias("path"), "url", "body", F.col("url").alias("key"))
+    assert geoparquet.write_data_files(rows, f"{work_dir}/store", ["key"]) == ["v2/a.parquet"]
+    stored = pq.read_table(f"{work_dir}/store/v2/a.parquet", columns=["url"]).column("url").to_pylist()
+    assert stored == sorted(f"u{i}" for i in range(2000))
+    assert tasks[0] > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
